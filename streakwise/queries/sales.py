@@ -239,3 +239,10 @@ def current_streak(
     runs = streak_runs(days.where(F.col("day").isNotNull()))
     ending = runs.join(F.broadcast(last), runs["run_end"] == last["_last"])
     return _to_extract_names(ending.select("customer_id", F.col("days").alias("current_streak")))
+
+
+def customer_summary_sql(spark: SparkSession, tables_dir: str, cust_id: int | None = None) -> DataFrame:
+    """The customer summary from SQL statements over a view of current sales."""
+    from streakwise.plans.sql_forms import customer_summary_sql as summary_sql
+
+    return summary_sql(spark, current_sales(_extract(spark, tables_dir)), cust_id)
