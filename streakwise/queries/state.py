@@ -43,3 +43,11 @@ def incremental_summary_from_state(spark: SparkSession, tables_dir: str) -> Data
     for first, last in nightly_batches(extract_day_list(extract)):
         state.apply(extract_days(extract, first, last), str(last))
     return state.summary()
+
+
+def daily_refresh_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One dated summary snapshot per as-of day, from the first to the last extract day."""
+    from streakwise.plans.backfill import backfill
+
+    extract = read_table(spark, tables_dir, "tx_extract")
+    return backfill(spark, extract, fresh_folder(spark, "snapshots"))
