@@ -33,10 +33,27 @@ UNITS_FIELD = "unitsSold"
 _BUSINESS_DAY = r"transactions_([0-9]{8})"
 
 
+# Positions of the bound fields within a header, computed once per file.
+_FIELD_AT = {
+    "_cust_at": CUSTOMER_FIELD,
+    "_date_at": DATE_FIELD,
+    "_product_at": PRODUCT_FIELD,
+    "_units_at": UNITS_FIELD,
+}
+
+
 def strip_cr(line: Column | str) -> Column:
     """The line without a trailing carriage return (it belongs to the line end)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - F.lit(1))).otherwise(c)
+
+
+def header_layout(header: Column) -> list[Column]:
+    """Per-header columns: 1-based position of each bound field (0 if absent) and field count."""
+    names = F.split(header, r"\|", -1)
+    return [F.array_position(names, F.lit(n)).cast("int").alias(k) for k, n in _FIELD_AT.items()] + [
+        F.size(names).alias("_header_fields")
+    ]
 
 
 def read_till_files(spark: SparkSession, root: str, glob: str = "*.psv") -> DataFrame:
@@ -75,15 +92,25 @@ def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
     path = F.col("_path")
     at = F.instr(path, F.lit(prefix))
     name = F.when(at > F.lit(0), F.expr(f"substring(_path, instr(_path, '{prefix}') + {len(prefix)})")).otherwise(path)
-    parts = F.split(F.col("value"), "\n", -1)
     # File URIs are percent-encoded; "+" is literal in them, so protect it first.
     decoded = F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
-    return files.select(
-        decoded.alias("file_name"),
-        strip_cr(F.element_at(parts, 1)).alias("header"),
-        F.posexplode(parts).alias("_pos", "line"),
+    split = files.select(
+        decoded.alias("file_name"), F.split(F.col("value"), "\n", -1).alias("_lines")
+    ).withColumn("header", strip_cr(F.element_at("_lines", 1)))
+    per_file = split.select("file_name", "_lines", "header", *header_layout(F.col("header")))
+    return per_file.select(
+        "file_name",
+        "header",
+        *_FIELD_AT,
+        "_header_fields",
+        F.posexplode("_lines").alias("_pos", "line"),
     ).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "header"
+        "file_name",
+        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        "line",
+        "header",
+        *_FIELD_AT,
+        "_header_fields",
     )
 
 
@@ -96,8 +123,10 @@ def with_headers(lines: DataFrame) -> DataFrame:
     """
     if "header" in lines.columns:
         return lines
-    headers = lines.where(F.col("line_no") == F.lit(1)).select(
-        F.col("file_name").alias("_hf"), strip_cr("line").alias("header")
+    headers = (
+        lines.where(F.col("line_no") == F.lit(1))
+        .select(F.col("file_name").alias("_hf"), strip_cr("line").alias("header"))
+        .select("_hf", "header", *header_layout(F.col("header")))
     )
     return lines.join(headers, lines["file_name"] == headers["_hf"], "left").drop("_hf")
 
@@ -108,40 +137,47 @@ def _text() -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header that are neither empty nor a repeat of the header."""
-    framed = with_headers(lines)
-    text = _text()
+    framed = with_headers(lines).withColumn("_text", _text())
+    text = F.col("_text")
     return framed.where(
         (F.col("line_no") > F.lit(1)) & (text != F.lit("")) & (text != F.col("header"))
     )
 
 
-def field(name: str) -> Column:
-    """The field a line holds under header name ``name``; NULL if absent or empty."""
-    names = F.split(F.col("header"), r"\|", -1)
-    fields = F.split(_text(), r"\|", -1)
-    pos = F.array_position(names, F.lit(name))
-    return F.when(pos > F.lit(0), null_if_empty(F.try_element_at(fields, pos.cast("int"))))
-
-
-def field_counts() -> tuple[Column, Column]:
-    """Number of ``|``-separated fields in the line and in its header."""
-    return (
-        F.size(F.split(_text(), r"\|", -1)),
-        F.size(F.split(F.col("header"), r"\|", -1)),
-    )
+def _field(at: str) -> Column:
+    pos = F.col(at)
+    return F.when(pos > F.lit(0), null_if_empty(F.try_element_at(F.col("_fields"), pos)))
 
 
 def bind_fields(lines: DataFrame) -> DataFrame:
-    """Data lines with their four text fields bound by header name."""
-    return data_lines(lines).select(
+    """Data lines with their four text fields bound by header name.
+
+    Each line is split once; the field positions come from its file's header,
+    computed once per file.  ``_line_fields`` and ``_header_fields`` count the
+    fields of the line and of the header.
+    """
+    split = data_lines(lines).select(
+        "file_name",
+        "line_no",
+        "line",
+        "header",
+        "_text",
+        *_FIELD_AT,
+        "_header_fields",
+        F.split(F.col("_text"), r"\|", -1).alias("_fields"),
+    )
+    return split.select(
         "file_name",
         "line_no",
         "line",
         "header",
-        field(CUSTOMER_FIELD).alias("_cust"),
-        field(DATE_FIELD).alias("_date"),
-        field(PRODUCT_FIELD).alias("_product"),
-        field(UNITS_FIELD).alias("_units"),
+        "_text",
+        "_header_fields",
+        F.size("_fields").alias("_line_fields"),
+        _field("_cust_at").alias("_cust"),
+        _field("_date_at").alias("_date"),
+        _field("_product_at").alias("_product"),
+        _field("_units_at").alias("_units"),
     )
 
 
@@ -198,13 +234,20 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 def file_checks(lines: DataFrame) -> DataFrame:
     """Per-file validation: line counts, empty lines, repeated headers, field counts, line ends."""
-    framed = with_headers(lines)
-    text = _text()
+    framed = with_headers(lines).select(
+        "file_name",
+        "line_no",
+        "line",
+        "header",
+        "_header_fields",
+        _text().alias("_text"),
+    ).withColumn("_line_fields", F.size(F.split(F.col("_text"), r"\|", -1)))
+    text = F.col("_text")
     after_header = F.col("line_no") > F.lit(1)
     empty = text == F.lit("")
     repeat = after_header & (text == F.col("header"))
     data = after_header & ~empty & ~(text == F.col("header"))
-    got, want = field_counts()
+    got, want = F.col("_line_fields"), F.col("_header_fields")
 
     def count_if(cond: Column) -> Column:
         return F.count(F.when(cond, F.lit(1)))
@@ -236,11 +279,11 @@ QUARANTINE_REASONS = ("field_count", "customer", "date", "product", "units")
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parsed data lines with the first failed check as ``reason`` (NULL when clean)."""
-    got, want = field_counts()
+    got, want = F.col("_line_fields"), F.col("_header_fields")
     bound = bind_fields(lines).select(
         "file_name",
         "line_no",
-        strip_cr("line").alias("line"),
+        F.col("_text").alias("line"),
         F.col("_cust").alias("customer_id"),
         lenient_date("_date").alias("transaction_date"),
         F.col("_product").alias("product"),
