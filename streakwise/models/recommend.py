@@ -8,7 +8,6 @@ customer has not bought yet.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,19 +21,29 @@ def recommend_products(
     """Top ``k`` unbought products per customer: ``(cust_id, product_sold, score, rank)``.
 
     ``totals`` has ``cust_id``, ``product_sold`` and ``total_units``.  Products
-    are indexed by ``StringIndexer`` (one label per catalog product); customer
-    numbers serve as ALS ids directly and must fit in an INT.
+    get dense integer ids from their sorted distinct names (one row per
+    catalog product); customer numbers serve as ALS ids directly and must fit
+    in an INT.
+
+    Candidates come in two passes so that every customer gets ``k`` unbought
+    products whenever the catalog has them, without asking every customer
+    for the whole catalog: the first pass asks ``k`` plus the 90th
+    percentile of products bought per customer; customers left short are
+    asked again with ``k`` plus their own largest bought count.
     """
+    products = totals.select("product_sold").where(F.col("product_sold").isNotNull()).distinct()
+    catalog = products.withColumn("item", (F.dense_rank().over(Window.orderBy("product_sold")) - 1).cast("int"))
     pos = totals.where(
         F.col("cust_id").isNotNull()
         & F.col("product_sold").isNotNull()
         & (F.col("total_units") > 0)
         & (F.col("cust_id") <= F.lit(_INT_MAX))
         & (F.col("cust_id") >= F.lit(0))
-    ).select(F.col("cust_id").cast("int").alias("user"), "product_sold", F.col("total_units").cast("float").alias("rating"))
-    indexer = StringIndexer(inputCol="product_sold", outputCol="item", stringOrderType="alphabetAsc").fit(pos)
-    rated = indexer.transform(pos).withColumn("item", F.col("item").cast("int"))
-    als = ALS(
+    )
+    rated = pos.join(catalog, "product_sold").select(
+        F.col("cust_id").cast("int").alias("user"), "item", F.col("total_units").cast("float").alias("rating")
+    )
+    model = ALS(
         rank=rank,
         maxIter=max_iter,
         implicitPrefs=True,
@@ -43,26 +52,34 @@ def recommend_products(
         ratingCol="rating",
         coldStartStrategy="drop",
         seed=seed,
-    )
-    model = als.fit(rated)
-    labels = indexer.labels
+    ).fit(rated)
     # Every product a customer bought, whatever its total, is excluded.
-    bought = totals.select("cust_id", "product_sold").where(F.col("cust_id").isNotNull())
-    # Enough candidates per customer to leave k after removing bought products
-    # (one small aggregate: the largest number of products any customer bought).
-    bought_max = bought.groupBy("cust_id").count().agg(F.max("count")).first()[0] or 0
-    candidates = min(len(labels), k + bought_max)
-    names = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("r.item") + 1)
-    recs = (
-        model.recommendForAllUsers(candidates)
-        .select("user", F.explode("recommendations").alias("r"))
-        .select(
-            F.col("user").cast("long").alias("cust_id"),
-            names.alias("product_sold"),
-            F.col("r.rating").cast("double").alias("score"),
+    bought = (
+        totals.where(F.col("cust_id").isNotNull() & F.col("product_sold").isNotNull())
+        .join(catalog, "product_sold")
+        .select(F.col("cust_id").cast("int").alias("user"), "item")
+    )
+    per_user = bought.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+    stats = per_user.agg(F.percentile_approx("n", 0.9).alias("p90"), F.max("n").alias("top")).first()
+    first_n = k + int(stats["p90"] or 0)
+
+    def fresh(recs: DataFrame) -> DataFrame:
+        flat = recs.select("user", F.explode("recommendations").alias("r")).select(
+            "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score")
         )
+        return flat.join(bought, ["user", "item"], "left_anti")
+
+    first = fresh(model.recommendForAllUsers(first_n))
+    short = (
+        per_user.where(F.col("n") > F.lit(first_n - k))
+        .join(first.groupBy("user").count(), "user", "left")
+        .where(F.coalesce(F.col("count"), F.lit(0)) < F.lit(k))
+        .select("user")
+    )
+    second = fresh(model.recommendForUserSubset(short, k + int(stats["top"] or 0)))
+    candidates = first.join(short, "user", "left_anti").unionByName(second)
+    w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
+    top = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.join(catalog, "item").select(
+        F.col("user").cast("long").alias("cust_id"), "product_sold", "score", "rank"
     )
-    fresh = recs.join(bought, ["cust_id", "product_sold"], "left_anti")
-    w = Window.partitionBy("cust_id").orderBy(F.desc("score"), F.asc("product_sold"))
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select("cust_id", "product_sold", "score", "rank")

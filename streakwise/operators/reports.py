@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CUSTOMER = "customer_id"
@@ -39,16 +39,18 @@ def favourite_ties(favourites: DataFrame) -> DataFrame:
 def streak_leaders(summary: DataFrame) -> DataFrame:
     """Per favourite product, the customers with the greatest streak among those favouring it.
 
-    NULL customer ids are ignored and ties are kept.  The window runs per
-    product over one row per favouring customer.
+    NULL customer ids are ignored and ties are kept.  The greatest streak per
+    product is a grouped maximum (combined map-side), joined back on the
+    product; one row per product is small enough for a broadcast, so a
+    product favoured by most customers does not pile onto one task.
     """
-    w = Window.partitionBy("favourite_product")
-    return (
-        summary.where(F.col(CUSTOMER).isNotNull())
-        .withColumn("_best", F.max("longest_streak").over(w))
-        .where(F.col("longest_streak").eqNullSafe(F.col("_best")))
-        .select("favourite_product", CUSTOMER, "longest_streak")
+    rows = summary.where(F.col(CUSTOMER).isNotNull())
+    best = rows.groupBy(F.col("favourite_product").alias("_p")).agg(F.max("longest_streak").alias("_best"))
+    matched = rows.join(
+        best,
+        rows["favourite_product"].eqNullSafe(best["_p"]) & rows["longest_streak"].eqNullSafe(best["_best"]),
     )
+    return matched.select("favourite_product", CUSTOMER, "longest_streak")
 
 
 def activity_days(sales: DataFrame) -> DataFrame:

@@ -47,3 +47,15 @@ def test_recommendations_are_unbought(spark, sf001):
     per_customer = recs.groupBy("cust_id").agg(F.max("rank").alias("m"), F.count("*").alias("n"))
     assert per_customer.where("m > 5 OR n > 5").count() == 0
     assert recs.count() > 0
+
+
+def test_every_customer_gets_k_when_catalog_allows(spark, sf001):
+    recs = models.product_recommendations(spark, sf001, k=5)
+    totals = sales.customer_product_totals(spark, sf001)
+    catalog = totals.select("product_sold").where("product_sold IS NOT NULL").distinct().count()
+    bought = totals.where("cust_id IS NOT NULL AND product_sold IS NOT NULL").groupBy("cust_id").count()
+    got = dict(rows_of(recs.groupBy("cust_id").count()))
+    rated = {r[0] for r in rows_of(totals.where("total_units > 0 AND product_sold IS NOT NULL AND cust_id IS NOT NULL").select("cust_id").distinct())}
+    for cust, n in rows_of(bought):
+        if cust in rated:
+            assert got.get(cust, 0) == min(5, catalog - n), cust
