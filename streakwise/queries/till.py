@@ -133,3 +133,13 @@ def summary_of_till_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The till summary with customers kept apart exactly as their texts read."""
     sales = till.canonical_till_sales(till.parse_till_lines(_lines(spark, tables_dir)))
     return customer_summary(sales, pad_customer_text)
+
+
+def till_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data lines repeated within one till file, with their number of copies."""
+    return till.duplicate_lines(_lines(spark, tables_dir))
+
+
+def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales rows, units, customers and late rows per store and business day."""
+    return till.store_daily_sales(till.parse_till_lines(_lines(spark, tables_dir)))

@@ -329,3 +329,59 @@ def late_rows(parsed: DataFrame) -> DataFrame:
 def canonical_till_sales(parsed: DataFrame) -> DataFrame:
     """Parsed till rows in the canonical sales shape."""
     return parsed.select("customer_id", "transaction_date", "product", "units")
+
+
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Data lines repeated within one file: the line (no ``\\r``), copies and first line number."""
+    return (
+        data_lines(lines)
+        .groupBy("file_name", F.col("_text").alias("line"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("copies") > F.lit(1))
+    )
+
+
+def store_of(file_name: Column | str = "file_name") -> Column:
+    """The store a till file belongs to, from its ``sNNNN`` folder, printed as ``SNNNN``."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    code = F.regexp_extract(c, r"(^|/)([sS][0-9]+)/", 2)
+    return F.when(code != F.lit(""), F.upper(code))
+
+
+def store_daily_sales(parsed: DataFrame) -> DataFrame:
+    """Per store and business day: files, sales rows, units, distinct customers and late rows.
+
+    Rows first combine per (store, day, customer), so the exact distinct
+    customer count needs no per-group set; file counts come from the few
+    distinct file names per store and day.
+    """
+    keyed = parsed.select(
+        store_of("file_name").alias("store"),
+        business_date("file_name").alias("business_date"),
+        "file_name",
+        "customer_id",
+        "units",
+        (F.col("transaction_date") < business_date("file_name")).alias("_late"),
+    )
+    per_customer = keyed.groupBy("store", "business_date", "customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("units").alias("_units"),
+        F.count("units").alias("_known"),
+        F.count(F.when(F.col("_late"), F.lit(1))).alias("_late_rows"),
+    )
+    totals = per_customer.groupBy("store", "business_date").agg(
+        F.sum("_rows").alias("sales"),
+        F.when(F.sum("_known") > 0, F.sum("_units")).alias("units"),
+        F.count("customer_id").alias("customers"),
+        F.sum("_late_rows").alias("late_rows"),
+    )
+    files = (
+        keyed.select("store", "business_date", "file_name")
+        .distinct()
+        .groupBy(F.col("store").alias("_s"), F.col("business_date").alias("_d"))
+        .agg(F.count(F.lit(1)).alias("files"))
+    )
+    joined = totals.join(
+        files, totals["store"].eqNullSafe(files["_s"]) & totals["business_date"].eqNullSafe(files["_d"])
+    )
+    return joined.select("store", "business_date", "files", "sales", "units", "customers", "late_rows")
