@@ -246,3 +246,17 @@ def customer_summary_sql(spark: SparkSession, tables_dir: str, cust_id: int | No
     from streakwise.plans.sql_forms import customer_summary_sql as summary_sql
 
     return summary_sql(spark, current_sales(_extract(spark, tables_dir)), cust_id)
+
+
+def longest_streak_sql(spark: SparkSession, tables_dir: str, cust_id: int | None = None) -> DataFrame:
+    """Longest streak per customer from its SQL statement over current sales."""
+    from streakwise.plans.sql_forms import longest_streak_sql as streak_sql
+
+    return streak_sql(spark, current_sales(_extract(spark, tables_dir)), cust_id)
+
+
+def favourite_product_sql(spark: SparkSession, tables_dir: str, cust_id: int | None = None) -> DataFrame:
+    """Favourite products per customer from their SQL statement over current sales."""
+    from streakwise.plans.sql_forms import favourite_product_sql as favourite_sql
+
+    return favourite_sql(spark, current_sales(_extract(spark, tables_dir)), cust_id)

@@ -81,3 +81,13 @@ def test_summary_sql_equals_dataframe_form(spark, sf001):
 
 def test_top_products_reference(spark, sf001):
     assert_same_rows(approx.approx_top_products(spark, sf001), reference_sql("approx_top_products"), sf001)
+
+
+@pytest.mark.parametrize("name, reference", [("longest_streak_sql", "longest_streak"), ("favourite_product_sql", "favourite_product")])
+def test_metric_sql_forms(spark, sf001, name, reference):
+    assert_same_rows(getattr(sales, name)(spark, sf001), reference_sql(reference), sf001)
+
+
+def test_metric_sql_for_one_customer(spark, sf001):
+    one = rows_of(sales.longest_streak_sql(spark, sf001, cust_id=9900001))
+    assert len(one) == 1 and one[0][0] == 9900001
