@@ -11,7 +11,6 @@ from streakwise.operators.streaks import longest_streaks, purchase_days
 from streakwise.operators.totals import favourite_products, product_totals
 
 CUSTOMER = "customer_id"
-SUMMARY_COLUMNS = ("customer_id", "favourite_product", "longest_streak")
 
 
 def combine_summary(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streakwise.session import shared_folder
-
-SUMMARY_COLUMNS = ["customer_id", "favourite_product", "longest_streak"]
+from streakwise.sources.files import SUMMARY_COLUMNS
 
 
 def dedup_served(served: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streakwise.sources.stores import _check_mode
 
-# Schema of the customer summary as stored in files.
+# Columns and schema of the customer summary as stored in tables and files.
+SUMMARY_COLUMNS = ["customer_id", "favourite_product", "longest_streak"]
 SUMMARY_SCHEMA = "customer_id STRING, favourite_product STRING, longest_streak BIGINT"
 
 # Delimited text options: "|" separated with a header.  NULL is written as the

@@ -273,12 +273,12 @@ def file_checks(lines: DataFrame) -> DataFrame:
     )
 
 
-# Checks applied to each data line, in order; the first failing one is the reason.
-QUARANTINE_REASONS = ("field_count", "customer", "date", "product", "units")
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parsed data lines with the first failed check as ``reason`` (NULL when clean)."""
+    """Parsed data lines with the first failed check as ``reason`` (NULL when clean).
+
+    Checks in order: ``field_count`` (fields differ from the header's),
+    ``customer``, ``date``, ``product`` and ``units`` (the parsed value is NULL).
+    """
     got, want = F.col("_line_fields"), F.col("_header_fields")
     bound = bind_fields(lines).select(
         "file_name",

@@ -18,7 +18,6 @@ from streakwise.functions import sale_day
 from streakwise.plans.incremental import SummaryState
 from streakwise.plans.merge import BatchLog, SalesTable
 from streakwise.session import shared_folder
-from streakwise.sources.extract import current_sales
 
 # Stored schema of the extract rows.
 EXTRACT_SCHEMA = (
@@ -183,7 +182,3 @@ def daily_units_stream(
 
     return _start(extract_stream(spark, landing, max_files), fold, checkpoint, available_now)
 
-
-def latest_versions(extract: DataFrame) -> DataFrame:
-    """Each sale's latest version (for reading a landed extract folder in batch)."""
-    return current_sales(extract)

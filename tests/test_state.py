@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from streakwise.plans.incremental import SummaryState
 from streakwise.plans.merge import BatchLog, SalesTable, apply_batches, extract_day_list, extract_days
 from streakwise.plans.refresh import summary_as_of
@@ -36,33 +38,41 @@ def test_incremental_query(spark, sf001):
     assert_same_rows(state.incremental_summary_from_state(spark, sf001), reference_sql("customer_summary"), sf001)
 
 
-def test_restart_after_state_recorded(spark, sf0001):
+def _stop_once(monkeypatch, owner, name, when=lambda *a: True):
+    """Make ``owner.name`` raise the first time ``when`` holds, as a stopped job would."""
+    original = getattr(owner, name)
+    state = {"stopped": False}
+
+    def stopping(*args, **kwargs):
+        if not state["stopped"] and when(*args, **kwargs):
+            state["stopped"] = True
+            raise RuntimeError("stopped")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def test_restart_after_stop_anywhere(spark, sf0001, monkeypatch):
     extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
     days = extract_day_list(extract)
-    st = SummaryState(spark, fresh_folder(spark, "state-restart"))
-    st.apply(extract_days(extract, days[0], days[20]), str(days[20]))
-    # A stop after the state was written but before the sales merge finished.
-    batch = extract_days(extract, days[21], days[-1])
-    st.log.record(str(days[-1]), st.generation() + 1, "state")
-    gen = st.generation()
-    from streakwise.plans import incremental
-
-    stored = st.sales.read_keys(batch.select("trans_id"))
-    changes = incremental.signed_changes(batch, stored)
-    totals = incremental.fold_totals(st._read(gen - 1, "totals"), changes)
-    days_ = incremental.fold_days(st._read(gen - 1, "days"), changes)
-    totals.write.mode("overwrite").parquet(st._gen_path(gen, "totals"))
-    days_.write.mode("overwrite").parquet(st._gen_path(gen, "days"))
-    touched = changes.select("customer_id").distinct()
-    fresh = incremental.summarise_customers(
-        spark.read.parquet(st._gen_path(gen, "totals")), spark.read.parquet(st._gen_path(gen, "days")), touched, st.print_id
-    )
-    prev = st._read(gen - 1, "summary")
-    kept = prev.join(touched, prev["_key"].eqNullSafe(touched["customer_id"]), "left_anti")
-    kept.unionByName(fresh).write.mode("overwrite").parquet(st._gen_path(gen, "summary"))
-    st.apply(batch, str(days[-1]))
-    assert rows_of(st.summary()) == rows_of(summary_as_of(extract))
-    assert rows_of(st.sales.read()) == rows_of(sales.extract_current_sales(spark, sf0001))
+    expected_summary = rows_of(summary_as_of(extract))
+    expected_sales = rows_of(sales.extract_current_sales(spark, sf0001))
+    stops = [
+        (BatchLog, "record", lambda self, batch, gen, phase: phase == "state"),
+        (SalesTable, "apply", lambda *a: True),
+        (BatchLog, "record", lambda self, batch, gen, phase: phase == "done"),
+    ]
+    for owner, name, when in stops:
+        with monkeypatch.context() as m:
+            st = SummaryState(spark, fresh_folder(spark, "state-restart"))
+            st.apply(extract_days(extract, days[0], days[20]), str(days[20]))
+            _stop_once(m, owner, name, when)
+            batch = extract_days(extract, days[21], days[-1])
+            with pytest.raises(RuntimeError):
+                st.apply(batch, str(days[-1]))
+            st.apply(batch, str(days[-1]))
+            assert rows_of(st.summary()) == expected_summary, name
+            assert rows_of(st.sales.read()) == expected_sales, name
 
 
 def test_batch_log_resume(spark, sf0001):
