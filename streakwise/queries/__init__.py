@@ -12,7 +12,7 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """Text of the DuckDB statement ``<name>.sql`` kept beside the report code."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()

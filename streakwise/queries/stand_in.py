@@ -58,11 +58,11 @@ def event_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def summary_on_driver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+def summary_on_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers' favourite brands and longest ordering streaks."""
     return customer_summary(order_sales(spark, tables_dir), pad_customer_text)
 
 
-def summary_on_driver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def summary_on_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users' most frequent event types and longest daily streaks."""
     return customer_summary(event_sales(spark, tables_dir), pad_customer_text)

@@ -8,13 +8,13 @@ import os
 from pyspark.sql import functions as F
 
 from streakwise.plans.backfill import backfill
-from streakwise.queries import reference_sql, state
+from streakwise.queries import duckdb_statement, state
 from streakwise.session import fresh_folder
 from tests.conftest import assert_same_rows, rows_of
 
 
 def test_backfill_equals_daily_recompute(spark, sf0001):
-    assert_same_rows(state.daily_refresh_backfill(spark, sf0001), reference_sql("daily_refresh_backfill"), sf0001)
+    assert_same_rows(state.daily_refresh_backfill(spark, sf0001), duckdb_statement("daily_refresh_backfill"), sf0001)
 
 
 def test_backfill_resumes_at_first_missing_day(spark, sf0001):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from streakwise.plans import served
 from streakwise.plans.refresh import summary_as_of
-from streakwise.queries import jobs, reference_sql
+from streakwise.queries import jobs, duckdb_statement
 from streakwise.session import fresh_folder
 from streakwise.sources.files import read_summary_files, write_summary_files
 from streakwise.sources.stores import FolderTables, hash_predicates, open_tables
@@ -19,14 +19,14 @@ SUMMARY_SCHEMA = "customer_id STRING, favourite_product STRING, longest_streak B
 
 
 def test_refresh_equals_summary(spark, sf001):
-    assert_same_rows(jobs.summary_from_database(spark, sf001), reference_sql("customer_summary"), sf001)
+    assert_same_rows(jobs.summary_from_database(spark, sf001), duckdb_statement("customer_summary"), sf001)
 
 
 def test_refresh_as_of_ignores_later_extracts(spark, sf001):
     from tests.conftest import duckdb_rows
 
     got = rows_of(summary_as_of(spark.read.parquet(os.path.join(sf001, "tx_extract.parquet")), "2024-06-30"))
-    sql = reference_sql("customer_summary").replace(
+    sql = duckdb_statement("customer_summary").replace(
         "SELECT * FROM tx_extract", "SELECT * FROM tx_extract WHERE extracted_at < TIMESTAMP '2024-07-01'"
     )
     _, expected = duckdb_rows(sql, sf001)
@@ -34,7 +34,7 @@ def test_refresh_as_of_ignores_later_extracts(spark, sf001):
 
 
 def test_summary_changes(spark, sf001):
-    assert_same_rows(jobs.summary_changes(spark, sf001), reference_sql("summary_changes"), sf001)
+    assert_same_rows(jobs.summary_changes(spark, sf001), duckdb_statement("summary_changes"), sf001)
 
 
 def test_summary_files_round_trip_keeps_nulls_and_empty_text(spark):

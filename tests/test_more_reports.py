@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from streakwise.queries import approx, reference_sql, sales, stand_in
+from streakwise.queries import approx, duckdb_statement, sales, stand_in
 from tests.conftest import assert_same_rows, duckdb_rows, rows_of
 
 CUR = """WITH cur AS (SELECT * FROM tx_extract
@@ -67,9 +67,9 @@ def test_streak_quantiles(spark, sf001):
         assert min(abs(r - math.ceil(q * n)) for r in ranks) <= max(1, 0.01 * n)
 
 
-@pytest.mark.parametrize("name", ["summary_on_driver_sales", "summary_on_driver_events"])
+@pytest.mark.parametrize("name", ["summary_on_order_lines", "summary_on_events"])
 def test_stand_in_summaries(spark, sf001, name):
-    assert_same_rows(getattr(stand_in, name)(spark, sf001), reference_sql(name), sf001)
+    assert_same_rows(getattr(stand_in, name)(spark, sf001), duckdb_statement(name), sf001)
 
 
 def test_summary_sql_equals_dataframe_form(spark, sf001):
@@ -79,13 +79,13 @@ def test_summary_sql_equals_dataframe_form(spark, sf001):
     assert one == [r for r in rows_of(sales.customer_summary(spark, sf001)) if r[0] == "9900001"]
 
 
-def test_top_products_reference(spark, sf001):
-    assert_same_rows(approx.approx_top_products(spark, sf001), reference_sql("approx_top_products"), sf001)
+def test_top_products_statement(spark, sf001):
+    assert_same_rows(approx.approx_top_products(spark, sf001), duckdb_statement("approx_top_products"), sf001)
 
 
-@pytest.mark.parametrize("name, reference", [("longest_streak_sql", "longest_streak"), ("favourite_product_sql", "favourite_product")])
-def test_metric_sql_forms(spark, sf001, name, reference):
-    assert_same_rows(getattr(sales, name)(spark, sf001), reference_sql(reference), sf001)
+@pytest.mark.parametrize("name, statement", [("longest_streak_sql", "longest_streak"), ("favourite_product_sql", "favourite_product")])
+def test_metric_sql_forms(spark, sf001, name, statement):
+    assert_same_rows(getattr(sales, name)(spark, sf001), duckdb_statement(statement), sf001)
 
 
 def test_metric_sql_for_one_customer(spark, sf001):

@@ -9,13 +9,13 @@ import pytest
 from streakwise.plans.incremental import SummaryState
 from streakwise.plans.merge import BatchLog, SalesTable, apply_batches, extract_day_list, extract_days
 from streakwise.plans.refresh import summary_as_of
-from streakwise.queries import reference_sql, sales, state
+from streakwise.queries import duckdb_statement, sales, state
 from streakwise.session import fresh_folder
 from tests.conftest import assert_same_rows, rows_of
 
 
 def test_merge_equals_current_sales(spark, sf001):
-    assert_same_rows(state.extract_merge_into_sales(spark, sf001), reference_sql("extract_current_sales"), sf001)
+    assert_same_rows(state.extract_merge_into_sales(spark, sf001), duckdb_statement("extract_current_sales"), sf001)
 
 
 def test_incremental_summary_matches_each_night(spark, sf0001):
@@ -35,7 +35,7 @@ def test_incremental_summary_matches_each_night(spark, sf0001):
 
 
 def test_incremental_query(spark, sf001):
-    assert_same_rows(state.incremental_summary_from_state(spark, sf001), reference_sql("customer_summary"), sf001)
+    assert_same_rows(state.incremental_summary_from_state(spark, sf001), duckdb_statement("customer_summary"), sf001)
 
 
 def _stop_once(monkeypatch, owner, name, when=lambda *a: True):
