@@ -156,3 +156,10 @@ def test_generic_reader_defaults(spark, folder):
     df = read_delimited(spark, os.path.join(folder, "plain.csv"), infer_schema=True)
     assert df.columns == ["_c0", "_c1"]
     assert sorted(r[0] for r in df.collect()) == [7, 42]
+
+
+def test_files_without_units_still_give_streaks(spark, folder):
+    # Made-up file of an older till that wrote no units column.
+    lines = ["custId|transactionDate|productSold", "0000010|2024-01-01|A", "0000010|2024-01-02|B"]
+    _write(folder, "till/s0003/transactions_20240102.psv", lines)
+    assert rows_of(summarise_till_files(spark, folder)) == [("0000010", "A", 2), ("0000010", "B", 2)]
