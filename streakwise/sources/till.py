@@ -114,12 +114,18 @@ def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def with_headers(lines: DataFrame) -> DataFrame:
-    """Attach each file's header (line 1 without ``\\r``) to all its lines.
+# Most headers whose table is broadcast to every task when lines are joined to their
+# file's header (one row per file, a few hundred bytes each).
+HEADER_BROADCAST_FILES = 1_000_000
 
-    The header side has one row per file; Spark's adaptive planner turns the
-    join into a broadcast when that side proves small at run time, and keeps
-    a shuffle join when there are too many files to broadcast.
+
+def with_headers(lines: DataFrame, broadcast_files: int = HEADER_BROADCAST_FILES) -> DataFrame:
+    """Attach each file's header (line 1 without ``\\r``) and its field layout to all its lines.
+
+    The header side has one row per file.  Its size is checked with one
+    count before the join: up to ``broadcast_files`` files it is broadcast,
+    so no line is shuffled; beyond that the join falls back to a shuffle
+    join on the file name.
     """
     if "header" in lines.columns:
         return lines
@@ -128,6 +134,8 @@ def with_headers(lines: DataFrame) -> DataFrame:
         .select(F.col("file_name").alias("_hf"), strip_cr("line").alias("header"))
         .select("_hf", "header", *header_layout(F.col("header")))
     )
+    if headers.count() <= broadcast_files:
+        headers = F.broadcast(headers)
     return lines.join(headers, lines["file_name"] == headers["_hf"], "left").drop("_hf")
 
 
