@@ -100,14 +100,17 @@ def _over_change_days(series: DataFrame, ks: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(
-    extract: DataFrame,
-    first_day: dt.date,
-    last_day: dt.date,
-    print_id=pad_customer_number,
-) -> DataFrame:
-    """Summary rows with ``as_of`` for every day in ``[first_day, last_day]``."""
-    events = signed_events(version_intervals(extract)).where(F.col("at") <= F.lit(last_day))
+def change_day_summaries(extract: DataFrame, last_day: dt.date | None = None) -> DataFrame:
+    """Summary rows of every customer on each of its change days up to ``last_day``.
+
+    Columns: ``k`` (the change day), ``next_k`` (the customer's next change
+    day, 9999-12-31 when none), the raw ``customer_id``, ``favourite_product``
+    and ``longest_streak``.  A row holds from ``k`` until the day before
+    ``next_k``.
+    """
+    events = signed_events(version_intervals(extract))
+    if last_day is not None:
+        events = events.where(F.col("at") <= F.lit(last_day))
     sign = F.col("sign")
     totals = _series(
         events,
@@ -125,15 +128,57 @@ def snapshots(
         *by, "product", F.when(F.col("units_known") > 0, F.col("units_sum")).alias("total_units")
     )
     days_at = _over_change_days(days, ks).select(*by, "day")
-    summary = combine_summary(
-        favourite_products(totals_at, by), longest_streaks(days_at, by), print_id, by
-    )
+    return combine_summary(favourite_products(totals_at, by), longest_streaks(days_at, by), None, by)
+
+
+def snapshots(
+    extract: DataFrame,
+    first_day: dt.date,
+    last_day: dt.date,
+    print_id=pad_customer_number,
+) -> DataFrame:
+    """Summary rows with ``as_of`` for every day in ``[first_day, last_day]``."""
+    summary = change_day_summaries(extract, last_day)
     lo = F.greatest(F.col("k"), F.lit(first_day))
     hi = F.least(F.date_sub(F.col("next_k"), 1), F.lit(last_day))
-    spread = summary.where(lo <= hi).select(
-        F.explode(F.sequence(lo, hi)).alias("as_of"), CUSTOMER, "favourite_product", "longest_streak"
+    return summary.where(lo <= hi).select(
+        F.explode(F.sequence(lo, hi)).alias("as_of"),
+        print_id(F.col(CUSTOMER)).alias(CUSTOMER),
+        "favourite_product",
+        "longest_streak",
+    )
+
+
+def summary_history(extract: DataFrame, print_id=pad_customer_number) -> DataFrame:
+    """Each customer's summary rows with the days they held: ``valid_from`` to ``valid_to``.
+
+    ``valid_to`` is exclusive and NULL while the rows are current.  Change
+    days whose summary equals the previous one (a units change that moves
+    neither the favourite nor the streak) are merged into one interval, and
+    so are intervals that meet; a customer that drops out (all its sales
+    moved to other customers) starts a new interval when it returns.  Rows
+    per customer are bounded by its change days.
+    """
+    rows = change_day_summaries(extract)
+    pairs = F.array_sort(F.collect_list(F.struct("favourite_product", "longest_streak")))
+    sig = rows.groupBy(CUSTOMER, "k", "next_k").agg(pairs.alias("rows"))
+    w = Window.partitionBy(CUSTOMER).orderBy("k")
+    same = F.lag("rows").over(w).eqNullSafe(F.col("rows")) & F.lag("next_k").over(w).eqNullSafe(F.col("k"))
+    marked = sig.withColumn("_opens", F.when(same, 0).otherwise(1))
+    island = marked.withColumn(
+        "_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    spans = island.groupBy(CUSTOMER, "_island").agg(
+        F.min("k").alias("valid_from"),
+        F.max("next_k").alias("_to"),
+        F.min_by("rows", "k").alias("rows"),
     )
-    return spread
+    return spans.select(
+        print_id(F.col(CUSTOMER)).alias(CUSTOMER),
+        F.explode("rows").alias("_r"),
+        "valid_from",
+        F.when(F.col("_to") != F.lit(_OPEN_END), F.col("_to")).alias("valid_to"),
+    ).select(CUSTOMER, "_r.favourite_product", "_r.longest_streak", "valid_from", "valid_to")
 
 
 def extract_day_bounds(extract: DataFrame) -> tuple[dt.date, dt.date]:

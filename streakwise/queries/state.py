@@ -51,3 +51,10 @@ def daily_refresh_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     extract = read_table(spark, tables_dir, "tx_extract")
     return backfill(spark, extract, fresh_folder(spark, "snapshots"))
+
+
+def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's summary rows with the extract days they held, from first to current."""
+    from streakwise.plans.backfill import summary_history as history
+
+    return history(read_table(spark, tables_dir, "tx_extract"))

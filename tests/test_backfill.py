@@ -36,3 +36,7 @@ def test_snapshot_never_changes_before_extract_day(spark, sf0001):
     a = rows_of(backfill(spark, extract, fresh_folder(spark, "snap-a"), dt.date(2024, 5, 1), dt.date(2024, 5, 31)))
     b = rows_of(backfill(spark, early, fresh_folder(spark, "snap-b"), dt.date(2024, 5, 1), dt.date(2024, 5, 31)))
     assert a == b
+
+
+def test_summary_history(spark, sf0001):
+    assert_same_rows(state.summary_history(spark, sf0001), duckdb_statement("summary_history"), sf0001)
