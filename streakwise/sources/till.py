@@ -16,7 +16,7 @@ The *lines frame* is the common input: ``(file_name, line_no, line)`` with
 from __future__ import annotations
 
 import os
-from urllib.parse import quote, urlparse
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,23 +77,22 @@ def read_till_files(spark: SparkSession, root: str, glob: str = "*.psv") -> Data
 
 
 def root_prefix(root: str) -> str:
-    """The folder part of file URIs under ``root``, as Spark's file metadata spells it."""
+    """The folder path of ``root`` (decoded), which starts every file path under it."""
     parsed = urlparse(root)
     path = parsed.path if parsed.scheme else os.path.abspath(root)
-    return quote(path.rstrip("/") + "/")
+    return path.rstrip("/") + "/"
 
 
 def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
     """Explode ``(_path, value)`` whole-file rows into a lines frame with headers.
 
-    ``prefix`` is the encoded folder part removed from each file URI to give
-    the relative ``file_name``.
+    File URIs are percent-decoded first ("+" is literal in them, so it is
+    protected), then everything up to and including ``prefix`` (the folder
+    path) is removed to give the relative ``file_name``.
     """
-    path = F.col("_path")
+    path = F.url_decode(F.regexp_replace(F.col("_path"), r"\+", "%2B"))
     at = F.instr(path, F.lit(prefix))
-    name = F.when(at > F.lit(0), F.expr(f"substring(_path, instr(_path, '{prefix}') + {len(prefix)})")).otherwise(path)
-    # File URIs are percent-encoded; "+" is literal in them, so protect it first.
-    decoded = F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
+    decoded = F.when(at > F.lit(0), path.substr(at + F.lit(len(prefix)), F.length(path))).otherwise(path)
     split = files.select(
         decoded.alias("file_name"), F.split(F.col("value"), "\n", -1).alias("_lines")
     ).withColumn("header", strip_cr(F.element_at("_lines", 1)))

@@ -163,3 +163,11 @@ def test_files_without_units_still_give_streaks(spark, folder):
     lines = ["custId|transactionDate|productSold", "0000010|2024-01-01|A", "0000010|2024-01-02|B"]
     _write(folder, "till/s0003/transactions_20240102.psv", lines)
     assert rows_of(summarise_till_files(spark, folder)) == [("0000010", "A", 2), ("0000010", "B", 2)]
+
+
+def test_folder_names_with_awkward_characters(spark):
+    root = fresh_folder(spark, "odd name+'x %")
+    lines = [EDGE_LINES[0], "0000011|2024-01-01|A|1"]
+    _write(root, "till/s 1+/transactions_20240101.psv", lines)
+    names = {r[0] for r in read_till_files(spark, root).select("file_name").collect()}
+    assert names == {"till/s 1+/transactions_20240101.psv"}
