@@ -137,6 +137,8 @@ class DailyUnits:
         previous = dt.date.fromisoformat(last[2]) if last else None
         if seen is not None:
             closed = self._closed_through(seen)
+            if previous is not None and closed < previous:
+                closed = previous
             self._emit(previous, closed)
             self.log.record(label, (last[1] if last else 0) + 1, closed.isoformat())
         elif last:

@@ -84,3 +84,21 @@ def test_batch_log_resume(spark, sf0001):
     assert log.last()[0] == str(days[4])
     apply_batches(table, log, extract, [(d, d) for d in days[:5]] + [(days[5], days[-1])])
     assert rows_of(table.read()) == rows_of(sales.extract_current_sales(spark, sf0001))
+
+
+def test_daily_units_close_days_once_and_in_order(spark, sf0001):
+    from streakwise.streaming.extract_stream import DailyUnits
+
+    extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
+    days = extract_day_list(extract)
+    daily = DailyUnits(spark, fresh_folder(spark, "daily-units-test"))
+    daily.fold(extract_days(extract, days[0], days[40]), "b1")
+    closed = daily.log.last()[2]
+    emitted = {r[0] for r in daily.read().select("day").distinct().collect()}
+    assert emitted and max(emitted).isoformat() <= closed
+    # An older batch arriving later cannot move the closed day back.
+    daily.fold(extract_days(extract, days[0], days[5]), "b2")
+    assert daily.log.last()[2] == closed
+    daily.fold(extract_days(extract, days[41], days[-1]), "b3")
+    daily.finish()
+    assert daily.read().count() > len(emitted)
