@@ -18,7 +18,8 @@ aggregates, far smaller than the sales, and a late day that joins two runs
 is handled because a touched customer's streak is recomputed from all its
 days.
 
-Restarts: the new totals, days and summary go to a fresh generation folder
+Restarts: the new totals, days and summary go to the generation slot not
+holding the current state (two slots alternate, so storage stays bounded)
 and are recorded as ``state`` before the sales table is merged; the batch is
 recorded ``done`` after the merge.  A restart reuses a recorded generation
 and redoes only the (idempotent) merge, or, if the state was not recorded,
@@ -138,7 +139,9 @@ class SummaryState:
         self.log = BatchLog(spark, f"{self.path}/log")
 
     def _gen_path(self, generation: int, part: str) -> str:
-        return f"{self.path}/gen={generation}/{part}"
+        # Two slots: a new generation replaces the one before the current, so
+        # the recorded generation is never touched and storage stays bounded.
+        return f"{self.path}/slot={generation % 2}/{part}"
 
     def _read(self, generation: int, part: str) -> DataFrame | None:
         if generation == 0:
