@@ -1,7 +1,8 @@
 """Which customers will buy on a given day: a logistic model of purchase habits.
 
 Features of a customer as of a day ``t`` come only from purchase days
-before ``t``: days since the last purchase, the streak ending the day before,
+before ``t``: days since the last purchase, the streak ending the day before
+(from the customer's runs of consecutive days),
 active days in the last 7, 28 and 91 days, active days on the same weekday
 in the last 13 weeks, and the customer's overall active share.  Training
 examples are (customer, anchor day) pairs for the ``anchors`` days before the
@@ -22,6 +23,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streakwise.operators import streak_runs
+from streakwise.session import shared_folder
+
 FEATURES = [
     "recency",
     "streak",
@@ -61,23 +65,12 @@ def habit_features(days: DataFrame, anchors: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_days"),
         F.max(gap).alias("first_seen"),
     )
-    # Streak ending the day before t: gaps 1, 2, 3, ... counted while unbroken
-    # (at most 91 gaps per pair, so the list stays small).
-    ending = (
-        before.where(gap <= 91)
-        .groupBy("customer_id", "t")
-        .agg(F.sort_array(F.collect_list(gap)).alias("_gaps"))
-        .select(
-            "customer_id",
-            "t",
-            F.aggregate(
-                "_gaps",
-                F.struct(F.lit(0).alias("n"), F.lit(True).alias("open")),
-                lambda acc, g: F.when(
-                    acc["open"] & (g == acc["n"] + 1), F.struct((acc["n"] + 1).alias("n"), F.lit(True).alias("open"))
-                ).otherwise(F.struct(acc["n"].alias("n"), F.lit(False).alias("open"))),
-            )["n"].alias("streak"),
-        )
+    # Streak ending the day before t: the run holding t - 1, counted up to t - 1.
+    # Each anchor day lies in at most one run of a customer.
+    runs = streak_runs(days.select("customer_id", "day"))
+    eve = F.date_sub(anchors["t"], 1)
+    ending = runs.join(F.broadcast(anchors), (runs["run_start"] <= eve) & (runs["run_end"] >= eve)).select(
+        "customer_id", "t", (F.datediff(eve, runs["run_start"]) + 1).alias("streak")
     )
     return (
         agg.join(ending, ["customer_id", "t"], "left")
@@ -97,9 +90,11 @@ def train_and_score(
     """
     if isinstance(cutoff, str):
         cutoff = dt.date.fromisoformat(cutoff)
-    history = days.where(F.col("day") < F.lit(cutoff)).select("customer_id", "day")
-    anchor_days = _anchor_days(spark, cutoff, anchors)
-    features = habit_features(history, anchor_days)
+    shared_folder(spark)
+    # History and features are each used several times (training passes,
+    # labels, scoring), so both are checkpointed once to the shared folder.
+    history = days.where(F.col("day") < F.lit(cutoff)).select("customer_id", "day").checkpoint(eager=True)
+    features = habit_features(history, _anchor_days(spark, cutoff, anchors)).checkpoint(eager=True)
     bought = history.select("customer_id", F.col("day").alias("t"), F.lit(1.0).alias("label"))
     train = (
         features.where(F.col("t") < F.lit(cutoff))
@@ -109,12 +104,11 @@ def train_and_score(
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
-            LogisticRegression(maxIter=50, regParam=0.001),
+            LogisticRegression(maxIter=25, regParam=0.001),
         ]
     )
     model = pipeline.fit(train)
-    scoring = features.where(F.col("t") == F.lit(cutoff))
-    scored = model.transform(scoring)
+    scored = model.transform(features.where(F.col("t") == F.lit(cutoff)))
     return scored.select(
         "customer_id", vector_to_array("probability")[1].cast("double").alias("probability")
     )
