@@ -2,9 +2,9 @@
 
 Features of a customer as of a day ``t`` come only from purchase days
 before ``t``: days since the last purchase, the streak ending the day before
-(from the customer's runs of consecutive days),
-active days in the last 7, 28 and 91 days, active days on the same weekday
-in the last 13 weeks, and the customer's overall active share.  Training
+(from the customer's runs of consecutive days), active days in the last 7,
+28 and 91 days, active days on the same weekday in the last 13 weeks, and
+the customer's overall active share.  Training
 examples are (customer, anchor day) pairs for the ``anchors`` days before the
 cutoff, labelled by whether the customer bought on the anchor day; scoring
 uses the cutoff itself as the anchor.  Every step is a join with a small
