@@ -12,6 +12,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streakwise.session import shared_folder
+
 _INT_MAX = 2**31 - 1
 
 
@@ -31,6 +33,10 @@ def recommend_products(
     percentile of products bought per customer; customers left short are
     asked again with ``k`` plus their own largest bought count.
     """
+    # Totals feed several actions (statistics, training, candidates), so they
+    # are checkpointed once to the shared folder instead of recomputed each time.
+    shared_folder(totals.sparkSession)
+    totals = totals.checkpoint(eager=True)
     products = totals.select("product_sold").where(F.col("product_sold").isNotNull()).distinct()
     catalog = products.withColumn("item", (F.dense_rank().over(Window.orderBy("product_sold")) - 1).cast("int"))
     pos = totals.where(
