@@ -29,11 +29,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions import pad_customer_number, sale_day
-from streakwise.operators import favourite_products, longest_streaks
+from streakwise.operators import favourite_products
 from streakwise.operators.summary import combine_summary
 from streakwise.sources.extract import KEY, VERSION
 
@@ -127,8 +128,99 @@ def change_day_summaries(extract: DataFrame, last_day: dt.date | None = None) ->
     totals_at = _over_change_days(totals, ks).select(
         *by, "product", F.when(F.col("units_known") > 0, F.col("units_sum")).alias("total_units")
     )
-    days_at = _over_change_days(days, ks).select(*by, "day")
-    return combine_summary(favourite_products(totals_at, by), longest_streaks(days_at, by), None, by)
+    streaks_at = _over_change_days(streak_series(days), ks).select(*by, "longest_streak")
+    return combine_summary(favourite_products(totals_at, by), streaks_at, None, by)
+
+
+def streak_series(days: DataFrame) -> DataFrame:
+    """Each customer's longest streak as intervals between changes of its purchase-day set.
+
+    A customer's purchase-day intervals number at most a few per calendar
+    day, however many sales it has, so one customer per pandas group stays
+    small; the sweep costs days x changes in NumPy instead of that many rows.
+    """
+    key = CUSTOMER
+
+    # Defined here so that it travels to the Python workers by value and
+    # needs nothing but NumPy and pandas there.
+    def longest_over_time(rows: pd.DataFrame) -> pd.DataFrame:
+        """One customer's longest streak after each change of its purchase-day set.
+
+        Days enter and leave the set as their intervals start and end; runs
+        are kept as start/end maps with a count of run lengths, so each
+        change costs a lookup or two (a removal walks back to its run's
+        start).  A present NULL day counts as a run of one.  Times when no
+        day is present give no row.
+        """
+        events = {}
+        for f, t, d in zip(rows["valid_from"].tolist(), rows["valid_to"].tolist(), rows["day"].tolist()):
+            d = d.toordinal() if isinstance(d, dt.date) else None
+            events.setdefault(f.toordinal(), ([], []))[1].append(d)
+            if isinstance(t, dt.date):
+                events.setdefault(t.toordinal(), ([], []))[0].append(d)
+        present, end_of, start_of, lengths = set(), {}, {}, {}
+        nulls = 0
+
+        def bump(n, by):
+            lengths[n] = lengths.get(n, 0) + by
+            if not lengths[n]:
+                del lengths[n]
+
+        out = []
+        times = sorted(events)
+        for i, k in enumerate(times):
+            removed, added = events[k]
+            for d in removed:
+                if d is None:
+                    nulls -= 1
+                    continue
+                s = d
+                while s - 1 in present:
+                    s -= 1
+                e = end_of.pop(s)
+                del start_of[e]
+                bump(e - s + 1, -1)
+                present.discard(d)
+                if s <= d - 1:
+                    end_of[s], start_of[d - 1] = d - 1, s
+                    bump(d - s, 1)
+                if d + 1 <= e:
+                    end_of[d + 1], start_of[e] = e, d + 1
+                    bump(e - d, 1)
+            for d in added:
+                if d is None:
+                    nulls += 1
+                    continue
+                s = e = d
+                if d - 1 in present:
+                    s = start_of.pop(d - 1)
+                    del end_of[s]
+                    bump(d - s, -1)
+                if d + 1 in present:
+                    e = end_of.pop(d + 1)
+                    del start_of[e]
+                    bump(e - d, -1)
+                present.add(d)
+                end_of[s], start_of[e] = e, s
+                bump(e - s + 1, 1)
+            if not present and nulls <= 0:
+                continue
+            best = max(lengths) if lengths else 0
+            if nulls > 0:
+                best = max(best, 1)
+            nxt = dt.date.fromordinal(times[i + 1]) if i + 1 < len(times) else None
+            out.append((dt.date.fromordinal(k), nxt, best))
+        frame = pd.DataFrame(out, columns=["valid_from", "valid_to", "longest_streak"])
+        frame.insert(0, key, rows[key].iloc[0])
+        return frame
+
+    key_type = days.schema[CUSTOMER].dataType.simpleString()
+    schema = f"{CUSTOMER} {key_type}, valid_from date, valid_to date, longest_streak bigint"
+    return (
+        days.select(CUSTOMER, "day", "valid_from", "valid_to")
+        .groupBy(CUSTOMER)
+        .applyInPandas(longest_over_time, schema)
+    )
 
 
 def snapshots(

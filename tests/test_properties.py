@@ -78,3 +78,51 @@ def test_invariances(spark, rows, shift):
 def test_doubling_changes_no_winner_or_streak(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     assert rows_of(customer_summary(df.unionAll(df))) == rows_of(customer_summary(df))
+
+
+@st.composite
+def presence_intervals(draw):
+    """Made-up purchase-day intervals for two customers, with days leaving and returning."""
+    rows = []
+    for cust in (1, None):
+        for day in draw(st.lists(st.one_of(st.none(), st.integers(0, 12)), max_size=8, unique=True)):
+            t = draw(st.integers(0, 5))
+            for _ in range(draw(st.integers(1, 3))):
+                start = t + draw(st.integers(0, 3))
+                end = draw(st.one_of(st.none(), st.integers(start + 1, start + 6)))
+                rows.append((cust, day, start, end))
+                if end is None:
+                    break
+                t = end
+    return rows
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(presence_intervals())
+def test_streak_sweep_equals_brute_force(spark, rows):
+    from streakwise.plans.backfill import streak_series
+
+    def date(n):
+        return None if n is None else BASE + dt.timedelta(days=n)
+
+    df = spark.createDataFrame(
+        [(c, date(d), date(f), date(t)) for c, d, f, t in rows],
+        "customer_id BIGINT, day DATE, valid_from DATE, valid_to DATE",
+    )
+    got = {}
+    for c, f, t, n in streak_series(df).collect():
+        for k in range((f - BASE).days, min((t - BASE).days if t else 30, 30)):
+            got[(c, k)] = n
+    want = {}
+    for c in {r[0] for r in rows}:
+        for k in range(30):
+            present = {d for cc, d, f, t in rows if cc == c and f <= k and (t is None or k < t)}
+            if not present:
+                continue
+            days = sorted(d for d in present if d is not None)
+            best, run = (1 if None in present else 0), 0
+            for i, d in enumerate(days):
+                run = run + 1 if i and d - days[i - 1] == 1 else 1
+                best = max(best, run)
+            want[(c, k)] = best
+    assert got == want
