@@ -5,8 +5,9 @@ customer's favourite products and longest run of consecutive purchase days,
 and writes the customer summary to a database table or a folder of files.
 
 Every operator is a function from DataFrames to a DataFrame built from
-Spark's built-in expressions, so Catalyst plans, prunes and pushes filters
-through all of them.
+Spark's built-in expressions (the snapshot backfill adds one bounded
+per-customer pandas sweep), so Catalyst plans, prunes and pushes filters
+through them.
 """
 
 __version__ = "0.1.0"

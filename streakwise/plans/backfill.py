@@ -15,9 +15,10 @@ history once per day, the backfill works with validity intervals:
    (its *change days*); each interval is exploded over the change days it
    covers, which yields the customer's full state on every change day
    without any range join;
-4. favourites and streaks are computed per (change day, customer) by the
-   same operators as the one-day summary, and each result row is repeated
-   for the as-of days until the customer's next change day.
+4. favourites are computed per (change day, customer) by the same
+   operators as the one-day summary; longest streaks come from a sweep over
+   each customer's purchase-day intervals (``streak_series``); each result
+   row is repeated for the as-of days until the customer's next change day.
 
 Work grows with the customers' change days times their products and
 purchase days, never with the number of days times the whole history.  A
