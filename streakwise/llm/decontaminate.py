@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakwise.llm.text import Words, column, groups, ranges, with_results
@@ -158,21 +158,25 @@ def item_indexes(
     return [build_index(*(p[c].tolist() for c in ("id", "question", "answer"))) for p in collected]
 
 
-def contamination(df: DataFrame, indexes: list[ItemIndex], text_col: str = "text") -> DataFrame:
-    """Append ``leaked_items`` (ids of the items that the text holds) and ``contaminated``."""
-    context = df.sparkSession.sparkContext
+def leaked(spark: SparkSession, indexes: list[ItemIndex], text: Column) -> Column:
+    """Ids of the items that a text column holds, ascending."""
 
-    def search(index: ItemIndex):
-        sent = context.broadcast(index)
+    def search(index: ItemIndex) -> Column:
+        sent = spark.sparkContext.broadcast(index)
 
         @F.pandas_udf("array<long>")
         def find(texts: pd.Series) -> pd.Series:
             texts = texts.tolist()
             return pd.Series([f for a, b in groups(texts) for f in leaked_items(texts[a:b], sent.value)], dtype=object)
 
-        return find(column(text_col))
+        return find(text)
+
+    return F.array_sort(F.array_distinct(F.concat(*map(search, indexes))))
 
-    leaked = F.array_sort(F.array_distinct(F.concat(*map(search, indexes))))
-    found = with_results(df, F.struct(leaked.alias("leaked_items")), ["leaked_items"])
+
+def contamination(df: DataFrame, indexes: list[ItemIndex], text_col: str = "text") -> DataFrame:
+    """Append ``leaked_items`` (ids of the items that the text holds) and ``contaminated``."""
+    items = leaked(df.sparkSession, indexes, column(text_col))
+    found = with_results(df, F.struct(items.alias("leaked_items")), ["leaked_items"])
     both = F.struct("leaked_items", (F.size("leaked_items") > 0).alias("contaminated"))
     return with_results(found, both, ["leaked_items", "contaminated"])

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakwise.llm.text import Words, column, groups, mix, with_results
@@ -136,20 +136,25 @@ def fit(
     return SparseModel(bias, np.array(features, np.int32), np.array(weights, np.float32))
 
 
-def toxicity_scores(
-    df: DataFrame, model: SparseModel, text_col: str = "text", threshold: float = THRESHOLD
-) -> DataFrame:
-    """Append ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) for every whole text."""
-    sent = df.sparkSession.sparkContext.broadcast(model)
+def score(spark: SparkSession, model: SparseModel, text: Column) -> Column:
+    """The score (0 to 1) of a text column, read as a whole; a null text counts as empty."""
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table, bias = sent.value.dense(), sent.value.bias
         for batch in batches:
             texts = batch.tolist()
             parts = [score_texts(texts[a:b], bias, table) for a, b in groups(texts)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
-    scored = with_results(df, F.struct(score(column(text_col)).alias("score")), ["score"])
+    return scores(text)
+
+
+def toxicity_scores(
+    df: DataFrame, model: SparseModel, text_col: str = "text", threshold: float = THRESHOLD
+) -> DataFrame:
+    """Append ``score`` and ``predicted`` (1 from ``threshold`` on) for every whole text."""
+    scored = with_results(df, F.struct(score(df.sparkSession, model, column(text_col)).alias("score")), ["score"])
     both = F.struct("score", (F.col("score") >= threshold).cast("int").alias("predicted"))
     return with_results(scored, both, ["score", "predicted"])
