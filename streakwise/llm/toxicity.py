@@ -67,7 +67,7 @@ def text_features(texts: list[str | None]) -> list[np.ndarray]:
 
 def fit_weights(
     texts: list[str | None], labels: list[int], epochs: int = 2, alpha: float = 1.0, beta: float = 1.0,
-    l1: float = 3.0, l2: float = 1.0,
+    l1: float = 5.0, l2: float = 1.0,
 ) -> SparseModel:
     """One FTRL-proximal pass per epoch over the rows in the given order."""
     z, n = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS)
