@@ -17,6 +17,8 @@ CUSTOMER_ID_WIDTH = 7
 _UNITS_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
 # A calendar day written YYYY-MM-DD, alone or followed by a space or "T" and a time.
 _DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?$"
+# The same with a time of day and nothing else after it.
+_DAY_AND_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 # Leading or trailing white space.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -42,17 +44,21 @@ def lenient_units(text: Column | str) -> Column:
     return F.when(whole != F.lit(""), whole.try_cast("int"))
 
 
-def lenient_date(text: Column | str, trim: bool = False) -> Column:
+def lenient_date(text: Column | str) -> Column:
     """The calendar day of text that starts with a valid YYYY-MM-DD.
 
     The day may stand alone or be followed by a space or "T" and anything (a
     time, which is dropped without any time-zone shift).  Other forms such as
     "10/08/2011" and impossible days such as "2024-02-30" give NULL.
     """
-    t = _col(text)
-    if trim:
-        t = F.regexp_replace(t, _EDGE_SPACE, "")
-    ymd = F.regexp_extract(t, _DATE_PATTERN, 1)
+    ymd = F.regexp_extract(_col(text), _DATE_PATTERN, 1)
+    return F.when(ymd != F.lit(""), ymd.try_cast("date"))
+
+
+def strict_date(text: Column | str) -> Column:
+    """Like ``lenient_date`` for trimmed text, but only a time of day may follow the day."""
+    trimmed = F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    ymd = F.regexp_extract(trimmed, _DAY_AND_TIME_PATTERN, 1)
     return F.when(ymd != F.lit(""), ymd.try_cast("date"))
 
 

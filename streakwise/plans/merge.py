@@ -1,16 +1,14 @@
 """The keyed sales table: every sale's current version, kept up to date from extracts.
 
-The table is stored as Parquet partitioned by key range (``bucket`` =
+The table is stored as Parquet in parts by key range (``bucket`` =
 ``trans_id`` div ``bucket_width``).  Sale ids rise with sale time, so a
 night's extract touches the newest ranges plus the few older ranges of late
 and corrected sales; applying it rewrites only those ranges:
 
 1. the extract rows are reduced to the latest version per key;
-2. the touched ranges are read (a semi join on the range, which Spark prunes
-   to those partitions) and merged with the new versions, keeping per key
-   the latest ``extracted_at``;
-3. the merged ranges are checkpointed to the shared folder and written back
-   with dynamic partition overwrite, replacing just those ranges.
+2. the touched ranges are read and merged with the new versions, keeping per
+   key the latest ``extracted_at``;
+3. the merged ranges are written beside the old ones and published in one step.
 
 The merge is idempotent: an exact resend or a batch applied twice changes
 nothing, so a failed night is simply applied again.
@@ -22,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streakwise.functions import sale_day
-from streakwise.session import shared_folder
 from streakwise.sources.extract import KEY, VERSION, current_sales
+from streakwise.sources.versions import VersionedTable
 
 BUCKET = "bucket"
+# Tasks that share the writing of one key range.
+FILES_PER_BUCKET = 4
 
 
 class SalesTable:
@@ -35,53 +35,38 @@ class SalesTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.bucket_width = bucket_width
-
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        self.table = VersionedTable(spark, f"{self.path}/data")
 
     def exists(self) -> bool:
-        return self._fs_exists(self.data_path)
+        return self.table.exists()
 
     def bucket_of(self, key) -> F.Column:
         return F.floor(F.col(key) / F.lit(self.bucket_width)).cast("long")
 
     def read(self) -> DataFrame:
-        """The table without its partition column."""
-        return self.spark.read.parquet(self.data_path).drop(BUCKET)
+        return self.table.read()
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
+    def _touched(self, keys: DataFrame) -> set[str]:
+        """Names of the parts that hold some keys; a night touches few."""
+        return {f"{BUCKET}={r[0]}" for r in keys.select(self.bucket_of(KEY)).distinct().collect()}
+
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
         """Stored rows whose key appears in ``keys`` (a frame with ``trans_id``)."""
         if not self.exists():
             return None
-        stored = self.spark.read.parquet(self.data_path)
-        wanted = keys.select(KEY).distinct().withColumn(BUCKET, self.bucket_of(KEY))
-        return stored.join(wanted, [BUCKET, KEY], "left_semi").drop(BUCKET)
+        return self.table.read(self._touched(keys)).join(keys.select(KEY).distinct(), KEY, "left_semi")
+
+    def apply(self, batch: DataFrame, note: dict | None = None) -> None:
+        """Upsert a batch of extract rows, keeping each key's latest version.
 
-    def apply(self, batch: DataFrame) -> None:
-        """Upsert a batch of extract rows, keeping each key's latest version."""
-        latest = current_sales(batch).withColumn(BUCKET, self.bucket_of(KEY))
+        ``note`` is published together with the rows.
+        """
+        merged = current_sales(batch)
         if self.exists():
-            stored = self.spark.read.parquet(self.data_path)
-            touched = latest.select(BUCKET).distinct()
-            old = stored.join(touched, BUCKET, "left_semi")
-            merged = current_sales(old.unionByName(latest))
-        else:
-            merged = latest
-        shared_folder(self.spark)
-        ready = merged.repartition(BUCKET).checkpoint(eager=True)
-        (
-            ready.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.data_path)
-        )
+            merged = current_sales(self.table.read(self._touched(batch)).unionByName(merged))
+        merged = merged.withColumn(BUCKET, self.bucket_of(KEY))
+        share = F.pmod(F.xxhash64(KEY), F.lit(FILES_PER_BUCKET))
+        self.table.write(merged.repartition(BUCKET, share), BUCKET, note=note)
 
 
 class BatchLog:

@@ -59,9 +59,8 @@ def summary_changes(served: DataFrame, fresh: DataFrame) -> DataFrame:
 def rewrite_table(store, table: str, transform) -> DataFrame:
     """Replace ``table`` with ``transform`` of its own rows and return the new table.
 
-    The new rows are checkpointed to the session's shared folder before the
-    overwrite, so the write never reads the files it is replacing and a
-    failed write can be retried from the checkpoint.
+    The new rows are checkpointed to the session's shared folder first: a
+    database can't be read while it is overwritten.
     """
     shared_folder(store.spark)
     result = transform(store.read(table)).checkpoint(eager=True)

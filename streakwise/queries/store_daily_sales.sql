@@ -24,8 +24,17 @@ keyed AS (
   SELECT upper(nullif(regexp_extract(file_name, '(^|/)([sS][0-9]+)/', 2), '')) AS store,
          strptime(regexp_extract(file_name, 'transactions_([0-9]{8})', 1), '%Y%m%d')::DATE AS business_date,
          file_name, customer_id, units, transaction_date
-  FROM parsed)
-SELECT store, business_date, count(DISTINCT file_name) AS files, count(*) AS sales,
-       CAST(sum(units) AS BIGINT) AS units, count(DISTINCT customer_id) AS customers,
-       count(*) FILTER (WHERE transaction_date < business_date) AS late_rows
-FROM keyed GROUP BY ALL
+  FROM parsed),
+files AS (
+  SELECT upper(nullif(regexp_extract(file_name, '(^|/)([sS][0-9]+)/', 2), '')) AS store,
+         strptime(regexp_extract(file_name, 'transactions_([0-9]{8})', 1), '%Y%m%d')::DATE AS business_date,
+         count(*) AS files
+  FROM heads GROUP BY ALL),
+sold AS (
+  SELECT store, business_date, count(*) AS sales, CAST(sum(units) AS BIGINT) AS units,
+         count(DISTINCT customer_id) AS customers, count(*) FILTER (WHERE transaction_date < business_date) AS late_rows
+  FROM keyed GROUP BY ALL)
+SELECT f.store, f.business_date, files, coalesce(sales, 0) AS sales, units,
+       coalesce(customers, 0) AS customers, coalesce(late_rows, 0) AS late_rows
+FROM files f LEFT JOIN sold s
+  ON f.store IS NOT DISTINCT FROM s.store AND f.business_date IS NOT DISTINCT FROM s.business_date

@@ -41,7 +41,7 @@ def lenient_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lenient_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lenient date reading of every distinct transactionDate text."""
     raw = _fields(spark, tables_dir).select(F.col("_date").alias("raw")).where("raw IS NOT NULL")
-    return raw.distinct().select("raw", casts.lenient_date("raw", trim=True).alias("day"))
+    return raw.distinct().select("raw", casts.strict_date("raw").alias("day"))
 
 
 def pad_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,4 +142,4 @@ def till_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales rows, units, customers and late rows per store and business day."""
-    return till.store_daily_sales(till.parse_till_lines(_lines(spark, tables_dir)))
+    return till.store_daily_sales(_lines(spark, tables_dir))

@@ -10,6 +10,9 @@ binding of ``streakwise.sources.till``.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,35 @@ def read_delimited(
     )
 
 
+def file_headers(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """(``file``, ``header``): the first line of every file under ``path``."""
+    lines = spark.read.option("recursiveFileLookup", recursive).text(path)
+    begun = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    placed = begun.withColumn("place", F.monotonically_increasing_id()).where(F.col("at") == 0)
+    return placed.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+
+
+def read_layouts(spark: SparkSession, path: str, delimiter: str = ",", recursive: bool = False) -> DataFrame:
+    """Read files of differing layouts into one table, each value under its own file's header name.
+
+    Files with one header are read together with inferred types.  Columns that a
+    layout lacks are NULL; where layouts disagree on a column's type it is text.
+    """
+    layouts = file_headers(spark, path, recursive).groupBy(F.rtrim("header").alias("header"))
+    files = layouts.agg(F.collect_list("file").alias("files")).orderBy("header").collect()
+    frames = [
+        spark.read.options(sep=delimiter, header=True, inferSchema=True).csv([unquote(f) for f in row["files"]])
+        for row in files
+    ]
+    types: dict[str, set[str]] = {}
+    for frame in frames:
+        for name, kind in frame.dtypes:
+            types.setdefault(name, set()).add(kind)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    aligned = [f.withColumns({c: F.col(f"`{c}`").cast("string") for c in f.columns if c in mixed}) for f in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Pipe-delimited sales with one shared header, as canonical sales rows.
 

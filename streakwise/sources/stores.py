@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streakwise.sources.versions import VersionedTable
+
 SAVE_MODES = ("append", "overwrite")
 
 
@@ -25,9 +27,8 @@ def _check_mode(mode: str) -> str:
 class FolderTables:
     """Tables stored as folders of Parquet files under ``root``.
 
-    Overwrite replaces the folder's content in one Spark write; a stopped
-    write leaves only uncommitted ``_temporary`` files, which readers skip and
-    the next overwrite removes, so rerunning an overwrite ends as one run.
+    New rows are written beside the old ones and published in one last step,
+    so a write stopped at any moment leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -37,17 +38,17 @@ class FolderTables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _table(self, table: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(table))
+
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return path.getFileSystem(conf).exists(path)
+        return self._table(table).exists()
 
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
-        df.write.mode(_check_mode(mode)).parquet(self.path(table))
+        self._table(table).write(df, replace_all=_check_mode(mode) == "overwrite")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self._table(table).read()
 
 
 class JdbcTables:

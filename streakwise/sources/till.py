@@ -113,18 +113,11 @@ def lines_of_files(files: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-# Most headers whose table is broadcast to every task when lines are joined to their
-# file's header (one row per file, a few hundred bytes each).
-HEADER_BROADCAST_FILES = 1_000_000
-
-
-def with_headers(lines: DataFrame, broadcast_files: int = HEADER_BROADCAST_FILES) -> DataFrame:
+def with_headers(lines: DataFrame) -> DataFrame:
     """Attach each file's header (line 1 without ``\\r``) and its field layout to all its lines.
 
-    The header side has one row per file.  Its size is checked with one
-    count before the join: up to ``broadcast_files`` files it is broadcast,
-    so no line is shuffled; beyond that the join falls back to a shuffle
-    join on the file name.
+    The header side has one row per file; Spark broadcasts it only when its
+    measured size is below the session's threshold.
     """
     if "header" in lines.columns:
         return lines
@@ -133,8 +126,6 @@ def with_headers(lines: DataFrame, broadcast_files: int = HEADER_BROADCAST_FILES
         .select(F.col("file_name").alias("_hf"), strip_cr("line").alias("header"))
         .select("_hf", "header", *header_layout(F.col("header")))
     )
-    if headers.count() <= broadcast_files:
-        headers = F.broadcast(headers)
     return lines.join(headers, lines["file_name"] == headers["_hf"], "left").drop("_hf")
 
 
@@ -355,17 +346,16 @@ def store_of(file_name: Column | str = "file_name") -> Column:
     return F.when(code != F.lit(""), F.upper(code))
 
 
-def store_daily_sales(parsed: DataFrame) -> DataFrame:
+def store_daily_sales(lines: DataFrame) -> DataFrame:
     """Per store and business day: files, sales rows, units, distinct customers and late rows.
 
-    Rows first combine per (store, day, customer), so the exact distinct
-    customer count needs no per-group set; file counts come from the few
-    distinct file names per store and day.
+    Files are counted from their first lines, so a file without any sales still
+    shows up.  Rows first combine per (store, day, customer), so the exact distinct
+    customer count needs no per-group set.
     """
-    keyed = parsed.select(
-        store_of("file_name").alias("store"),
-        business_date("file_name").alias("business_date"),
-        "file_name",
+    place = [store_of("file_name").alias("store"), business_date("file_name").alias("business_date")]
+    keyed = parse_till_lines(lines).select(
+        *place,
         "customer_id",
         "units",
         (F.col("transaction_date") < business_date("file_name")).alias("_late"),
@@ -376,19 +366,19 @@ def store_daily_sales(parsed: DataFrame) -> DataFrame:
         F.count("units").alias("_known"),
         F.count(F.when(F.col("_late"), F.lit(1))).alias("_late_rows"),
     )
-    totals = per_customer.groupBy("store", "business_date").agg(
+    totals = per_customer.groupBy(F.col("store").alias("_s"), F.col("business_date").alias("_d")).agg(
         F.sum("_rows").alias("sales"),
         F.when(F.sum("_known") > 0, F.sum("_units")).alias("units"),
         F.count("customer_id").alias("customers"),
         F.sum("_late_rows").alias("late_rows"),
     )
-    files = (
-        keyed.select("store", "business_date", "file_name")
-        .distinct()
-        .groupBy(F.col("store").alias("_s"), F.col("business_date").alias("_d"))
-        .agg(F.count(F.lit(1)).alias("files"))
+    firsts = lines.where(F.col("line_no") == 1).select(*place)
+    files = firsts.groupBy("store", "business_date").agg(F.count(F.lit(1)).alias("files"))
+    joined = files.join(
+        totals, files["store"].eqNullSafe(totals["_s"]) & files["business_date"].eqNullSafe(totals["_d"]), "left"
     )
-    joined = totals.join(
-        files, totals["store"].eqNullSafe(files["_s"]) & totals["business_date"].eqNullSafe(files["_d"])
+    none = F.lit(0)
+    return joined.select(
+        "store", "business_date", "files", F.coalesce("sales", none).alias("sales"), "units",
+        F.coalesce("customers", none).alias("customers"), F.coalesce("late_rows", none).alias("late_rows"),
     )
-    return joined.select("store", "business_date", "files", "sales", "units", "customers", "late_rows")

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from streakwise.functions import sale_day
 from streakwise.plans.incremental import SummaryState
 from streakwise.plans.merge import BatchLog, SalesTable
-from streakwise.session import shared_folder
+from streakwise.sources.extract import KEY, current_sales
+from streakwise.sources.versions import VersionedTable
 
 # Stored schema of the extract rows.
 EXTRACT_SCHEMA = (
@@ -113,7 +114,8 @@ class DailyUnits:
     The stream arrives in ``extracted_at`` order, so once a batch reaches
     midnight of the third day after a sale day, no further on-time row for
     that day can come: the day is closed, and its rows are computed from the
-    kept versions and written to the output, one folder per day.
+    kept versions and written to the output.  A correction can still move a
+    sale from a closed day to a later one; the day it leaves is computed anew.
     """
 
     def __init__(self, spark: SparkSession, path: str, lateness_days: int = ALLOWED_LATENESS_DAYS):
@@ -122,7 +124,7 @@ class DailyUnits:
         self.lateness_days = lateness_days
         self.versions = SalesTable(spark, f"{self.path}/versions")
         self.log = BatchLog(spark, f"{self.path}/log")
-        self.output = f"{self.path}/daily"
+        self.output = VersionedTable(spark, f"{self.path}/daily")
 
     def _closed_through(self, seen_until: dt.datetime) -> dt.date:
         return (seen_until - dt.timedelta(days=self.lateness_days + 1)).date()
@@ -131,47 +133,59 @@ class DailyUnits:
         last = self.log.last()
         if last and last[0] >= label:
             return
-        fresh = on_time(batch, self.lateness_days)
-        self.versions.apply(fresh)
+        left = self._upsert(on_time(batch, self.lateness_days), label)
         seen = batch.agg(F.max("extracted_at")).first()[0]
         previous = dt.date.fromisoformat(last[2]) if last else None
         if seen is not None:
             closed = self._closed_through(seen)
             if previous is not None and closed < previous:
                 closed = previous
-            self._emit(previous, closed)
+            self._emit(previous, closed, left)
             self.log.record(label, (last[1] if last else 0) + 1, closed.isoformat())
         elif last:
             self.log.record(label, last[1] + 1, last[2])
 
-    def _emit(self, after: dt.date | None, through: dt.date) -> None:
-        if after is not None and through <= after:
+    def _upsert(self, fresh: DataFrame, label: str) -> list[str]:
+        """Keep the new versions; returns the days that replaced versions were on.
+
+        The days are published with the versions, so a batch repeated after a
+        stop still knows them.
+        """
+        state = self.versions.table.state()
+        if state and state["note"] and state["note"]["label"] == label:
+            return state["note"]["left"]
+        left = []
+        if state:
+            new = current_sales(fresh).select(KEY, F.col("extracted_at").alias("_new"))
+            replaced = self.versions.read_keys(fresh).join(new, KEY).where(F.col("_new") > F.col("extracted_at"))
+            left = [str(r[0]) for r in replaced.select(sale_day("trans_date")).distinct().collect()]
+        self.versions.apply(fresh, {"label": label, "left": left})
+        return left
+
+    def _emit(self, after: dt.date | None, through: dt.date, left: list[str]) -> None:
+        """Write the days after ``after`` up to ``through``, and the closed ones among ``left``."""
+        again = [d for d in left if after is not None and d <= after.isoformat()]
+        if after is not None and through <= after and not again:
             return
-        days = sale_day("trans_date")
-        pick = days <= F.lit(through)
+        day = sale_day("trans_date")
+        pick = day <= F.lit(through)
         if after is not None:
-            pick = pick & (days > F.lit(after))
-        shared_folder(self.spark)
-        out = units_for_days(self.versions.read().where(pick))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.output)
-        )
+            pick = (pick & (day > F.lit(after))) | day.cast("string").isin(again)
+        out = units_for_days(self.versions.read().where(pick)).withColumn("of_day", F.col("day"))
+        self.output.write(out.repartition("of_day", "product_sold"), "of_day", emptied=tuple(f"of_day={d}" for d in again))
 
     def finish(self) -> None:
         """Close every remaining day once the source has ended."""
         last = self.log.last()
         if last is None:
             return
-        self._emit(dt.date.fromisoformat(last[2]), dt.date.max)
+        self._emit(dt.date.fromisoformat(last[2]), dt.date.max, [])
         self.log.record(last[0] + "~end", last[1] + 1, dt.date.max.isoformat())
 
     def read(self) -> DataFrame:
-        if not self.versions._fs_exists(self.output):
+        if not self.output.exists():
             return self.spark.createDataFrame([], "day date, product_sold string, units bigint, sales bigint")
-        return self.spark.read.parquet(self.output).select("day", "product_sold", "units", "sales")
+        return self.output.read().select("day", "product_sold", "units", "sales")
 
 
 def daily_units_stream(

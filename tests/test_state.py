@@ -102,3 +102,61 @@ def test_daily_units_close_days_once_and_in_order(spark, sf0001):
     daily.fold(extract_days(extract, days[41], days[-1]), "b3")
     daily.finish()
     assert daily.read().count() > len(emitted)
+
+
+def test_stop_inside_a_write_leaves_the_table_as_it_was(spark, monkeypatch):
+    """A write that fails before it is published loses nothing, and the repeated write is complete."""
+    from pyspark.sql import functions as F
+
+    from streakwise.sources.stores import FolderTables
+    from streakwise.sources.versions import VersionedTable
+
+    store = FolderTables(spark, fresh_folder(spark, "stopped"))
+    store.write(spark.range(5), "t", "overwrite")
+
+    def stop(self, state):
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(VersionedTable, "_publish", stop)
+        with pytest.raises(InterruptedError):
+            store.write(spark.range(100, 103), "t", "overwrite")
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 3, 4]
+    with pytest.raises(Exception, match="made to fail"):  # inside a task, with some files written
+        fail = F.when(F.col("id") == 90, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("id"))
+        store.write(spark.range(0, 100, 1, 8).select(fail.alias("id")), "t", "overwrite")
+    assert store.read("t").count() == 5
+    store.write(store.read("t").where("id < 2"), "t", "overwrite")
+    assert store.read("t").count() == 2
+
+
+def test_empty_first_batch_then_rows(spark, sf0001):
+    extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
+    table = SalesTable(spark, fresh_folder(spark, "empty-first"))
+    table.apply(extract.limit(0))
+    assert table.read().count() == 0
+    table.apply(extract.limit(50))
+    assert table.read().count() == extract.limit(50).select("trans_id").distinct().count()
+
+
+def test_sale_moved_from_a_closed_day_counts_once(spark):
+    """Made-up sale of 1 January that is corrected to 9 January: the same result in one batch and in two."""
+    import datetime as dt
+
+    from streakwise.streaming.extract_stream import EXTRACT_SCHEMA, DailyUnits
+
+    at = dt.datetime
+    rows = [
+        (1, 7, at(2024, 1, 1, 9), "AAAA111", 2, at(2024, 1, 2)),
+        (2, 7, at(2024, 1, 1, 9), "BBBB111", 1, at(2024, 1, 2)),
+        (3, 8, at(2024, 1, 8, 9), "AAAA111", 1, at(2024, 1, 9)),
+        (1, 7, at(2024, 1, 9, 9), "AAAA111", 2, at(2024, 1, 10)),
+    ]
+    results = []
+    for batches in ([rows], [rows[:3], rows[3:]]):
+        daily = DailyUnits(spark, fresh_folder(spark, "moved"))
+        for i, batch in enumerate(batches):
+            daily.fold(spark.createDataFrame(batch, EXTRACT_SCHEMA), f"{i:03d}")
+        daily.finish()
+        results.append(sorted((str(r.day), r.product_sold, r.units) for r in daily.read().collect()))
+    assert results[0] == results[1] == [("2024-01-01", "BBBB111", 1), ("2024-01-08", "AAAA111", 1), ("2024-01-09", "AAAA111", 2)]
