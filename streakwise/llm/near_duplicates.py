@@ -15,9 +15,9 @@ probability of their (weighted) Jaccard similarity.
 **Joins.**  Documents with equal sets are one node.  Nodes that agree on a whole
 band of coordinates meet in a bucket.  A bucket first links its members to its
 least and its greatest node only, so a thousand copies give two thousand
-pairs and not a million.  Every pair is checked on the full sets.  Buckets
-that still hold several groups afterwards have all pairs *between* those groups
-checked as well, so no candidate pair of different groups is left out.  With 56 bands of 8, a
+pairs and not a million.  Every pair is checked on the full sets.  Where
+several groups still meet in a bucket afterwards, all documents of different groups
+are compared in tiles of bounded size, so no link between the groups is missed.  With 56 bands of 8, a
 pair at similarity 0.8 shares a bucket with probability 0.99997.
 
 Texts with fewer than five words are one run of all their words.  Texts without
@@ -41,6 +41,8 @@ from streakwise.session import shared_folder
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 56, 8
+#: Nodes of a bucket in one part; a task compares two parts at a time.
+TILE_NODES = 256
 #: Texts are worked on in groups of about this many characters.
 GROUP_CHARS = 1 << 18
 
@@ -146,8 +148,8 @@ def _features(docs: DataFrame) -> DataFrame:
     )
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes whose whole sets are similar enough."""
+def _sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The whole set (``runs``) of each ``node`` of ``wanted``."""
 
     @F.pandas_udf("array<long>")
     def sets(texts: pd.Series) -> pd.Series:
@@ -157,17 +159,60 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, similarity: flo
             out += np.split(runs.view(np.int64), offsets[1:-1])
         return pd.Series(out)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = nodes.join(wanted, "node").select("id", "text_hash", "node")
+    chosen = nodes.join(wanted.select("node").distinct(), "node").select("id", "text_hash", "node")
     texts = docs.join(chosen, docs["id"].eqNullSafe(chosen["id"]) & (docs["text_hash"] == chosen["text_hash"]))
-    runs = texts.select("node", "text").dropDuplicates(["node"]).select("node", sets("text").alias("runs")).checkpoint()
-    left = runs.select(F.col("node").alias("a"), F.col("runs").alias("left"))
-    right = runs.select(F.col("node").alias("b"), F.col("runs").alias("right"))
+    return texts.select("node", "text").dropDuplicates(["node"]).select("node", sets("text").alias("runs")).checkpoint()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes whose whole sets are similar enough."""
+    left = sets.select(F.col("node").alias("a"), F.col("runs").alias("left"))
+    right = sets.select(F.col("node").alias("b"), F.col("runs").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - shared
     return pairs.join(left, "a").join(right, "b").where(shared >= similarity * either).select("a", "b")
 
 
+def links_between(
+    nodes: np.ndarray, components: np.ndarray, parts: np.ndarray, runs: list[np.ndarray], similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of different components among a tile's nodes; of two parts, only pairs across them."""
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    _, run, held_by = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+    common = held_by[run] > 1
+    _, run = np.unique(run[common], return_inverse=True)
+    holds = np.zeros((len(runs), int(run.max(initial=-1)) + 1), np.float32)
+    holds[np.repeat(np.arange(len(runs)), sizes)[common], run] = 1
+    shared = holds @ holds.T
+    close = shared >= similarity * (sizes[:, None] + sizes - shared)
+    close &= (nodes[:, None] < nodes) & (components[:, None] != components)
+    if len(np.unique(parts)) > 1:
+        close &= parts[:, None] != parts
+    a, b = np.nonzero(close)
+    return nodes[a], nodes[b]
+
+
+def _tiled_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components that meet in ``buckets`` (``bucket``, ``members``, ``node``, ``component``).
+
+    A bucket's nodes are dealt into parts, and each pair of parts is a tile of
+    bounded size, compared in one go.
+    """
+    count = F.ceil(F.col("members") / TILE_NODES).cast("int")
+    dealt = buckets.withColumn("part", F.pmod(F.xxhash64("node"), count).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+    tiles = dealt.select(
+        "bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "node", "component"
+    )
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        columns = (tile[c].to_numpy() for c in ("node", "component", "part"))
+        a, b = links_between(*columns, tile["runs"].tolist(), similarity)
+        return pd.DataFrame({"a": a, "b": b})
+
+    return tiles.join(sets, "node").groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long").distinct()
+
+
 def duplicate_groups(
     df: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -188,18 +233,20 @@ def duplicate_groups(
     met = members.join(ends, "bucket").distinct().checkpoint()
     to_ends = met.select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
     pairs = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
-    links = _linked(pairs.checkpoint(), docs, nodes, similarity).checkpoint()
+    pairs = pairs.checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    links = _similar(pairs, _sets(ends, docs, nodes), similarity).checkpoint()
     found = connected_components(links)
 
-    # buckets in which several groups still meet: check the pairs between them, too
+    # where several groups still meet in a bucket, look for links between them; up to three nodes are all compared
     grouped = met.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = grouped.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    still = grouped.join(several.select("bucket"), "bucket")
-    one, other = (still.select("bucket", F.col("node").alias(n), F.col("component").alias(f"{n}_group")) for n in "ab")
-    between = one.join(other, "bucket").where("a < b AND a_group != b_group").select("a", "b").distinct()
-    between = between.join(pairs, ["a", "b"], "left_anti").checkpoint()
-    if not between.isEmpty():
-        links = links.union(_linked(between, docs, nodes, similarity)).checkpoint()
+    several = grouped.groupBy("bucket").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
+    )
+    several = several.where("x != y AND members > 3").select("bucket", "members")
+    still = grouped.join(several, "bucket").select("bucket", "members", "node", "component").checkpoint()
+    if not still.isEmpty():
+        links = links.union(_tiled_links(still, _sets(still, docs, nodes), similarity)).checkpoint()
         found = connected_components(links)
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
