@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from streakwise.llm.text import Numbering, column, groups, ranges, with_results
 
 #: Distinct words kept between batches; beyond it the cache starts afresh.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -163,13 +164,15 @@ def load(path: str) -> WordBpe:
 def encode_texts(df: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """Append ``token_ids`` (array of int) of every whole text; a null text gives an empty array."""
 
-    @F.pandas_udf("struct<token_ids: array<int>>")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        texts, bpe = texts.tolist(), load(vocabulary)
-        ids = [x.astype(np.int32) for a, b in groups(texts) for x in bpe.encode(texts[a:b])]
-        return pd.DataFrame({"token_ids": ids})
+    @F.pandas_udf("array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = load(vocabulary)
+        for batch in batches:
+            texts = batch.tolist()
+            for a, b in groups(texts):  # ids leave group by group, so a batch's are never all held
+                yield pd.Series([x.view(np.int32) for x in bpe.encode(texts[a:b])], dtype=object)
 
-    return with_results(df, encode(column(text_col)), ["token_ids"])
+    return with_results(df, F.struct(encode(column(text_col)).alias("token_ids")), ["token_ids"])
 
 
 def decode_ids(df: DataFrame, vocabulary: str, ids_col: str = "token_ids") -> DataFrame:

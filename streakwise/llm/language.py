@@ -27,6 +27,8 @@ from streakwise.llm.text import Words, characters, column, groups, mix, with_res
 
 GRAM_BITS = 15
 GRAM_LETTERS = 3
+#: Texts are labelled in groups of about this many characters: a step labels one word of each.
+GROUP_CHARS = 1 << 20
 #: Log-odds that a switch of language must win over its words.
 SWITCH_PENALTY = 12.0
 #: First characters of the script ranges; a script is the range its letter falls in.
@@ -89,7 +91,7 @@ def learn(
             for lang, texts in batch.groupby("lang")["text"]:
                 texts = texts.tolist()
                 total = totals.setdefault(lang, np.zeros(cells, np.int64))
-                for a, b in groups(texts):
+                for a, b in groups(texts, GROUP_CHARS):
                     words = _letters_only(texts[a:b])
                     total += np.bincount(_grams(words)[0], minlength=cells)
                     total += np.bincount(_scripts(words) + (1 << GRAM_BITS), minlength=cells)
@@ -183,7 +185,7 @@ def predict_language(df: DataFrame, model: LanguageModel, text_col: str = "text"
     @F.pandas_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
         texts, names, scores = texts.tolist(), [], []
-        for a, b in groups(texts):
+        for a, b in groups(texts, GROUP_CHARS):
             name, score = identify(texts[a:b], sent.value)
             names += name
             scores += score.tolist()

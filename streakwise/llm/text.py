@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts are worked on in groups of about this many characters, which bounds the arrays.
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 18
 #: Characters hashed in one pass over a text.
-SPAN_CHARS = 1 << 20
+SPAN_CHARS = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
