@@ -24,10 +24,10 @@ from tokenizers import Tokenizer
 
 from streakwise.llm.text import Numbering, column, groups, with_results
 
-CHUNK_CHARS = 1 << 15
+CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
 #: Distinct pieces whose counts are kept between batches.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 600_000
 #: Splits a text before every blank that follows another character.
 PIECES = re.compile(r"\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+").findall
 STABLE = re.compile(r"(?<=\S)[ \t\n\r]")
