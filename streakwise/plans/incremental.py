@@ -18,12 +18,13 @@ aggregates, far smaller than the sales, and a late day that joins two runs
 is handled because a touched customer's streak is recomputed from all its
 days.
 
-Restarts: the new totals, days and summary go to the generation slot not
-holding the current state (two slots alternate, so storage stays bounded)
-and are recorded as ``state`` before the sales table is merged; the batch is
-recorded ``done`` after the merge.  A restart reuses a recorded generation
-and redoes only the (idempotent) merge, or, if the state was not recorded,
-starts over from the previous generation; nothing is counted twice.
+The last three tables are kept in parts by a hash of the customer, and a batch
+reads and rewrites only the parts of the customers it touches.
+
+Restarts: each table is published in one step together with the batch's
+label, and the sales table comes last.  Until then the same changes can be
+derived again, and a table that already bears the label is left as it is, so
+nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ from pyspark.sql import functions as F
 from streakwise.functions import pad_customer_number, sale_day
 from streakwise.operators import favourite_products, longest_streaks
 from streakwise.operators.summary import combine_summary
-from streakwise.plans.merge import BatchLog, SalesTable
+from streakwise.plans.merge import SalesTable
 from streakwise.session import shared_folder
 from streakwise.sources.extract import KEY, VERSION, current_sales
+from streakwise.sources.versions import VersionedTable
 
 CUSTOMER = "customer_id"
+PART = "part"
+# Tasks that share the writing of one part.
+FILES_PER_PART = 4
 
 
 def signed_changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -123,7 +128,11 @@ def summarise_customers(
 
 
 class SummaryState:
-    """Kept state and summary under ``path``; apply extract batches in order."""
+    """Kept state and summary under ``path``; apply extract batches in order.
+
+    ``parts`` is the number of parts by customer hash.  Choose it once, so that a
+    part of the totals is some gigabytes at most.
+    """
 
     def __init__(
         self,
@@ -131,67 +140,60 @@ class SummaryState:
         path: str,
         print_id: Callable[[Column], Column] = pad_customer_number,
         bucket_width: int = 1_000_000,
+        parts: int = 8,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.print_id = print_id
+        self.parts = parts
         self.sales = SalesTable(spark, f"{self.path}/sales", bucket_width)
-        self.log = BatchLog(spark, f"{self.path}/log")
-
-    def _gen_path(self, generation: int, part: str) -> str:
-        # Two slots: a new generation replaces the one before the current, so
-        # the recorded generation is never touched and storage stays bounded.
-        return f"{self.path}/slot={generation % 2}/{part}"
-
-    def _read(self, generation: int, part: str) -> DataFrame | None:
-        if generation == 0:
-            return None
-        return self.spark.read.parquet(self._gen_path(generation, part))
-
-    def generation(self) -> int:
-        last = self.log.last()
-        return last[1] if last else 0
+        self.kept_totals = VersionedTable(spark, f"{self.path}/totals")
+        self.kept_days = VersionedTable(spark, f"{self.path}/days")
+        self.kept_summary = VersionedTable(spark, f"{self.path}/summary")
 
     def summary(self) -> DataFrame:
         """The current summary: customer_id, favourite_product, longest_streak."""
-        gen = self.generation()
-        if gen == 0:
+        if not self.kept_summary.exists():
             return self.spark.createDataFrame([], "customer_id string, favourite_product string, longest_streak bigint")
-        return self._read(gen, "summary").drop("_key")
+        return self.kept_summary.read().drop("_key")
 
     def totals(self) -> DataFrame:
-        return totals_view(self._read(self.generation(), "totals"))
+        return totals_view(self.kept_totals.read())
 
     def days(self) -> DataFrame:
-        return self._read(self.generation(), "days")
+        return self.kept_days.read()
+
+    def part_of(self, customer: str) -> Column:
+        return F.pmod(F.xxhash64(customer), F.lit(self.parts))
+
+    def _write(self, table: VersionedTable, rows: DataFrame, key: str, touched: set[str], label: str) -> None:
+        share = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_PART))
+        rows = rows.withColumn(PART, self.part_of(key)).repartition(PART, share)
+        table.write(rows, PART, emptied=tuple(touched), note={"label": label})
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Fold one batch of extract rows into the state; ``label``s must rise."""
-        last = self.log.last()
-        if last and (label < last[0] or (label == last[0] and last[2] == "done")):
-            return
-        if last and label == last[0] and last[2] == "state":
-            self.sales.apply(batch)
-            self.log.record(label, last[1], "done")
+        """Fold one batch of extract rows into the state; ``label``s must rise.
+
+        A batch that was stopped must be applied again before the next one.
+        """
+        done = self.sales.table.label()
+        if done is not None and label <= done:
             return
-        gen = last[1] if last else 0
-        new_gen = gen + 1
-        stored = self.sales.read_keys(batch.select(KEY))
+        begun = self.kept_totals.label()
+        if begun not in (None, done, label):
+            raise ValueError(f"batch {begun} was stopped; apply it again before {label}")
         shared_folder(self.spark)
-        changes = signed_changes(batch, stored).checkpoint(eager=True)
-        totals = fold_totals(self._read(gen, "totals"), changes)
-        days = fold_days(self._read(gen, "days"), changes)
-        totals.write.mode("overwrite").parquet(self._gen_path(new_gen, "totals"))
-        days.write.mode("overwrite").parquet(self._gen_path(new_gen, "days"))
-        totals = self.spark.read.parquet(self._gen_path(new_gen, "totals"))
-        days = self.spark.read.parquet(self._gen_path(new_gen, "days"))
-        touched = changes.select(CUSTOMER).distinct()
-        fresh = summarise_customers(totals, days, touched, self.print_id)
-        previous = self._read(gen, "summary")
-        if previous is not None:
-            kept = previous.join(touched, previous["_key"].eqNullSafe(touched[CUSTOMER]), "left_anti")
+        changes = signed_changes(batch, self.sales.read_keys(batch.select(KEY))).checkpoint(eager=True)
+        touched = {f"{PART}={r[0]}" for r in changes.select(self.part_of(CUSTOMER)).distinct().collect()}
+        for table, fold in ((self.kept_totals, fold_totals), (self.kept_days, fold_days)):
+            if table.label() != label:
+                before = table.read(touched) if table.exists() else None
+                self._write(table, fold(before, changes), CUSTOMER, touched, label)
+        customers = changes.select(CUSTOMER).distinct()
+        fresh = summarise_customers(self.kept_totals.read(touched), self.kept_days.read(touched), customers, self.print_id)
+        if self.kept_summary.exists():
+            previous = self.kept_summary.read(touched)
+            kept = previous.join(customers, previous["_key"].eqNullSafe(customers[CUSTOMER]), "left_anti")
             fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(self._gen_path(new_gen, "summary"))
-        self.log.record(label, new_gen, "state")
-        self.sales.apply(batch)
-        self.log.record(label, new_gen, "done")
+        self._write(self.kept_summary, fresh, "_key", touched, label)
+        self.sales.apply(batch, {"label": label})

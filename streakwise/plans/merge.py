@@ -112,23 +112,18 @@ def extract_day_list(extract: DataFrame) -> list:
     return [r[0] for r in days.collect()]
 
 
-def apply_batches(table: SalesTable, log: BatchLog, extract: DataFrame, batches: list[tuple]) -> DataFrame:
-    """Apply extract batches in order, skipping those already recorded as done.
+def apply_batches(table: SalesTable, extract: DataFrame, batches: list[tuple]) -> DataFrame:
+    """Apply extract batches in order, skipping those already applied.
 
     A batch is a ``(first_day, last_day)`` range of extract days: one night
     is a range of one day; a catch-up after downtime may take several nights
     in one pass, which gives the same table because the merge keeps the
-    latest version per key whatever the grouping.  Each batch is recorded
-    after its merge, so a restart resumes after the last completed batch;
-    re-applying a batch would change nothing anyway.
+    latest version per key whatever the grouping.  The last day is published
+    together with the merged rows, so a restart resumes after the last
+    completed batch.
     """
-    done = log.last()
-    generation = done[1] if done else 0
+    done = table.table.label()
     for first, last in batches:
-        label = str(last)
-        if done and label <= done[0]:
-            continue
-        table.apply(extract_days(extract, first, last))
-        generation += 1
-        log.record(label, generation, "done")
+        if done is None or str(last) > done:
+            table.apply(extract_days(extract, first, last), {"label": str(last)})
     return table.read()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streakwise.plans.incremental import SummaryState
-from streakwise.plans.merge import BatchLog, SalesTable, apply_batches, extract_day_list, extract_days
+from streakwise.plans.merge import SalesTable, apply_batches, extract_day_list, extract_days
 from streakwise.session import fresh_folder
 from streakwise.sources.tables import read_table
 
@@ -26,14 +26,12 @@ def nightly_batches(days: list, single_nights: int = 3) -> list[tuple]:
 def extract_merge_into_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply each night's extract to a keyed sales table; re-applying a night changes nothing."""
     extract = read_table(spark, tables_dir, "tx_extract")
-    folder = fresh_folder(spark, "sales-table")
-    table = SalesTable(spark, folder)
-    log = BatchLog(spark, f"{folder}/log")
+    table = SalesTable(spark, fresh_folder(spark, "sales-table"))
     batches = nightly_batches(extract_day_list(extract))
-    apply_batches(table, log, extract, batches[:2])
+    apply_batches(table, extract, batches[:2])
     # A repeated night, as after a failure: harmless.
     table.apply(extract_days(extract, *batches[1]))
-    return apply_batches(table, log, extract, batches)
+    return apply_batches(table, extract, batches)
 
 
 def incremental_summary_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:

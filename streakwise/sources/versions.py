@@ -51,6 +51,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._latest() is not None
 
+    def label(self) -> str | None:
+        """The ``label`` in the published note: the last batch that was written, if batches are labelled."""
+        return ((self.state() or {}).get("note") or {}).get("label")
+
     def _publish(self, state: dict) -> None:
         number = int((self._latest() or "0.json").removesuffix(".json")) + 1
         draft = self._at(f"{self.path}/_versions/{uuid.uuid4().hex}.draft")
@@ -69,6 +73,7 @@ class VersionedTable:
         With ``part_col`` each of its values is a part (``part_col=value``) that
         replaces the part of that name; without it the rows are added as a part
         of their own.  ``replace_all`` drops all earlier parts and ``emptied`` the named ones.
+        ``note`` is published with the rows; without one the earlier note stays.
         """
         folder = f"data-{uuid.uuid4().hex}"
         writer = df.write.partitionBy(part_col) if part_col else df.write
@@ -81,7 +86,7 @@ class VersionedTable:
         else:
             parts[f"{ROWS}={folder}"] = folder
         schema = StructType([f for f in df.schema.fields if f.name != part_col])
-        self._publish({"parts": parts, "schema": schema.jsonValue(), "note": note})
+        self._publish({"parts": parts, "schema": schema.jsonValue(), "note": note or before.get("note")})
 
     def read(self, parts: set[str] | None = None) -> DataFrame:
         """All rows, or those of the named parts, without the part column."""

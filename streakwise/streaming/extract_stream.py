@@ -2,8 +2,8 @@
 
 Extract files landing in a folder are read as a Parquet stream.  Each
 micro-batch is folded into kept state with ``foreachBatch``: the keyed sales
-table, or the incremental summary state, whose batch log makes a replayed
-batch after a restart a no-op.
+table, or the incremental summary state.  Both keep the last batch's label, which
+makes a batch replayed after a restart a no-op.
 """
 
 from __future__ import annotations
@@ -52,14 +52,11 @@ def upsert_stream(
     A row replaces the stored one only when its ``extracted_at`` is later or
     equal; a batch replayed after a restart merges to the same table.
     """
-    log = BatchLog(spark, f"{table.path}/stream-log")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        last = log.last()
-        if last and last[0] >= _label(batch_id):
-            return
-        table.apply(batch)
-        log.record(_label(batch_id), batch_id, "done")
+        done = table.table.label()
+        if done is None or done < _label(batch_id):
+            table.apply(batch, {"label": _label(batch_id)})
 
     return _start(extract_stream(spark, landing, max_files), fold, checkpoint, available_now)
 

@@ -7,10 +7,11 @@ import os
 import pytest
 
 from streakwise.plans.incremental import SummaryState
-from streakwise.plans.merge import BatchLog, SalesTable, apply_batches, extract_day_list, extract_days
+from streakwise.plans.merge import SalesTable, apply_batches, extract_day_list, extract_days
 from streakwise.plans.refresh import summary_as_of
 from streakwise.queries import duckdb_statement, sales, state
 from streakwise.session import fresh_folder
+from streakwise.sources.versions import VersionedTable
 from tests.conftest import assert_same_rows, rows_of
 
 
@@ -58,9 +59,11 @@ def test_restart_after_stop_anywhere(spark, sf0001, monkeypatch):
     expected_summary = rows_of(summary_as_of(extract))
     expected_sales = rows_of(sales.extract_current_sales(spark, sf0001))
     stops = [
-        (BatchLog, "record", lambda self, batch, gen, phase: phase == "state"),
+        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/totals")),
+        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/days")),
+        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/summary")),
         (SalesTable, "apply", lambda *a: True),
-        (BatchLog, "record", lambda self, batch, gen, phase: phase == "done"),
+        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/sales/data")),
     ]
     for owner, name, when in stops:
         with monkeypatch.context() as m:
@@ -75,14 +78,13 @@ def test_restart_after_stop_anywhere(spark, sf0001, monkeypatch):
             assert rows_of(st.sales.read()) == expected_sales, name
 
 
-def test_batch_log_resume(spark, sf0001):
+def test_batches_resume(spark, sf0001):
     extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
     days = extract_day_list(extract)
-    folder = fresh_folder(spark, "merge-resume")
-    table, log = SalesTable(spark, folder, bucket_width=500), BatchLog(spark, f"{folder}/log")
-    apply_batches(table, log, extract, [(d, d) for d in days[:5]])
-    assert log.last()[0] == str(days[4])
-    apply_batches(table, log, extract, [(d, d) for d in days[:5]] + [(days[5], days[-1])])
+    table = SalesTable(spark, fresh_folder(spark, "merge-resume"), bucket_width=500)
+    apply_batches(table, extract, [(d, d) for d in days[:5]])
+    assert table.table.label() == str(days[4])
+    apply_batches(table, extract, [(d, d) for d in days[:5]] + [(days[5], days[-1])])
     assert rows_of(table.read()) == rows_of(sales.extract_current_sales(spark, sf0001))
 
 
@@ -109,7 +111,6 @@ def test_stop_inside_a_write_leaves_the_table_as_it_was(spark, monkeypatch):
     from pyspark.sql import functions as F
 
     from streakwise.sources.stores import FolderTables
-    from streakwise.sources.versions import VersionedTable
 
     store = FolderTables(spark, fresh_folder(spark, "stopped"))
     store.write(spark.range(5), "t", "overwrite")
@@ -160,3 +161,24 @@ def test_sale_moved_from_a_closed_day_counts_once(spark):
         daily.finish()
         results.append(sorted((str(r.day), r.product_sold, r.units) for r in daily.read().collect()))
     assert results[0] == results[1] == [("2024-01-01", "BBBB111", 1), ("2024-01-08", "AAAA111", 1), ("2024-01-09", "AAAA111", 2)]
+
+
+def test_batch_of_one_customer_leaves_other_parts_untouched(spark, sf0001):
+    extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
+    days = extract_day_list(extract)
+    st = SummaryState(spark, fresh_folder(spark, "one-customer"))
+    st.apply(extract_days(extract, days[0], days[-2]), "1")
+    tables = (st.kept_totals, st.kept_days, st.kept_summary)
+    before = [t.state()["parts"] for t in tables]
+    customer = extract.agg({"cust_id": "min"}).first()[0]
+    late = extract_days(extract, days[0], days[-2]).where(f"cust_id = {customer}").limit(1)
+    late = late.selectExpr(
+        "trans_id + 1000000000 AS trans_id", "cust_id", "trans_date", "product_sold", "units_sold", "extracted_at"
+    )
+    st.apply(late, "2")
+    for table, old in zip(tables, before, strict=True):
+        new = table.state()["parts"]
+        assert new.keys() == old.keys() and len(old) > 1
+        assert len([p for p in new if new[p] != old[p]]) == 1
+    with_late = extract_days(extract, days[0], days[-2]).unionByName(late)
+    assert rows_of(st.summary()) == rows_of(summary_as_of(with_late))
