@@ -3,8 +3,9 @@
 The statements read a view of current sales with the extract's column names
 (``cust_id``, ``trans_date``, ``product_sold``, ``units_sold``), passed in as
 a DataFrame, and take an optional ``:cust_id`` parameter that selects one
-customer (NULL selects all).  The customer filter applies to the input, so it
-reaches the scan and only that customer's rows are aggregated.
+customer (NULL selects all).  Only that customer's rows are aggregated, but the
+current sales are worked out for all customers first, because a correction may
+move a sale from one customer to another.
 """
 
 from __future__ import annotations
