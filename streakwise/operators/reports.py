@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CUSTOMER = "customer_id"
@@ -94,3 +94,58 @@ def daily_active_customers(sales: DataFrame) -> DataFrame:
     return per_customer.groupBy("day").agg(
         F.count(CUSTOMER).alias("customers"), F.sum("n").alias("sales")
     )
+
+
+def retention(sales: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month who bought again in each later month.
+
+    One row per ``cohort`` (first day of the month of a customer's first sale) and
+    month from there to the latest month with a sale, with 0 where nobody bought.
+    Sales without a customer or a day are left out.
+    """
+    dated = sales.where(F.col(CUSTOMER).isNotNull() & F.col(DAY).isNotNull())
+    months = dated.select(CUSTOMER, F.trunc(DAY, "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy(CUSTOMER))
+    active = (
+        months.withColumn("cohort", first)
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # One row per pair of months from here on.
+    latest = active.agg(F.max("month").alias("_latest"))
+    span = F.sequence("cohort", "_latest", F.expr("interval 1 month"))
+    grid = active.where(F.col("cohort") == F.col("month")).join(latest).select("cohort", F.explode(span).alias("month"))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        "cohort",
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+    )
+
+
+def bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that customers bought on one day, and how much more often than by chance.
+
+    A basket is the set of products of one customer on one day, so its size is
+    bounded by the catalog.  ``lift`` is the share of baskets with both products
+    over the product of their own shares.  Sales without a customer, day or
+    product are left out.
+    """
+    known = sales.where(F.col(CUSTOMER).isNotNull() & F.col(DAY).isNotNull() & F.col("product").isNotNull())
+    items = known.select(CUSTOMER, DAY, "product").distinct()
+    total = items.select(CUSTOMER, DAY).distinct().agg(F.count(F.lit(1)).alias("_n"))
+    each = items.groupBy("product").agg(F.count(F.lit(1)).alias("_baskets"))
+    left = items.withColumnRenamed("product", "product_a")
+    right = items.withColumnRenamed("product", "product_b")
+    pairs = (
+        left.join(right, [CUSTOMER, DAY])
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    counted = pairs.join(each.toDF("product_a", "baskets_a"), "product_a").join(
+        each.toDF("product_b", "baskets_b"), "product_b"
+    )
+    lift = F.col("baskets").cast("double") * F.col("_n") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return counted.join(total).select(
+        "product_a", "product_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift")
+    )

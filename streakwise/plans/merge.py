@@ -64,9 +64,27 @@ class SalesTable:
         merged = current_sales(batch)
         if self.exists():
             merged = current_sales(self.table.read(self._touched(batch)).unionByName(merged))
-        merged = merged.withColumn(BUCKET, self.bucket_of(KEY))
+        self._write(merged, note=note)
+
+    def _write(self, rows: DataFrame, emptied: tuple[str, ...] = (), note: dict | None = None) -> None:
         share = F.pmod(F.xxhash64(KEY), F.lit(FILES_PER_BUCKET))
-        self.table.write(merged.repartition(BUCKET, share), BUCKET, note=note)
+        rows = rows.withColumn(BUCKET, self.bucket_of(KEY)).repartition(BUCKET, share)
+        self.table.write(rows, BUCKET, emptied=emptied, note=note)
+
+    def remove(self, removals: DataFrame, removed_at: str = "removed_at") -> None:
+        """Drop the sales that were removed at or after their stored version's extract.
+
+        A sale extracted again after its removal was entered again and stays.
+        Apply removals after the extracts they belong to; repeated removals and
+        removals of unknown sales change nothing.
+        """
+        if not self.exists():
+            return
+        touched = self._touched(removals)
+        last = removals.groupBy(KEY).agg(F.max(removed_at).alias("_removed"))
+        stored = self.table.read(touched).join(last, KEY, "left")
+        kept = stored.where(F.col("_removed").isNull() | (F.col("_removed") < F.col(VERSION))).drop("_removed")
+        self._write(kept, emptied=tuple(touched))
 
 
 class BatchLog:

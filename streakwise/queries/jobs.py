@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from streakwise.plans import served
-from streakwise.plans.refresh import refresh_served_table, summary_as_of
+from streakwise.plans.merge import SalesTable
+from streakwise.plans.refresh import refresh_served_table, refresh_without_removed, summary_as_of
 from streakwise.queries import sales
 from streakwise.session import fresh_folder
 from streakwise.sources.files import read_summary_files, write_summary_files
@@ -27,6 +28,20 @@ def summary_from_database(
     return refresh_served_table(read_table(spark, tables_dir, "tx_extract"), store, "customers", as_of)
 
 
+def refresh_with_removed_sales(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """Daily refresh that also follows sales removed from the store database."""
+    folder = fresh_folder(spark, "followed")
+    return refresh_without_removed(
+        read_table(spark, tables_dir, "tx_extract"),
+        read_table(spark, tables_dir, "tx_removed"),
+        SalesTable(spark, f"{folder}/sales"),
+        FolderTables(spark, f"{folder}/served"),
+        as_of=as_of,
+    )
+
+
 def summary_to_files(spark: SparkSession, tables_dir: str, fmt: str = "psv") -> DataFrame:
     """Write the summary as files (append, then overwrite) and read the folder back."""
     summary = summary_as_of(read_table(spark, tables_dir, "tx_extract"))

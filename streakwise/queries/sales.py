@@ -34,6 +34,7 @@ from streakwise.sources.extract import (
     corrections,
     current_sales,
     late_sales as late_sale_rows,
+    nightly_deliveries,
     resends,
 )
 from streakwise.sources.tables import read_table
@@ -163,6 +164,21 @@ def daily_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.daily_active_customers(_sales(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per first-purchase month, the customers who bought again in each later month."""
+    return reports.retention(_sales(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought by one customer on one day, with counts and lift."""
+    return reports.bought_together(_sales(spark, tables_dir))
+
+
+def nightly_extract_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, copies, new and changed sales of each night's extract, with alerts."""
+    return nightly_deliveries(_extract(spark, tables_dir))
+
+
 def extract_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract rows delivered more than once."""
     return resends(_extract(spark, tables_dir))

@@ -9,8 +9,9 @@ latest extracted version.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions import sale_day
@@ -36,15 +37,15 @@ def _day_after(day) -> Column:
     return F.date_add(F.lit(day).cast("date") if not isinstance(day, Column) else day, 1)
 
 
-def extract_as_of(extract: DataFrame, as_of: dt.date | str | None) -> DataFrame:
-    """Rows extracted before the start of the day after ``as_of``.
+def extract_as_of(extract: DataFrame, as_of: dt.date | str | None, stamp: str = VERSION) -> DataFrame:
+    """Rows stamped before the start of the day after ``as_of``.
 
     ``None`` keeps every row.  The comparison is on the stored column, so the
     filter is pushed into the Parquet scan.
     """
     if as_of is None:
         return extract
-    return extract.where(F.col(VERSION) < _day_after(as_of).cast("timestamp_ntz"))
+    return extract.where(F.col(stamp) < _day_after(as_of).cast("timestamp_ntz"))
 
 
 def canonical_sales(current: DataFrame) -> DataFrame:
@@ -119,3 +120,44 @@ def late_sales(extract: DataFrame, min_lag_days: int = 1) -> DataFrame:
         .withColumn("lag_days", F.datediff("first_extract_day", "sale_day"))
         .where(F.col("sale_day").isNotNull() & (F.col("lag_days") > F.lit(min_lag_days)))
     )
+
+
+def nightly_deliveries(extract: DataFrame) -> DataFrame:
+    """What each night's extract delivered, with an alert for missing or unusual nights.
+
+    One row per calendar day from the first to the last extract.  ``alert`` is set
+    when nothing came, or when less than half or more than twice the mean of the
+    seven days before came; the first seven days have no mean to compare with.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in extract.columns])
+    versions = extract.groupBy(KEY, VERSION).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(missing.cast("long")).alias("_incomplete")
+    )
+    sales = versions.groupBy(KEY, sale_day(VERSION).alias("extract_day")).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum(F.col("_rows") - 1).alias("_copies"),
+        F.sum("_incomplete").alias("_incomplete"),
+    )
+    is_new = F.col("extract_day") == F.min("extract_day").over(Window.partitionBy(KEY))
+    nights = sales.withColumn("_new", is_new.cast("long")).groupBy("extract_day").agg(
+        F.sum("_rows").alias("rows_read"),
+        F.sum("_copies").alias("copies"),
+        F.sum("_new").alias("new_sales"),
+        F.sum(1 - F.col("_new")).alias("changed_sales"),
+        F.sum("_incomplete").alias("incomplete_rows"),
+    )
+    # One row per calendar day from here on.
+    bounds = nights.agg(F.min("extract_day").alias("_first"), F.max("extract_day").alias("_last"))
+    calendar = bounds.select("_first", F.explode(F.sequence("_first", "_last")).alias("extract_day"))
+    following = F.explode(F.sequence(F.date_add("extract_day", 1), F.date_add("extract_day", 7)))
+    week_before = (
+        nights.select(following.alias("extract_day"), "rows_read")
+        .groupBy("extract_day")
+        .agg(F.sum("rows_read").alias("_week"))
+    )
+    days = calendar.join(nights, "extract_day", "left").join(week_before, "extract_day", "left")
+    counts = ["rows_read", "copies", "new_sales", "changed_sales", "incomplete_rows"]
+    days = days.fillna(0, [*counts, "_week"])
+    unusual = (F.col("rows_read") * 14 < F.col("_week")) | (F.col("rows_read") * 7 > F.col("_week") * 2)
+    has_week = F.datediff("extract_day", "_first") >= 7
+    return days.select("extract_day", *counts, ((F.col("rows_read") == 0) | (has_week & unusual)).alias("alert"))
