@@ -45,18 +45,19 @@ def lenient_units(text: Column | str) -> Column:
 
 
 def lenient_date(text: Column | str) -> Column:
-    """The calendar day of text that starts with a valid YYYY-MM-DD.
+    """The calendar day of text that starts, after white space, with a valid YYYY-MM-DD.
 
     The day may stand alone or be followed by a space or "T" and anything (a
     time, which is dropped without any time-zone shift).  Other forms such as
     "10/08/2011" and impossible days such as "2024-02-30" give NULL.
     """
-    ymd = F.regexp_extract(_col(text), _DATE_PATTERN, 1)
+    trimmed = F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    ymd = F.regexp_extract(trimmed, _DATE_PATTERN, 1)
     return F.when(ymd != F.lit(""), ymd.try_cast("date"))
 
 
 def strict_date(text: Column | str) -> Column:
-    """Like ``lenient_date`` for trimmed text, but only a time of day may follow the day."""
+    """Like ``lenient_date``, but only a time of day may follow the day."""
     trimmed = F.regexp_replace(_col(text), _EDGE_SPACE, "")
     ymd = F.regexp_extract(trimmed, _DAY_AND_TIME_PATTERN, 1)
     return F.when(ymd != F.lit(""), ymd.try_cast("date"))
@@ -72,15 +73,12 @@ def pad_customer_text(text: Column | str) -> Column:
 
 
 def pad_customer_number(number: Column | str) -> Column:
-    """Print a numeric customer number as decimal text left-padded to seven.
+    """Print a numeric customer number as its decimal text is printed.
 
-    Numbers that already need seven or more digits are printed in full, so two
-    different customers never share a printed id.
+    Longer numbers keep their first seven digits and may then print alike, so pad
+    last: reports group by the number, never by the printed id.
     """
-    text = _col(number).cast("string")
-    return F.when(F.length(text) >= CUSTOMER_ID_WIDTH, text).otherwise(
-        F.lpad(text, CUSTOMER_ID_WIDTH, "0")
-    )
+    return pad_customer_text(_col(number).cast("string"))
 
 
 def sale_day(ts: Column | str) -> Column:

@@ -51,8 +51,7 @@ SELECT cust_id, max(days) AS longest_streak FROM runs GROUP BY cust_id
 
 # The summary: favourites full-joined with streaks, ids printed seven wide.
 CUSTOMER_SUMMARY_SQL = """
-SELECT CASE WHEN length(CAST(k AS STRING)) >= 7 THEN CAST(k AS STRING)
-            ELSE lpad(CAST(k AS STRING), 7, '0') END AS customer_id,
+SELECT lpad(CAST(k AS STRING), 7, '0') AS customer_id,
        favourite_product, longest_streak
 FROM (
   SELECT coalesce(f.cust_id, s.cust_id) AS k, f.favourite_product, s.longest_streak

@@ -19,7 +19,7 @@ runs AS (SELECT *, sum(opens) OVER (PARTITION BY as_of, cust_id, d IS NULL ORDER
 sizes AS (SELECT as_of, cust_id, d IS NULL AS nul, run, count(*) AS n FROM runs GROUP BY ALL),
 longest AS (SELECT as_of, cust_id, max(n) AS n FROM sizes GROUP BY ALL)
 SELECT a AS as_of,
-       CASE WHEN length(CAST(k AS VARCHAR)) >= 7 THEN CAST(k AS VARCHAR) ELSE lpad(CAST(k AS VARCHAR), 7, '0') END AS customer_id,
+       lpad(CAST(k AS VARCHAR), 7, '0') AS customer_id,
        product_sold AS favourite_product, n AS longest_streak
 FROM (SELECT coalesce(best.as_of, longest.as_of) AS a, coalesce(best.cust_id, longest.cust_id) AS k, best.product_sold, longest.n
       FROM best FULL JOIN longest ON best.as_of = longest.as_of AND best.cust_id = longest.cust_id)

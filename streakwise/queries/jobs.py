@@ -7,14 +7,16 @@ Each run writes into a new folder inside the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streakwise.plans import served
+from streakwise.plans import erase, served
 from streakwise.plans.merge import SalesTable
 from streakwise.plans.refresh import refresh_served_table, refresh_without_removed, summary_as_of
 from streakwise.queries import sales
 from streakwise.session import fresh_folder
+from streakwise.sources.delimited import load_delimited
 from streakwise.sources.files import read_summary_files, write_summary_files
 from streakwise.sources.stores import FolderTables
 from streakwise.sources.tables import read_table
@@ -73,3 +75,15 @@ def summary_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every customer of the served table or the fresh summary as new, gone, same or changed."""
     fresh = summary_as_of(read_table(spark, tables_dir, "tx_extract"))
     return served.summary_changes(read_table(spark, tables_dir, "served_customers"), fresh)
+
+
+def erase_customers(spark: SparkSession, tables_dir: str, numbers: Sequence[int] = (9900001,)) -> DataFrame:
+    """Write the three tables that hold customers without the given ones; count what went."""
+    tables = {name: read_table(spark, tables_dir, name) for name in erase.RULES}
+    return erase.erase_customers(tables, FolderTables(spark, fresh_folder(spark, "erased")), numbers)
+
+
+def load_delimited_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all till files into one table, columns matched by name; report each file's columns."""
+    store = FolderTables(spark, fresh_folder(spark, "loaded"))
+    return load_delimited(read_table(spark, tables_dir, "till_lines"), store, "till_rows")

@@ -10,13 +10,16 @@ binding of ``streakwise.sources.till``.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streakwise.functions import lenient_date, lenient_units
+from streakwise.functions import lenient_date, lenient_units, null_if_empty
+from streakwise.sources.stores import FolderTables, JdbcTables
+from streakwise.sources.till import data_lines, strip_cr
 
 
 def read_delimited(
@@ -70,6 +73,83 @@ def read_layouts(spark: SparkSession, path: str, delimiter: str = ",", recursive
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aligned)
 
 
+# Types a column of texts can have, most specific first, and the form of their values.
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_WHOLE = r"^[+-]?[0-9]+\z"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MOMENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+
+
+def _readable(value: Column) -> dict[str, Column]:
+    """For each type, whether a text is a value of it."""
+    valid_day = F.substring(value, 1, 10).try_cast("date").isNotNull()
+    return {
+        "BIGINT": value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull(),
+        "DOUBLE": value.rlike(_NUMBER),
+        "DATE": value.rlike(_DAY) & valid_day,
+        "TIMESTAMP": value.rlike(_MOMENT) & valid_day,
+    }
+
+
+def _first_type() -> Column:
+    """The first type that reads all values, given one flag column for each type."""
+    names = list(_readable(F.lit("")))
+    return F.coalesce(*[F.when(F.col(f"`_{n}`"), F.lit(n)) for n in names], F.lit("STRING"))
+
+
+def file_columns(lines: DataFrame, delimiter: str = "|", infer_types: bool = True) -> DataFrame:
+    """Every header field of every file: its place, name, type and number of filled values.
+
+    ``lines`` is a lines frame (see ``streakwise.sources.till``).  Without
+    ``infer_types`` every type is STRING.
+    """
+    split = re.escape(delimiter)
+    heads = lines.where(F.col("line_no") == 1).select("file_name", F.split(strip_cr("line"), split, -1).alias("_names"))
+    fields = heads.select("file_name", F.posexplode("_names").alias("_at", "column_name"))
+    data = data_lines(lines.select("file_name", "line_no", "line")).select("file_name", F.split("_text", split, -1).alias("_f"))
+    values = data.select("file_name", F.posexplode("_f").alias("_at", "_v")).where(F.col("_v") != "")
+    flags = [F.every(ok).alias(f"_{kind}") for kind, ok in _readable(F.col("_v")).items()]
+    found = values.groupBy("file_name", "_at").agg(F.count(F.lit(1)).alias("filled"), *flags)
+    return fields.join(found, ["file_name", "_at"], "left").select(
+        "file_name",
+        (F.col("_at") + 1).alias("position"),
+        "column_name",
+        (_first_type() if infer_types else F.lit("STRING")).alias("data_type"),
+        F.coalesce("filled", F.lit(0)).alias("filled"),
+    )
+
+
+def rows_by_name(lines: DataFrame, columns: DataFrame, delimiter: str = "|") -> DataFrame:
+    """One row for each data line, each value under its own file's header name.
+
+    ``columns`` comes from ``file_columns``.  A column is text where files with
+    values disagree on its type.  Of equal names in one header the first counts.
+    """
+    kinds = columns.groupBy("column_name").agg(F.collect_set(F.when(F.col("filled") > 0, F.col("data_type"))).alias("kinds"))
+    split = re.escape(delimiter)
+    data = data_lines(lines.select("file_name", "line_no", "line")).select(
+        F.split("header", split, -1).alias("_names"), F.split("_text", split, -1).alias("_f")
+    )
+
+    def value(name: str, found: list[str]) -> Column:
+        at = F.array_position("_names", F.lit(name)).cast("int")
+        text = F.when(at > 0, null_if_empty(F.try_element_at("_f", at)))
+        kind = found[0] if len(found) == 1 else "STRING"
+        return text.cast({"TIMESTAMP": "timestamp_ntz"}.get(kind, kind)).alias(name)
+
+    # One row per distinct column name: the schema of the table.
+    return data.select(*[value(*row) for row in kinds.orderBy("column_name").collect()])
+
+
+def load_delimited(
+    lines: DataFrame, store: FolderTables | JdbcTables, table: str, delimiter: str = "|", infer_types: bool = True
+) -> DataFrame:
+    """Load files of differing layouts into one table and report every file's columns."""
+    columns = file_columns(lines, delimiter, infer_types)
+    store.write(rows_by_name(lines, columns, delimiter), table, "overwrite")
+    return columns
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Pipe-delimited sales with one shared header, as canonical sales rows.
 

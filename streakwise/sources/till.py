@@ -147,6 +147,13 @@ def _field(at: str) -> Column:
     return F.when(pos > F.lit(0), null_if_empty(F.try_element_at(F.col("_fields"), pos)))
 
 
+def data_field(lines: DataFrame, at: str) -> DataFrame:
+    """All lines, with one bound field of each data line as ``_value`` (NULL on other lines)."""
+    framed = with_headers(lines).withColumn("_text", _text())
+    is_data = (F.col("line_no") > 1) & (F.col("_text") != "") & (F.col("_text") != F.col("header"))
+    return framed.withColumn("_fields", F.split("_text", r"\|", -1)).withColumn("_value", F.when(is_data, _field(at)))
+
+
 def bind_fields(lines: DataFrame) -> DataFrame:
     """Data lines with their four text fields bound by header name.
 

@@ -23,7 +23,7 @@ def units_by_rule(text):
 
 
 def date_by_rule(text):
-    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})([ T].*)?", text, re.S)
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})([ T].*)?", text.strip(" \t\n\r\f\v"), re.S)
     if not m:
         return None
     try:
@@ -40,7 +40,7 @@ unit_texts = st.one_of(
 date_texts = st.one_of(
     st.text(alphabet="0123456789-/ T:", max_size=20),
     st.dates(dt.date(1, 1, 1), dt.date(9999, 12, 31)).map(lambda d: d.strftime("%Y-%m-%d")),
-    st.tuples(st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["", " 10:00", "T1", "x"]))
+    st.tuples(st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["", " 10:00", "T1", "x", " \t"]))
     .map(lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}{t[3]}"),
 )
 

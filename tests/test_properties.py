@@ -42,7 +42,7 @@ def brute_summary(rows):
         for i, d in enumerate(days):
             run = run + 1 if i and (d - days[i - 1]).days == 1 else 1
             longest = max(longest, run)
-        pid = None if c is None else (str(c) if len(str(c)) >= 7 else str(c).zfill(7))
+        pid = None if c is None else str(c).zfill(7)[:7]
         if c is None:
             out += [(None, p, None) for p in winners] + [(None, None, longest)]
         else:
