@@ -16,9 +16,9 @@ history once per day, the backfill works with validity intervals:
    covers, which yields the customer's full state on every change day
    without any range join;
 4. favourites are computed per (change day, customer) by the same
-   operators as the one-day summary; longest streaks come from a sweep over
-   each customer's purchase-day intervals (``streak_series``); each result
-   row is repeated for the as-of days until the customer's next change day.
+   operators as the one-day summary; longest streaks come from an array of
+   each customer's purchase days and the times they hold; each result row is
+   repeated for the as-of days until the customer's next change day.
 
 Work grows with the customers' change days times their products and
 purchase days, never with the number of days times the whole history.  A
@@ -30,7 +30,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -129,99 +128,43 @@ def change_day_summaries(extract: DataFrame, last_day: dt.date | None = None) ->
     totals_at = _over_change_days(totals, ks).select(
         *by, "product", F.when(F.col("units_known") > 0, F.col("units_sum")).alias("total_units")
     )
-    streaks_at = _over_change_days(streak_series(days), ks).select(*by, "longest_streak")
-    return combine_summary(favourite_products(totals_at, by), streaks_at, None, by)
+    return combine_summary(favourite_products(totals_at, by), streaks_on_change_days(days, ks), None, by)
 
 
-def streak_series(days: DataFrame) -> DataFrame:
-    """Each customer's longest streak as intervals between changes of its purchase-day set.
+def _longest_run(spans: Column, k: Column) -> Column:
+    """The longest run of consecutive days among the purchase days present on day ``k``.
 
-    A customer's purchase-day intervals number at most a few per calendar
-    day, however many sales it has, so one customer per pandas group stays
-    small; the sweep costs days x changes in NumPy instead of that many rows.
+    ``spans`` has each day with the time it is present, sorted by day.  A NULL
+    day comes first and is a run of its own.  0 when no day is present.
     """
-    key = CUSTOMER
-
-    # Defined here so that it travels to the Python workers by value and
-    # needs nothing but NumPy and pandas there.
-    def longest_over_time(rows: pd.DataFrame) -> pd.DataFrame:
-        """One customer's longest streak after each change of its purchase-day set.
-
-        Days enter and leave the set as their intervals start and end; runs
-        are kept as start/end maps with a count of run lengths, so each
-        change costs a lookup or two (a removal walks back to its run's
-        start).  A present NULL day counts as a run of one.  Times when no
-        day is present give no row.
-        """
-        events = {}
-        for f, t, d in zip(rows["valid_from"].tolist(), rows["valid_to"].tolist(), rows["day"].tolist()):
-            d = d.toordinal() if isinstance(d, dt.date) else None
-            events.setdefault(f.toordinal(), ([], []))[1].append(d)
-            if isinstance(t, dt.date):
-                events.setdefault(t.toordinal(), ([], []))[0].append(d)
-        present, end_of, start_of, lengths = set(), {}, {}, {}
-        nulls = 0
-
-        def bump(n, by):
-            lengths[n] = lengths.get(n, 0) + by
-            if not lengths[n]:
-                del lengths[n]
-
-        out = []
-        times = sorted(events)
-        for i, k in enumerate(times):
-            removed, added = events[k]
-            for d in removed:
-                if d is None:
-                    nulls -= 1
-                    continue
-                s = d
-                while s - 1 in present:
-                    s -= 1
-                e = end_of.pop(s)
-                del start_of[e]
-                bump(e - s + 1, -1)
-                present.discard(d)
-                if s <= d - 1:
-                    end_of[s], start_of[d - 1] = d - 1, s
-                    bump(d - s, 1)
-                if d + 1 <= e:
-                    end_of[d + 1], start_of[e] = e, d + 1
-                    bump(e - d, 1)
-            for d in added:
-                if d is None:
-                    nulls += 1
-                    continue
-                s = e = d
-                if d - 1 in present:
-                    s = start_of.pop(d - 1)
-                    del end_of[s]
-                    bump(d - s, -1)
-                if d + 1 in present:
-                    e = end_of.pop(d + 1)
-                    del start_of[e]
-                    bump(e - d, -1)
-                present.add(d)
-                end_of[s], start_of[e] = e, s
-                bump(e - s + 1, 1)
-            if not present and nulls <= 0:
-                continue
-            best = max(lengths) if lengths else 0
-            if nulls > 0:
-                best = max(best, 1)
-            nxt = dt.date.fromordinal(times[i + 1]) if i + 1 < len(times) else None
-            out.append((dt.date.fromordinal(k), nxt, best))
-        frame = pd.DataFrame(out, columns=["valid_from", "valid_to", "longest_streak"])
-        frame.insert(0, key, rows[key].iloc[0])
-        return frame
-
-    key_type = days.schema[CUSTOMER].dataType.simpleString()
-    schema = f"{CUSTOMER} {key_type}, valid_from date, valid_to date, longest_streak bigint"
-    return (
-        days.select(CUSTOMER, "day", "valid_from", "valid_to")
-        .groupBy(CUSTOMER)
-        .applyInPandas(longest_over_time, schema)
+
+    def take(seen: Column, span: Column) -> Column:
+        present = (span["valid_from"] <= k) & (span["valid_to"] > k)
+        run = F.when(span["day"] == seen["day"] + 1, seen["run"] + 1).otherwise(F.lit(1))
+        longest = F.greatest(seen["longest"], run)
+        return F.when(present, F.struct(span["day"].alias("day"), run.alias("run"), longest.alias("longest"))).otherwise(seen)
+
+    none = F.struct(F.lit(None).cast("int").alias("day"), F.lit(0).alias("run"), F.lit(0).alias("longest"))
+    return F.aggregate(spans, none, take, lambda seen: seen["longest"])
+
+
+def streaks_on_change_days(days: DataFrame, ks: DataFrame) -> DataFrame:
+    """Each customer's longest streak on each of its change days: ``k``, ``next_k``, ``longest_streak``.
+
+    A customer's purchase days with their times fit one array: a few per calendar
+    day, however many sales it has.
+    """
+    span = F.struct(
+        F.unix_date("day").alias("day"), "valid_from", F.coalesce("valid_to", F.lit(_OPEN_END)).alias("valid_to")
     )
+    spans = days.groupBy(F.col(CUSTOMER).alias("_c")).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    # The arrays are small for the work they cause, so Spark must not merge their partitions by size.
+    tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = ks.join(spans, ks[CUSTOMER].eqNullSafe(spans["_c"])).repartition(tasks, CUSTOMER)
+    streaks = F.transform("ks", lambda k: F.struct(k.alias("k"), _longest_run(F.col("spans"), k).alias("n")))
+    each = both.select(CUSTOMER, "ks", F.posexplode(streaks).alias("_i", "_s")).where(F.col("_s.n") > 0)
+    after = F.coalesce(F.try_element_at("ks", F.col("_i") + 2), F.lit(_OPEN_END))
+    return each.select("_s.k", after.alias("next_k"), CUSTOMER, F.col("_s.n").cast("bigint").alias("longest_streak"))
 
 
 def snapshots(
@@ -313,7 +256,7 @@ def backfill(
     if day <= last_day:
         (
             snapshots(extract, day, last_day)
-            .repartition("as_of")
+            .hint("rebalance", F.col("as_of"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("as_of")

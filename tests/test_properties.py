@@ -99,8 +99,8 @@ def presence_intervals(draw):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(presence_intervals())
-def test_streak_sweep_equals_brute_force(spark, rows):
-    from streakwise.plans.backfill import streak_series
+def test_streaks_on_change_days_equal_brute_force(spark, rows):
+    from streakwise.plans.backfill import streaks_on_change_days
 
     def date(n):
         return None if n is None else BASE + dt.timedelta(days=n)
@@ -109,9 +109,11 @@ def test_streak_sweep_equals_brute_force(spark, rows):
         [(c, date(d), date(f), date(t)) for c, d, f, t in rows],
         "customer_id BIGINT, day DATE, valid_from DATE, valid_to DATE",
     )
+    changes = {c: sorted({x for r in rows if r[0] == c for x in r[2:] if x is not None}) for c in {r[0] for r in rows}}
+    ks = spark.createDataFrame([(c, [date(k) for k in at]) for c, at in changes.items()], "customer_id BIGINT, ks ARRAY<DATE>")
     got = {}
-    for c, f, t, n in streak_series(df).collect():
-        for k in range((f - BASE).days, min((t - BASE).days if t else 30, 30)):
+    for f, t, c, n in streaks_on_change_days(df, ks).collect():
+        for k in range((f - BASE).days, min((t - BASE).days, 30)):
             got[(c, k)] = n
     want = {}
     for c in {r[0] for r in rows}:
