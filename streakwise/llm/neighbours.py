@@ -4,7 +4,8 @@ Random projections, cut into cells, hash each vector to one bucket in each of
 several tables.  A query also visits the buckets next to its own, those first
 whose cells lie closest to it.  All vectors met in any table are ranked by their
 exact distance.  How wide the cells are and how many buckets are visited is set on a
-bounded sample, for a wanted share of true neighbours found.
+bounded sample, for a wanted share of true neighbours found.  Where no setting
+finds that share, every query is compared with every row.
 
 Queries go out in blocks of bounded size; each task compares a block with its own
 rows and returns the nearest of them, so no pair of vectors becomes a row
@@ -31,8 +32,9 @@ from streakwise.llm.text import column, mix
 from streakwise.session import shared_folder
 
 TABLES, HASHES = 16, 5
-#: Cell width as a multiple of the distance to the k-th neighbour.
-WIDTH = 1.1
+#: Cell width as a multiple of the distance to the k-th neighbour, and the quantiles of that distance to try:
+#: among many near copies the median is too narrow for the vectors that stand alone.
+WIDTH, QUANTILES = 1.1, (0.5, 0.75, 0.9, 1.0)
 PROBES = (1, 4, 12, 24, 48, 96, 243)
 WANTED_RECALL = 0.95
 SAMPLE_ROWS, SAMPLE_QUERIES = 8_000, 200
@@ -92,8 +94,8 @@ def _squares(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (queries**2).sum(1)[:, None] + (rows**2).sum(1) - 2 * queries @ rows.T
 
 
-def tune(sample: np.ndarray, k: int, seed: int = 7) -> Hashing:
-    """Fit the cells to the sample and visit as many buckets as the wanted recall takes."""
+def tune(sample: np.ndarray, k: int, seed: int = 7) -> Hashing | None:
+    """Fit the cells to the sample and visit as many buckets as the wanted recall takes; None if no setting reaches it."""
     rng = np.random.default_rng(seed)
     dimension = sample.shape[1]
     directions = rng.normal(size=(TABLES, dimension, HASHES))
@@ -106,12 +108,13 @@ def tune(sample: np.ndarray, k: int, seed: int = 7) -> Hashing:
         return Hashing(directions, shifts, 1.0, PROBES[-1])
     nearest = np.argpartition(squares, k - 1, axis=1)[:, :k]
     distance = np.sqrt(np.maximum(np.take_along_axis(squares, nearest, 1), 0)).max(axis=1)
-    width = WIDTH * float(np.median(distance)) or 1.0
-    for probes in PROBES:
-        hashing = Hashing(directions, shifts, width, probes)
-        if np.take_along_axis(_met(hashing, queries, sample), nearest, 1).mean() >= WANTED_RECALL:
-            break
-    return hashing
+    for quantile in QUANTILES:
+        width = WIDTH * float(np.quantile(distance, quantile)) or 1.0
+        for probes in PROBES:
+            hashing = Hashing(directions, shifts, width, probes)
+            if np.take_along_axis(_met(hashing, queries, sample), nearest, 1).mean() >= WANTED_RECALL:
+                return hashing
+    return None
 
 
 def _nearest(
@@ -203,6 +206,8 @@ def nearest_neighbours(
         return _ranked(found, k)
 
     found = search(asked, hashing).checkpoint()
+    if hashing is None:
+        return found.select("query_id", "rank", "vec_id", "score")
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("id"))
     short = asked.join(full, "id", "left_anti").checkpoint()
     if not short.isEmpty():

@@ -144,6 +144,29 @@ def test_neighbours_recall_ties_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_lone_vectors_among_near_copies(spark):
+    rng = np.random.default_rng(4)
+    copies = np.repeat(rng.normal(size=(6, 32)), 600, axis=0) + 0.2 * rng.normal(size=(3600, 32))
+    every = np.concatenate([copies, rng.normal(size=(2400, 32))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(every)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        far = np.linalg.norm(every - every[query], axis=1)
+        far[query] = np.inf
+        hits += len(set(np.argsort(far)[:10]) & set(own["vec_id"]))
+    assert hits / 3000 >= 0.93
+
+
+def test_neighbours_are_compared_with_every_row_where_hashing_is_too_weak(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "WANTED_RECALL", 1.1)
+    vectors = {i: v.tolist() for i, v in enumerate(np.random.default_rng(5).normal(size=(400, 16)))}
+    assert neighbours.tune(np.array(list(vectors.values())), 10) is None
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.col("vec_id") == 7).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i, _ in brute_neighbours(vectors, 7, 10)]
+
+
 def test_url_parts_given_rules_and_mined_rules(spark):
     urls = ["http://WWW.Example.com/en/1?x=1", "https://a.net/es/#top", "ftp://b.example.com/en/", "none", None,
             "x://spam.org?q", "http://host.org/a://b/c"]
