@@ -79,6 +79,16 @@ def test_base_spans_equal_plain_patterns():
             assert plain == [(a, b) for k, a, b in personal_data.base_spans(text) if k == kind], text
 
 
+def test_long_secrets_are_redacted_whole():
+    # the key is made up for this test; it holds a valid card number by chance
+    secret = "9f3ab07c" * 120 + "a4111111111111111b" + "9f3ab07c" * 130
+    text = f"token = {secret} end"
+    always = personal_data.BoostedTrees(np.zeros((0, 7, 2), np.int64), np.zeros((0, 8)), 0.0, (2.0, 2.0, 0.5))
+    [(base, every)] = personal_data.all_spans([text], always)
+    assert [k for k, _, _ in base] == ["card"]
+    assert personal_data.redact(text, every) == "token = [SECRET] end"
+
+
 def test_personal_data_formats_and_redaction(spark):
     # made-up contact details, a well-known test card number
     text = "é mail a.b@mail.example.com, +1 (212) 555-0199, 4111 1111 1111 1111, 10.0.0.1, 999.1.1.1 end"
