@@ -2,7 +2,8 @@
 
 FP-growth finds the combinations of URL tokens that labelled pages share, and
 combinations that point to unwanted pages with enough support and confidence
-become rules.  Rules are looked up through an inverted index: each is filed under
+become rules.  Tokens that always occur together are mined as one, so long URLs
+that were fetched many times don't multiply the combinations.  Rules are looked up through an inverted index: each is filed under
 its rarest token, so only URLs with that token are compared with it.
 Everything runs on DataFrame functions.
 
@@ -12,10 +13,11 @@ pages there are no mined rules, and what the given rules don't block is allowed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streakwise.llm.text import column, with_results
@@ -23,8 +25,6 @@ from streakwise.llm.text import column, with_results
 ALLOW, BLOCK = "allow", "block"
 #: Least share of labelled pages with a rule's tokens that are unwanted pages, and of those, that are unwanted.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.6
-#: Distinct tokens of a URL that are mined; all tokens are matched.
-MINED_TOKENS = 12
 UNWANTED = "label:unwanted"
 
 
@@ -68,13 +68,37 @@ def mine_rules(
     labelled: DataFrame, url_col: str, unwanted: Column, min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Rules (``tokens``, ``confidence``, ``support``) that mark unwanted pages."""
-    tokens = F.slice(url_tokens(column(url_col)), 1, MINED_TOKENS)
-    label = F.when(unwanted, F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.select(F.concat(tokens, label).alias("items")).where(F.size("items") > 0)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0] == UNWANTED)
-    return found.select(F.col("antecedent").alias("tokens"), "confidence", "support")
+    """Rules (``tokens``, ``confidence``, ``support``) that mark unwanted pages.
+
+    Of tokens that always occur together a rule holds one, and there is a rule for each of them.
+    """
+    pages = labelled.select(url_tokens(column(url_col)).alias("tokens"), F.coalesce(unwanted, F.lit(False)).alias("unwanted"))
+    pages = pages.where((F.size("tokens") > 0) | F.col("unwanted"))
+    least = math.ceil(min_support * pages.count())
+
+    # no rule can hold a token that is on fewer unwanted pages; at most (tokens of a URL / min_support) are left
+    each = pages.select("unwanted", F.xxhash64("tokens").cast("decimal(20,0)").alias("page"), F.explode("tokens").alias("token"))
+    used = each.groupBy("token").agg(F.count_if("unwanted").alias("n"), F.count("*").alias("all"), F.sum("page").alias("pages"))
+    together = Window.partitionBy("all", "pages")
+    frequent = used.where(F.col("n") >= least).select("token", F.min("token").over(together).alias("item")).checkpoint()
+
+    numbered = pages.withColumn("page", F.monotonically_increasing_id())
+    each = numbered.select("page", "unwanted", F.explode_outer("tokens").alias("token"))
+    baskets = each.join(F.broadcast(frequent), "token", "left").groupBy("page", "unwanted").agg(F.collect_set("item").alias("items"))
+    label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
+        baskets.select(F.concat("items", label).alias("items"))
+    )
+    found = model.associationRules.where(F.col("consequent")[0] == UNWANTED).select("antecedent", "confidence", "support")
+
+    alike = frequent.groupBy("item").agg(F.collect_list("token").alias("alike"))
+    parts = found.withColumn("item", F.explode("antecedent")).join(F.broadcast(alike), "item")
+    choices = parts.groupBy("antecedent", "confidence", "support").agg(F.collect_list("alike").alias("choices"))
+    one_of_each = F.aggregate(
+        "choices", F.array(F.array().cast("array<string>")),
+        lambda made, tokens: F.flatten(F.transform(made, lambda m: F.transform(tokens, lambda t: F.concat(m, F.array(t))))),
+    )
+    return choices.select(F.explode(one_of_each).alias("tokens"), "confidence", "support")
 
 
 def rule_index(rules: DataFrame) -> DataFrame:

@@ -183,6 +183,18 @@ def test_url_parts_given_rules_and_mined_rules(spark):
     }
 
 
+def test_rules_are_mined_from_all_tokens_of_long_urls(spark):
+    title = "/".join(f"{a}{b}" for a in "abcde" for b in "vwxyz")  # 25 words that all pages share
+    labelled = [(f"http://h.org/{title}/{'casino' if i % 3 == 0 else 'news'}/{i}", i % 3 == 0) for i in range(90)]
+    train = spark.createDataFrame(labelled, "url string, bad boolean")
+    rules = url_rules.mine_rules(train, "url", F.col("bad"), min_support=0.05).collect()
+    assert {(r.confidence, round(r.support, 3)) for r in rules} == {(1.0, 0.333)}
+    assert ["path:casino"] in [r.tokens for r in rules] and all("path:casino" in r.tokens for r in rules)
+    index = url_rules.rule_index(spark.createDataFrame(rules))
+    df = spark.createDataFrame([("http://new.org/casino",), (f"http://h.org/{title}/news",)], "url string")
+    assert {r.url[-6:]: r.verdict for r in url_rules.judge_urls(df, index, []).collect()} == {"casino": "block", "z/news": "allow"}
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(20)]
     owners = np.array(shards.slot_owners(names, 10_007))
