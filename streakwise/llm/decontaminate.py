@@ -13,7 +13,9 @@ never below a score, so every item above the threshold is found.
 
 An item counts as leaked if one passage holds both its question (0.8 of its
 runs of five words) and its answer (half of its words).  Without an answer column
-the item's last sentence is its answer.  Items of fewer than five words match by chance and are left out.
+the item's last sentence is its answer.  Items of fewer than five words must be held whole, word for word: in
+languages written without spaces a whole question is often one word.  Those that are also short in
+characters match by chance and are left out.
 Null and empty texts hold no items.
 """
 
@@ -32,6 +34,8 @@ from streakwise.llm.text import Words, column, groups, ranges, with_results
 THRESHOLD = 0.6
 QUESTION_OVERLAP, ANSWER_OVERLAP = 0.8, 0.5
 RUN_WORDS = 5
+#: Least UTF-8 bytes of letters and digits in items of fewer words: 24 Latin letters, or 8 Chinese or Thai ones.
+SHORT_BYTES = 24
 #: Characters of items in one broadcast index; more items are searched index by index.
 INDEX_CHARS = 8_000_000
 BLOCKS = 64
@@ -63,7 +67,14 @@ def build_index(ids: list[int], questions: list[str | None], answers: list[str |
         parts = [question or "", answer] if answer is not None else LAST_SENTENCE.split(question or "", maxsplit=1)
         split.append((parts[0], parts[1] if len(parts) > 1 else ""))
     asked, given = (_word_lists([s[i] for s in split]) for i in (0, 1))
-    kept = [i for i in range(len(ids)) if len(asked[i]) + len(given[i]) >= RUN_WORDS]
+    kept = []
+    for i, parts in enumerate(split):
+        if len(asked[i]) + len(given[i]) < RUN_WORDS:
+            if len("".join(c for p in parts for c in p if c.isalnum()).encode()) < SHORT_BYTES:
+                continue
+            if answers[i] is None:
+                asked[i], given[i] = np.concatenate([asked[i], given[i]]), given[i][:0]
+        kept.append(i)
     asked, given = [asked[i] for i in kept], [given[i] for i in kept]
     lengths = np.array([len(a) + len(g) for a, g in zip(asked, given, strict=True)], float)
     owner = np.repeat(np.arange(len(kept)), lengths.astype(int))
@@ -134,10 +145,9 @@ def leaked_items(texts: list[str | None], index: ItemIndex, threshold: float = T
         begin = words.offsets[text] + (at - first_half[text]) * index.half
         passage = hashes[begin : min(begin + 2 * index.half, words.offsets[text + 1])]
         for item in np.flatnonzero(scores >= threshold):
-            if (
-                _held(index.questions[item], passage, RUN_WORDS) >= QUESTION_OVERLAP
-                and _held(index.answers[item], passage, 1) >= ANSWER_OVERLAP
-            ):
+            question, answer = index.questions[item], index.answers[item]
+            run = 1 if len(question) + len(answer) >= RUN_WORDS else RUN_WORDS
+            if _held(question, passage, RUN_WORDS) >= QUESTION_OVERLAP and _held(answer, passage, run) >= ANSWER_OVERLAP:
                 found[text].add(index.ids[item])
     return [sorted(f) for f in found]
 

@@ -109,6 +109,14 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
         assert found == wanted
 
 
+def test_short_items_are_found_word_for_word():
+    chinese, thai = "中华人民共和国的首都是哪座城市", "เมืองหลวงของประเทศไทยคือเมืองใด"
+    items = [chinese + "?", thai, "Photosynthesis requires chlorophyll. Always!", "an el", "首都"]
+    index = decontaminate.build_index(list(range(5)), items, [None] * 5)
+    texts = [f"an el. 首都: {chinese}。", f"({thai})", "photosynthesis requires chlorophyll always", "chlorophyll always requires photosynthesis"]
+    assert decontaminate.leaked_items(texts, index) == [[0], [1], [2], []]
+
+
 def test_block_bounds_are_never_below_scores():
     rng = random.Random(6)
     index = decontaminate.build_index(list(range(200)), [" ".join(prose(rng, 25)) for _ in range(200)], [None] * 200)
