@@ -79,6 +79,17 @@ def test_base_spans_equal_plain_patterns():
             assert plain == [(a, b) for k, a, b in personal_data.base_spans(text) if k == kind], text
 
 
+def test_frequent_patterns_keep_their_share_of_the_training_rows(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 400)
+    monkeypatch.setattr(personal_data, "fit_trees", lambda x, y: seen.append(x))
+    # the numbers and keys are made up for this test
+    rows = [(i, f"at 12.50 or 12.50 or 12.50 with {'k3yPart' * 2}{i:06d}") for i in range(1000)]
+    personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    numbers = (seen[0][:, 0] == list(personal_data.GENERATORS).index("number")) & (seen[0][:, 1] == 5)
+    assert len(numbers) == 400 and 0.5 < numbers.mean() < 0.7  # three of five candidates
+
+
 def test_long_secrets_are_redacted_whole():
     # the key is made up for this test; it holds a valid card number by chance
     secret = "9f3ab07c" * 120 + "a4111111111111111b" + "9f3ab07c" * 130
