@@ -14,6 +14,7 @@ from streakwise.llm import (
     near_duplicates,
     neighbours,
     personal_data,
+    pieces,
     shards,
     token_counts,
     toxicity,
@@ -22,6 +23,7 @@ from streakwise.llm import (
 from streakwise.sources.tables import read_table
 
 WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 URL_RULES = [
     ("com/", url_rules.ALLOW),
@@ -111,3 +113,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return token_counts.token_counts(docs, vocabulary_path(BYTE_VOCABULARY)).drop("text")
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's SentencePiece ids and decoded text."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.round_trip_digests(docs, vocabulary_path(PIECE_MODEL)).drop("text")
