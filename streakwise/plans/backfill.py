@@ -67,16 +67,35 @@ def signed_events(intervals: DataFrame) -> DataFrame:
     return plus.unionByName(minus)
 
 
-def _series(events: DataFrame, keys: list[str], values: dict[str, Column]) -> DataFrame:
+def state_changes(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each event adds to its (customer, product) total and to its (customer, day) count."""
+    sign = F.col("sign")
+    totals = events.select(
+        CUSTOMER,
+        "product",
+        "at",
+        (sign * F.coalesce(F.col("units").cast("long"), F.lit(0))).alias("units_sum"),
+        F.when(F.col("units").isNotNull(), sign).otherwise(0).cast("long").alias("units_known"),
+        sign.cast("long").alias("sales"),
+    )
+    return totals, events.select(CUSTOMER, "day", "at", sign.cast("long").alias("sales"))
+
+
+def summed(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of all other columns per key."""
+    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in keys])
+
+
+def _series(changes: DataFrame, keys: list[str]) -> DataFrame:
     """Cumulative state per key after each change day, with the day it ends (exclusive)."""
-    step = events.groupBy(*keys, "at").agg(*[v.alias(n) for n, v in values.items()])
+    step = summed(changes, [*keys, "at"])
     w = Window.partitionBy(*keys).orderBy("at")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return step.select(
         *keys,
         F.col("at").alias("valid_from"),
         F.lead("at").over(w).alias("valid_to"),
-        *[F.sum(n).over(running).alias(n) for n in values],
+        *[F.sum(n).over(running).alias(n) for n in step.columns if n not in (*keys, "at")],
     )
 
 
@@ -112,18 +131,14 @@ def change_day_summaries(extract: DataFrame, last_day: dt.date | None = None) ->
     events = signed_events(version_intervals(extract))
     if last_day is not None:
         events = events.where(F.col("at") <= F.lit(last_day))
-    sign = F.col("sign")
-    totals = _series(
-        events,
-        [CUSTOMER, "product"],
-        {
-            "units_sum": F.sum(sign * F.coalesce(F.col("units").cast("long"), F.lit(0))),
-            "units_known": F.sum(F.when(F.col("units").isNotNull(), sign).otherwise(0)),
-            "sales": F.sum(sign),
-        },
-    ).where(F.col("sales") > 0)
-    days = _series(events, [CUSTOMER, "day"], {"sales": F.sum(sign)}).where(F.col("sales") > 0)
-    ks = change_days(events)
+    return summaries_after_changes(*state_changes(events))
+
+
+def summaries_after_changes(total_changes: DataFrame, day_changes: DataFrame) -> DataFrame:
+    """Summary rows on every day (``at``) that changes a customer's totals or purchase days."""
+    totals = _series(total_changes, [CUSTOMER, "product"]).where(F.col("sales") > 0)
+    days = _series(day_changes, [CUSTOMER, "day"]).where(F.col("sales") > 0)
+    ks = change_days(total_changes)
     by = ["k", "next_k", CUSTOMER]
     totals_at = _over_change_days(totals, ks).select(
         *by, "product", F.when(F.col("units_known") > 0, F.col("units_sum")).alias("total_units")

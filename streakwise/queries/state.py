@@ -1,15 +1,14 @@
-"""Nightly jobs that keep state: the keyed sales table and the incremental summary.
+"""Nightly jobs that keep state: the keyed sales table, and the summary with its history.
 
-Both replay the extract table night by night from its first extract day:
-the first nights one batch each, then the remaining nights as one catch-up
-batch, which ends in the same state.
+They replay the extract table from its first extract day: the first nights one
+by one, then the others as catch-up batches, which end in the same state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streakwise.plans.incremental import SummaryState
+from streakwise.plans.history import SummaryHistory
 from streakwise.plans.merge import SalesTable, apply_batches, extract_day_list, extract_days
 from streakwise.session import fresh_folder
 from streakwise.sources.tables import read_table
@@ -34,13 +33,27 @@ def extract_merge_into_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_batches(table, extract, batches)
 
 
-def incremental_summary_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the extracts night by night into kept state and return the resulting summary."""
+def _replayed_history(spark: SparkSession, tables_dir: str) -> SummaryHistory:
+    """The kept history after the first nights one by one, then the others a half-year at a time.
+
+    Nights taken in together still leave their own summaries in the history.
+    """
     extract = read_table(spark, tables_dir, "tx_extract")
-    state = SummaryState(spark, fresh_folder(spark, "summary-state"))
-    for first, last in nightly_batches(extract_day_list(extract)):
-        state.apply(extract_days(extract, first, last), str(last))
-    return state.summary()
+    history = SummaryHistory(spark, fresh_folder(spark, "summary-history"))
+    days = extract_day_list(extract)
+    for through in [*days[:3], *days[182::182], *days[-1:]]:
+        history.apply(extract, through)
+    return history
+
+
+def incremental_summary_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer summary after the last night, from state that each night adds to."""
+    return _replayed_history(spark, tables_dir).summary()
+
+
+def summary_history_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every summary row with the nights it held, kept up to date night by night."""
+    return _replayed_history(spark, tables_dir).history()
 
 
 def daily_refresh_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
