@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from streakwise.llm import language, personal_data, queries, toxicity
@@ -125,3 +127,20 @@ def test_boosted_trees_learn_an_interaction():
 
 def test_very_long_number_is_read_once():
     assert personal_data.base_spans("1" * 300_000 + ".") == []
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "only plain words here"]])
+def test_texts_without_candidates_get_no_spans(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = personal_data.fit(docs)
+    assert [r.spans for r in personal_data.personal_data(docs, model).collect()] == [""] * len(texts)
+    assert [r.text for r in personal_data.redacted(docs, model).collect()] == texts
+
+
+def test_many_spans_in_one_text_take_linear_time():
+    always = personal_data.BoostedTrees(np.zeros((0, 7, 2), np.int64), np.zeros((0, 8)), 5.0, (0.5, 0.5, 0.5))
+    text = "made.up@localhost " * 40_000  # no dot after the @, so only the model can add them
+    began = time.monotonic()
+    [(base, every)] = personal_data.all_spans([text], always)
+    assert (len(base), len(every)) == (0, 40_000)
+    assert time.monotonic() - began < 30
