@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -89,10 +89,15 @@ def daily_active_from_days(days: DataFrame) -> DataFrame:
 ALLOWED_LATENESS_DAYS = 2
 
 
-def on_time(rows: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
-    """Rows extracted before midnight ``lateness_days + 1`` days after their sale day."""
+def is_on_time(lateness_days: int = ALLOWED_LATENESS_DAYS) -> Column:
+    """Whether a row was extracted before midnight ``lateness_days + 1`` days after its sale day."""
     limit = F.date_add(sale_day("trans_date"), lateness_days + 1).cast("timestamp_ntz")
-    return rows.where(F.col("trans_date").isNotNull() & (F.col("extracted_at") < limit))
+    return F.col("trans_date").isNotNull() & (F.col("extracted_at") < limit)
+
+
+def on_time(rows: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
+    """The rows that came on time."""
+    return rows.where(is_on_time(lateness_days))
 
 
 def units_for_days(versions: DataFrame) -> DataFrame:
