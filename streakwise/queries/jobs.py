@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from streakwise.plans import erase, served
+from streakwise.plans.lookup import CustomerSales
 from streakwise.plans.merge import SalesTable
 from streakwise.plans.refresh import refresh_served_table, refresh_without_removed, summary_as_of
 from streakwise.queries import sales
 from streakwise.session import fresh_folder
 from streakwise.sources.delimited import load_delimited
+from streakwise.sources.extract import current_sales
 from streakwise.sources.files import read_summary_files, write_summary_files
 from streakwise.sources.stores import FolderTables
 from streakwise.sources.tables import read_table
@@ -87,3 +89,10 @@ def load_delimited_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all till files into one table, columns matched by name; report each file's columns."""
     store = FolderTables(spark, fresh_folder(spark, "loaded"))
     return load_delimited(read_table(spark, tables_dir, "till_lines"), store, "till_rows")
+
+
+def customer_sales_lookup(spark: SparkSession, tables_dir: str, customers: tuple[int, ...] = (7, 9900001)) -> DataFrame:
+    """Store the current sales in customer order and fetch those of the given customers."""
+    store = CustomerSales(spark, fresh_folder(spark, "customer-sales"))
+    store.write(current_sales(read_table(spark, tables_dir, "tx_extract")))
+    return store.find(customers)

@@ -29,6 +29,8 @@ from streakwise.operators import (
     top_streaks as top_streak_rows,
 )
 from streakwise.operators import reports
+from streakwise.operators.product_trends import next_purchase_times, sales_shifts
+from streakwise.operators.standing import with_standing
 from streakwise.sources.extract import (
     canonical_sales,
     corrections,
@@ -48,6 +50,10 @@ def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical_sales(current_sales(_extract(spark, tables_dir)))
 
 
+def _with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_sales(_extract(spark, tables_dir)).withColumn("day", sale_day("trans_date"))
+
+
 def _to_extract_names(df: DataFrame) -> DataFrame:
     names = {"customer_id": "cust_id", "product": "product_sold"}
     return df.withColumnsRenamed({k: v for k, v in names.items() if k in df.columns})
@@ -112,6 +118,21 @@ def sales_with_product_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_with_totals(sales, totals, ["cust_id", "product_sold"])
 
 
+def sales_with_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each current sale with its customer's favourite product and longest streak just before it."""
+    return with_standing(current_sales(_extract(spark, tables_dir)))
+
+
+def time_to_next_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, how many days customers take to buy it again."""
+    return next_purchase_times(_with_day(spark, tables_dir))
+
+
+def product_sales_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of days on which a product's daily sales kept one level."""
+    return sales_shifts(_with_day(spark, tables_dir))
+
+
 def purchase_day_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day number, day offset and run key of each customer's distinct days."""
     return _to_extract_names(day_numbers(purchase_days(_sales(spark, tables_dir))))

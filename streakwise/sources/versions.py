@@ -86,7 +86,7 @@ class VersionedTable(Published):
 
     def write(
         self, df: DataFrame, part_col: str | None = None, replace_all: bool = False, emptied: tuple[str, ...] = (),
-        note: dict | None = None,
+        note: dict | None = None, options: dict[str, str] | None = None,
     ) -> None:
         """Write rows and publish them.
 
@@ -94,12 +94,13 @@ class VersionedTable(Published):
         replaces the part of that name; without it the rows are added as a part
         of their own.  ``replace_all`` drops all earlier parts and ``emptied`` the named ones.
         ``note`` is published with the rows; without one the earlier note stays.
+        ``options`` go to the Parquet writer.
         """
         replaces = bool(part_col or replace_all or emptied)
         before = (self._replaced() if replaces else self.state()) or {"parts": {}, "number": 0}
         folder = f"data-{uuid.uuid4().hex}"
         writer = df.write.partitionBy(part_col) if part_col else df.write
-        writer.parquet(f"{self.path}/{folder}")
+        writer.options(**(options or {})).parquet(f"{self.path}/{folder}")
         if not replaces:  # added rows rest on nothing, so they follow whatever is there by now
             before = self.state() or before
         parts = {} if replace_all else {k: v for k, v in before["parts"].items() if k not in emptied}
