@@ -10,7 +10,9 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streakwise.operators.code_repairs import code_repairs, with_repairs
 from streakwise.plans import erase, served
 from streakwise.plans.lookup import CustomerSales
 from streakwise.plans.merge import SalesTable
@@ -22,6 +24,7 @@ from streakwise.sources.extract import current_sales
 from streakwise.sources.files import read_summary_files, write_summary_files
 from streakwise.sources.stores import FolderTables
 from streakwise.sources.tables import read_table
+from streakwise.sources.till import parse_till_lines
 
 
 def summary_from_database(
@@ -96,3 +99,15 @@ def customer_sales_lookup(spark: SparkSession, tables_dir: str, customers: tuple
     store = CustomerSales(spark, fresh_folder(spark, "customer-sales"))
     store.write(current_sales(read_table(spark, tables_dir, "tx_extract")))
     return store.find(customers)
+
+
+def product_code_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match misspelt product codes of the till files to the sold ones, and write the repaired till rows."""
+    rows = parse_till_lines(read_table(spark, tables_dir, "till_lines"))
+    codes = current_sales(read_table(spark, tables_dir, "tx_extract")).select(F.col("product_sold").alias("code")).distinct()
+    texts = rows.groupBy("product").agg(F.count(F.lit(1)).alias("till_rows"))
+    store = FolderTables(spark, fresh_folder(spark, "repaired"))
+    store.write(code_repairs(texts, codes), "repairs", "overwrite")
+    repairs = store.read("repairs")
+    store.write(with_repairs(rows, repairs), "till_rows", "overwrite")
+    return repairs.select("product", "repaired_product", "distance", "till_rows")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from streakwise.models.next_day import train_and_score
 from streakwise.models.recommend import recommend_products
+from streakwise.models.sequences import product_sequences as frequent_sequences
 from streakwise.operators import product_totals, purchase_days
-from streakwise.queries.sales import _sales, _to_extract_names
+from streakwise.queries.sales import _sales, _to_extract_names, _with_day
 
 
 def next_day_purchase_model(
@@ -27,3 +28,8 @@ def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 5) ->
     """Up to ``k`` products per customer that it has not bought, best first."""
     totals = _to_extract_names(product_totals(_sales(spark, tables_dir)))
     return recommend_products(totals, k)
+
+
+def product_sequences(spark: SparkSession, tables_dir: str, one_in: int = 5) -> DataFrame:
+    """Sequences of products that at least one in ``one_in`` customers buy one after another over days."""
+    return frequent_sequences(_with_day(spark, tables_dir), one_in)
