@@ -2,9 +2,11 @@
 
 FP-growth finds the combinations of URL tokens that labelled pages share, and
 combinations that point to unwanted pages with enough support and confidence
-become rules.  Tokens that always occur together are mined as one, so long URLs
+become rules.  A rule rests on a minimum number of pages, and its confidence must lie
+clearly above the share of unwanted pages, so labels that have nothing to do with
+URLs give no rules.  Tokens that always occur together are mined as one, so long URLs
 that were fetched many times don't multiply the combinations.  Rules are looked up through an inverted index: each is filed under
-its rarest token, so only URLs with that token are compared with it.
+its rarest part, so only URLs with a token of that part are compared with it.
 Everything runs on DataFrame functions.
 
 A URL that is null or has no ``://`` has an empty host and path.  Without labelled
@@ -25,6 +27,10 @@ from streakwise.llm.text import column, with_results
 ALLOW, BLOCK = "allow", "block"
 #: Least share of labelled pages with a rule's tokens that are unwanted pages, and of those, that are unwanted.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.6
+#: Least number of unwanted pages behind a rule.
+MIN_PAGES = 20
+#: Standard errors by which a rule's confidence must exceed the share of unwanted pages among all.
+CERTAINTY = 4.0
 UNWANTED = "label:unwanted"
 
 
@@ -64,17 +70,25 @@ def given_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
     return rule, verdict
 
 
+def surely(share: Column, count: Column, errors: float = CERTAINTY) -> Column:
+    """The lower end of a share's confidence interval (Wilson) after ``count`` observations."""
+    spread = F.sqrt(share * (1 - share) / count + errors**2 / (4 * count * count))
+    return (share + errors**2 / (2 * count) - errors * spread) / (1 + errors**2 / count)
+
+
 def mine_rules(
     labelled: DataFrame, url_col: str, unwanted: Column, min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
+    min_confidence: float = MIN_CONFIDENCE, min_pages: int = MIN_PAGES,
 ) -> DataFrame:
     """Rules (``tokens``, ``confidence``, ``support``) that mark unwanted pages.
 
-    Of tokens that always occur together a rule holds one, and there is a rule for each of them.
+    ``tokens`` has a list for each part of the rule.  A URL fits if it has a token of every
+    list; tokens that always occur together are alternatives in one list.
     """
     pages = labelled.select(url_tokens(column(url_col)).alias("tokens"), F.coalesce(unwanted, F.lit(False)).alias("unwanted"))
     pages = pages.where((F.size("tokens") > 0) | F.col("unwanted"))
-    least = math.ceil(min_support * pages.count())
+    total, bad = pages.agg(F.count("*"), F.count_if("unwanted")).first()
+    least = max(min_pages, math.ceil(min_support * total))
 
     # no rule can hold a token that is on fewer unwanted pages; at most (tokens of a URL / min_support) are left
     each = pages.select("unwanted", F.xxhash64("tokens").cast("decimal(20,0)").alias("page"), F.explode("tokens").alias("token"))
@@ -86,27 +100,25 @@ def mine_rules(
     each = numbered.select("page", "unwanted", F.explode_outer("tokens").alias("token"))
     baskets = each.join(F.broadcast(frequent), "token", "left").groupBy("page", "unwanted").agg(F.collect_set("item").alias("items"))
     label = F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, total)), minConfidence=min_confidence).fit(
         baskets.select(F.concat("items", label).alias("items"))
     )
-    found = model.associationRules.where(F.col("consequent")[0] == UNWANTED).select("antecedent", "confidence", "support")
+    fitting = F.col("support") * total / F.col("confidence")
+    found = model.associationRules.where(F.col("consequent")[0] == UNWANTED)
+    found = found.where(surely(F.col("confidence"), fitting) > bad / max(1, total)).select("antecedent", "confidence", "support")
 
     alike = frequent.groupBy("item").agg(F.collect_list("token").alias("alike"))
     parts = found.withColumn("item", F.explode("antecedent")).join(F.broadcast(alike), "item")
-    choices = parts.groupBy("antecedent", "confidence", "support").agg(F.collect_list("alike").alias("choices"))
-    one_of_each = F.aggregate(
-        "choices", F.array(F.array().cast("array<string>")),
-        lambda made, tokens: F.flatten(F.transform(made, lambda m: F.transform(tokens, lambda t: F.concat(m, F.array(t))))),
-    )
-    return choices.select(F.explode(one_of_each).alias("tokens"), "confidence", "support")
+    rules = parts.groupBy("antecedent", "confidence", "support").agg(F.collect_list("alike").alias("tokens"))
+    return rules.select("tokens", "confidence", "support")
 
 
 def rule_index(rules: DataFrame) -> DataFrame:
-    """File each rule under the token that fewest rules use: (``token``, ``tokens``, ``confidence``)."""
-    numbered = rules.select("tokens", "confidence", F.explode("tokens").alias("token"))
-    used = numbered.groupBy("token").agg(F.count("*").alias("used"))
-    rarest = numbered.join(used, "token").groupBy("tokens", "confidence").agg(F.min(F.struct("used", "token")).alias("key"))
-    return rarest.select(F.col("key.token").alias("token"), "tokens", "confidence")
+    """File each rule under all tokens of the part that fewest rules use: (``token``, ``tokens``, ``confidence``)."""
+    parts = rules.select("tokens", "confidence", F.explode("tokens").alias("part"))
+    used = parts.groupBy("part").agg(F.count("*").alias("used"))
+    rarest = parts.join(used, "part").groupBy("tokens", "confidence").agg(F.min(F.struct("used", "part")).alias("key"))
+    return rarest.select(F.explode("key.part").alias("token"), "tokens", "confidence")
 
 
 def judge_urls(df: DataFrame, index: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url") -> DataFrame:
@@ -114,7 +126,9 @@ def judge_urls(df: DataFrame, index: DataFrame, rules: Sequence[tuple[str, str]]
     url = column(url_col)
     urls = df.select(url.alias("__url")).distinct().withColumn("__tokens", url_tokens(F.col("__url")))
     each = urls.select("__url", "__tokens", F.explode("__tokens").alias("token"))
-    fitting = each.join(index, "token").where(F.size(F.array_except("tokens", "__tokens")) == 0)
+    fitting = each.join(index, "token").where(
+        F.forall("tokens", lambda part: F.arrays_overlap(part, F.col("__tokens")))
+    )
     mined = fitting.groupBy("__url").agg(F.max("confidence").alias("__confidence"))
     matched = df.join(mined, url == F.col("__url"), "left")
     host, path = host_and_path(url)

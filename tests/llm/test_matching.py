@@ -197,12 +197,25 @@ def test_rules_are_mined_from_all_tokens_of_long_urls(spark):
     train = spark.createDataFrame(labelled, "url string, bad boolean")
     rules = url_rules.mine_rules(train, "url", F.col("bad"), min_support=0.05).collect()
     assert {(r.confidence, round(r.support, 3)) for r in rules} == {(1.0, 0.333)}
-    assert ["path:casino"] in [r.tokens for r in rules] and all("path:casino" in r.tokens for r in rules)
+    assert [["path:casino"]] in [r.tokens for r in rules] and all(["path:casino"] in r.tokens for r in rules)
     index = url_rules.rule_index(spark.createDataFrame(rules))
     df = spark.createDataFrame([("http://new.org/casino",), (f"http://h.org/{title}/news",)], "url string")
     assert {r.url[-6:]: r.verdict for r in url_rules.judge_urls(df, index, []).collect()} == {"casino": "block", "z/news": "allow"}
 
 
+def test_labels_that_have_nothing_to_do_with_urls_give_no_rules(spark):
+    """Random labels with one planted pattern: only rules that hold it are mined."""
+    rng = random.Random(12)
+    labelled = [(f"http://h{rng.randint(0, 30)}.org/{rng.choice('abcdef')}/{rng.choice('uvwxyz')}?p{rng.randint(0, 9)}=1", rng.random() < 0.4)
+                for _ in range(4000)]
+    train = spark.createDataFrame(labelled, "url string, bad boolean")
+    assert url_rules.mine_rules(train, "url", F.col("bad")).count() == 0
+    planted = spark.createDataFrame([(f"http://h{i % 31}.org/win/{i % 7}", True) for i in range(60)], train.schema)
+    rules = url_rules.mine_rules(train.union(planted), "url", F.col("bad")).collect()
+    assert rules and all(["path:win"] in r.tokens for r in rules)
+    assert url_rules.mine_rules(train.limit(0), "url", F.col("bad")).count() == 0
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(20)]
     owners = np.array(shards.slot_owners(names, 10_007))
