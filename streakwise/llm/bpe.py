@@ -4,7 +4,9 @@ The words of many texts are encoded together.  Their symbols lie in one flat
 array, and each round merges the lowest-ranked pair of every word at once:
 pairs are looked up by binary search over the sorted keys of the merge table,
 and a segmented minimum picks each word's pair.  The rounds end when no word
-has a pair left to merge.  Words seen before are taken from a bounded cache.
+has a pair left to merge.  Words seen before are taken from a bounded cache.  A very
+long word, such as a text without spaces, would need very many rounds; its pairs wait
+in a heap instead, so the time grows about in proportion to its length.
 
 The vocabulary file is the JSON of a word-end BPE tokenizer: NFC and lower
 case, white space dropped, words split by its pattern, bytes written as
@@ -14,6 +16,7 @@ printable characters, and ``</w>`` on each word's last symbol.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -29,6 +32,8 @@ from streakwise.llm.text import Numbering, column, groups, ranges, with_results
 
 #: Distinct words kept between batches; beyond it the cache starts afresh.
 CACHED_WORDS = 200_000
+#: Bytes from which on a word's pairs are merged from a heap.
+LONG_WORD = 2_000
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -53,6 +58,7 @@ class WordBpe:
         made = np.array([vocab[a + b] for a, b in merges], np.int32)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.made = keys[order], order, made
+        self.pairs = dict(zip(keys.tolist(), range(len(keys)), strict=True))
         letters = byte_characters()
         self.inner = np.array([vocab[c] for c in letters], np.int32)
         self.last = np.array([vocab[c + suffix] for c in letters], np.int32)
@@ -110,6 +116,47 @@ class WordBpe:
         order = np.argsort(owner, kind="stable")
         return np.concatenate(done_symbols)[order], np.bincount(owner, minlength=len(words))
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one word, lowest rank and then leftmost pair first."""
+        data = np.frombuffer(word, np.uint8)
+        symbols = [*self.inner[data[:-1]].tolist(), int(self.last[data[-1]])]
+        after, before = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1))
+        heap: list[tuple[int, int]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] >= 0:
+                rank = self.pairs.get(symbols[left] * self.size + symbols[after[left]])
+                if rank is not None:
+                    heapq.heappush(heap, (rank, left))
+
+        for left in range(len(symbols) - 1):
+            offer(left)
+        while heap:
+            rank, left = heapq.heappop(heap)
+            right = after[left]
+            if symbols[left] < 0 or right < 0 or self.pairs.get(symbols[left] * self.size + symbols[right]) != rank:
+                continue  # one of the two was merged with another neighbour
+            symbols[left], symbols[right] = int(self.made[rank]), -1
+            after[left] = after[right]
+            if after[left] >= 0:
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return np.array([s for s in symbols if s >= 0], np.int32)
+
+    def segment(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``merge``, with the long words merged one by one and put back in their places."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        long = np.flatnonzero(sizes > LONG_WORD)
+        if not len(long):
+            return self.merge(words)
+        ids, counts = self.merge([w for w in words if len(w) <= LONG_WORD])
+        merged = [self.merge_long(words[i]) for i in long]
+        shorter = long - np.arange(len(long))  # short words before each long one
+        starts = np.concatenate([[0], np.cumsum(counts)])[shorter]
+        added = np.fromiter(map(len, merged), np.int64, len(merged))
+        return np.insert(ids, np.repeat(starts, added), np.concatenate(merged)), np.insert(counts, shorter, added)
+
     def _split(self, text: str) -> list[str]:
         if not unicodedata.is_normalized("NFC", text):
             text = unicodedata.normalize("NFC", text)
@@ -133,7 +180,7 @@ class WordBpe:
                     numbered.append(np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)))
             plans.append(numbered)
         if self.numbers.new:
-            ids, sizes = self.merge([w.encode("utf-8") for w in self.numbers.new])
+            ids, sizes = self.segment([w.encode("utf-8") for w in self.numbers.new])
             starts = np.cumsum(sizes) - sizes + len(self.word_ids)
             self.word_ids = np.concatenate([self.word_ids, ids])
             self.word_starts = np.concatenate([self.word_starts, starts])

@@ -42,6 +42,16 @@ def test_encoding_and_decoding_equal_the_library(word_path):
         assert own.decode(ids) == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_long_words_equal_the_library(word_path, monkeypatch):
+    library, own = Tokenizer.from_file(word_path), bpe.WordBpe(word_path)
+    rng = random.Random(3)
+    long = ["".join(rng.choices("abcdeéß漢", k=k)) for k in (60, 61, 900, 60_000)] + ["a" * 5001]
+    with monkeypatch.context() as m:
+        m.setattr(bpe, "LONG_WORD", 50)
+        for text in [" x ".join(long), "b " + long[0], *made_up_texts(200, 4)]:
+            assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encode_columns_nulls_and_clashing_names(spark, word_path):
     rows = [(1, "the cat", 7), (1, "the cat", 7), (2, None, 8), (3, "", 9)]
     df = spark.createDataFrame(rows, "`doc.id` long, text string, Token_IDs int")
