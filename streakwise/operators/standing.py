@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def standing_by_day(sales: DataFrame, part_sales: int) -> DataFrame:
 def opening_totals(sales: DataFrame, days: DataFrame) -> DataFrame:
     """For each part of a customer, its totals of all products from before that day."""
     parts = days.where("part IS NOT NULL").groupBy("cust_id").agg(F.array_sort(F.collect_list("day")).alias("days"))
-    daily = sales.join(parts, "cust_id", "left_semi").groupBy("cust_id", "product_sold", "day").agg(F.sum("units_sold").alias("units"))
+    many = sales.join(parts, "cust_id", "left_semi")
+    daily = many.groupBy("cust_id", "product_sold", "day").agg(F.sum("units_sold").alias("units"))
     in_time = Window.partitionBy("cust_id", "product_sold").orderBy("day")
     running = daily.select(
         "cust_id", "product_sold", "day",
@@ -77,9 +79,10 @@ def follow_favourites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             else:
                 favourites.append(best[-1] if best else None)
                 pending[product] = _sum(pending.get(product), units)
-        kept = batch.filter(pa.compute.invert(batch.column("opening")))
+        kept = batch.filter(pc.invert(batch.column("opening")))
         kept = kept.select([*COLUMNS, "streak_before"])
-        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(favourites, pa.string())], [*kept.schema.names, "favourite_before"])
+        columns = [*kept.columns, pa.array(favourites, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "favourite_before"])
 
 
 def _sum(known: int | None, more: int | None) -> int | None:
@@ -115,7 +118,8 @@ def with_standing(sales: DataFrame, part_sales: int = PART_SALES) -> DataFrame:
         streak.cast("long").alias("streak_before"), F.lit(False).alias("opening"),
     )
     if not days.where("part IS NOT NULL").isEmpty():
-        opening = opening_totals(known, days).select("*", F.col("part").cast("timestamp_ntz").alias("trans_date"), F.lit(True).alias("opening"))
+        midnight = F.col("part").cast("timestamp_ntz").alias("trans_date")
+        opening = opening_totals(known, days).select("*", midnight, F.lit(True).alias("opening"))
         rows = rows.unionByName(opening, allowMissingColumns=True)
     ordered = rows.repartition("cust_id", "part").sortWithinPartitions("cust_id", "part", "trans_date", F.desc("opening"))
     types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
