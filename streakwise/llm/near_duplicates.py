@@ -17,7 +17,9 @@ band of coordinates meet in a bucket.  A bucket first links its members to its
 least and its greatest node only, so a thousand copies give two thousand
 pairs and not a million.  Every pair is checked on the full sets.  Where
 several groups still meet in a bucket afterwards, all documents of different groups
-are compared in tiles of bounded size, so no link between the groups is missed.  With 56 bands of 8, a
+are compared in tiles of bounded size, so no link between the groups is missed.  The
+largest group's documents are never compared with each other: a million near copies
+that meet one other document cost a million comparisons.  With 56 bands of 8, a
 pair at similarity 0.8 shares a bucket with probability 0.99997.
 
 Texts with fewer than five words are one run of all their words.  Texts without
@@ -190,19 +192,34 @@ def links_between(
     return nodes[a], nodes[b]
 
 
-def _tiled_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between the components that meet in ``buckets`` (``bucket``, ``members``, ``node``, ``component``).
+def _tiles(buckets: DataFrame) -> DataFrame:
+    """Each node once for every tile (``bucket``, ``x``, ``y``) in which it is compared.
 
-    A bucket's nodes are dealt into parts, and each pair of parts is a tile of
-    bounded size, compared in one go.
+    A bucket's nodes are dealt into parts, and a pair of parts is a tile of bounded
+    size.  In buckets of several parts the largest component has parts of its own, which
+    meet those of the other nodes only.
     """
-    count = F.ceil(F.col("members") / TILE_NODES).cast("int")
-    dealt = buckets.withColumn("part", F.pmod(F.xxhash64("node"), count).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
-    tiles = dealt.select(
+    apart = F.when(F.col("members") > TILE_NODES, F.col("largest.count")).otherwise(0)
+    parts = F.ceil((F.col("members") - apart) / TILE_NODES).cast("int")
+    own_parts = F.ceil(apart / TILE_NODES).cast("int")
+    of_largest = (apart > 0) & (F.col("component") == F.col("largest.component"))
+    own_part = parts + F.pmod(F.xxhash64("node"), F.greatest(own_parts, F.lit(1)))
+    part = F.when(of_largest, own_part).otherwise(F.pmod(F.xxhash64("node"), parts)).cast("int")
+    met = F.sequence(F.lit(0), F.when(of_largest, parts).otherwise(parts + own_parts) - 1)
+    dealt = buckets.select("bucket", "node", "component", part.alias("part"), F.explode(met).alias("other"))
+    return dealt.select(
         "bucket", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "part", "node", "component"
     )
 
+
+def _tiled_links(buckets: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components that meet in ``buckets``.
+
+    Its columns are ``bucket``, ``members``, ``largest`` (``count`` and ``component`` of the
+    component with most nodes there), ``node`` and ``component``.
+    """
+    tiles = _tiles(buckets)
+
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         columns = (tile[c].to_numpy() for c in ("node", "component", "part"))
         a, b = links_between(*columns, tile["runs"].tolist(), similarity)
@@ -228,6 +245,7 @@ def duplicate_groups(
 
     members = features.where("node IS NOT NULL").select("node", F.explode("bands").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    ends = ends.checkpoint()  # joins with a checkpointed side can split a bucket that holds a large share of all nodes
     met = members.join(ends, "bucket").distinct().checkpoint()
     to_ends = met.select("node", F.explode(F.array("low", "high")).alias("end")).where("node != end")
     pairs = to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct()
@@ -238,18 +256,19 @@ def duplicate_groups(
 
     # where several groups still meet in a bucket, look for links between them; up to three nodes are all compared
     grouped = met.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = grouped.groupBy("bucket").agg(
-        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("members")
+    sizes = grouped.groupBy("bucket", "component").count()
+    several = sizes.groupBy("bucket").agg(
+        F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("met")
     )
-    several = several.where("x != y AND members > 3").select("bucket", "members")
-    still = grouped.join(several, "bucket").select("bucket", "members", "node", "component").checkpoint()
+    several = several.where("met > 1 AND members > 3").drop("met").checkpoint()
+    still = grouped.join(several, "bucket").select("bucket", "members", "largest", "node", "component").checkpoint()
     if not still.isEmpty():
         links = links.union(_tiled_links(still, _sets(still, docs, nodes), similarity)).checkpoint()
         found = connected_components(links)
 
     named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = named.groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first"))
-    named = named.join(firsts, "component").select("node", "first")
+    named = named.join(firsts.checkpoint(), "component").select("node", "first")
     rows = features.select("id", "text_hash", "node").distinct().join(named, "node", "left")
     own = F.coalesce("first", F.struct("id", "text_hash"))
     return rows.select(

@@ -70,6 +70,37 @@ def test_tiles_find_links_of_other_components_only():
     assert sorted(zip(a.tolist(), b.tolist(), strict=True)) == [(1, 3), (2, 3)]
 
 
+def test_one_foreign_document_among_many_copies_costs_linear_work(spark):
+    def dealt(copies: int) -> list:
+        rows = [(1, n, 0 if n < copies else n, copies + 1, (copies, 0)) for n in range(copies + 1)]
+        names = "bucket long, node long, component long, members long, largest struct<count: long, component: long>"
+        return near_duplicates._tiles(spark.createDataFrame(rows, names)).collect()
+
+    for copies in (2_000, 4_000):
+        assert len(dealt(copies)) < 1.01 * copies + 3
+
+
+def test_tiles_hold_each_pair_of_different_components_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 5)
+    component = {n: 0 if n < 23 else n % 7 + 1 for n in range(50)}
+    rows = [(1, n, c, 50, (23, 0)) for n, c in component.items()]
+    names = "bucket long, node long, component long, members long, largest struct<count: long, component: long>"
+    tiles: dict[tuple, list] = {}
+    for r in near_duplicates._tiles(spark.createDataFrame(rows, names)).collect():
+        tiles.setdefault((r.x, r.y), []).append((r.node, r.part))
+    met = [
+        (a, b) for (x, y), held in tiles.items() for a, i in held for b, j in held
+        if a < b and component[a] != component[b] and (x == y or i != j)
+    ]
+    wanted = {(a, b) for a in component for b in component if a < b and component[a] != component[b]}
+    assert len(met) == len(wanted) and set(met) == wanted
+
+
+def test_groups_are_whole_when_buckets_need_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_NODES", 3)
+    test_groups_equal_brute_force(spark)
+
+
 def test_duplicates_with_odd_rows(spark):
     same = " ".join(prose(random.Random(1), 60))
     rows = [(1, same, "x"), (2, same.upper(), "x"), (2, same.upper(), "x"), (None, same, "y"), (5, None, "z"), (6, None, "z"),
