@@ -38,7 +38,7 @@ ROW = [CUSTOMER, "favourite_product", "longest_streak"]
 _OPEN_END = dt.date(9999, 12, 31)
 
 
-def _sums(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+def signed_sums(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Merge layers of signed changes; keys whose changes cancel out drop out."""
 
     def merge(layers: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ class SummaryHistory:
         self.spark, self.print_id, self.bucket_width = spark, print_id, bucket_width
         merges = {
             "sales": current_sales,
-            "totals": _sums([CUSTOMER, "product"]),
-            "days": _sums([CUSTOMER, "day"]),
+            "totals": signed_sums([CUSTOMER, "product"]),
+            "days": signed_sums([CUSTOMER, "day"]),
             "history": lambda layers: layers.repartition(F.xxhash64(*ROW)),
         }
         self.state = LayeredTables(spark, path, merges, {"sales": BUCKET}, fan_in)

@@ -1,30 +1,21 @@
-"""The customer summary kept up to date night by night from kept state.
-
-State, under one folder:
-
-* ``sales``   — the keyed sales table (``streakwise.plans.merge``), to know
-  the version a correction replaces;
-* ``totals``  — per (customer, product): summed units, number of non-NULL
-  units and number of sales;
-* ``days``    — per (customer, day): number of sales;
-* ``summary`` — the summary rows, with the raw customer key kept beside the
-  printed id.
-
-A batch of extract rows becomes signed changes: each sale whose version is
-newer than the stored one adds its new version and takes away the old one;
-resends change nothing.  The changes fold into ``totals`` and ``days``, and
-only the customers they touch are re-summarised.  Totals and days are
-aggregates, far smaller than the sales, and a late day that joins two runs
-is handled because a touched customer's streak is recomputed from all its
-days.
-
-The last three tables are kept in parts by a hash of the customer, and a batch
-reads and rewrites only the parts of the customers it touches.
-
-Restarts: each table is published in one step together with the batch's
-label, and the sales table comes last.  Until then the same changes can be
-derived again, and a table that already bears the label is left as it is, so
-nothing is counted twice.
+"""The customer summary kept up to date batch by batch from kept state.
+
+State, as layers of small additions (``streakwise.sources.layers``):
+
+* ``sales``   — sale versions, to know what a correction replaces;
+* ``totals``  — signed changes per (customer, product): summed units, number of
+  non-NULL units and number of sales;
+* ``days``    — signed changes of the number of sales per (customer, day);
+* ``summary`` — rows that came into the summary (+1) or left it (-1), by raw customer key.
+
+A batch of extract rows becomes signed changes: each sale adds its newest version
+and takes away the one stored before; resends cancel out.  Only the customers
+whose totals or days change are summarised again, from all their days, so a late
+day that joins two runs is counted right.  A batch writes what it changes and no
+more: the rest of a table stays in the layers below.
+
+Restarts: all four additions are published in one step with the batch's label.  A
+stopped batch leaves nothing behind, and a repeated one changes nothing.
 """
 
 from __future__ import annotations
@@ -37,101 +28,55 @@ from pyspark.sql import functions as F
 from streakwise.functions import pad_customer_number, sale_day
 from streakwise.operators import favourite_products, longest_streaks
 from streakwise.operators.summary import combine_summary
-from streakwise.plans.merge import SalesTable
+from streakwise.plans.backfill import CUSTOMER, summed
+from streakwise.plans.history import BUCKET, ROW, signed_sums
 from streakwise.session import shared_folder
-from streakwise.sources.extract import KEY, VERSION, current_sales
-from streakwise.sources.versions import VersionedTable
+from streakwise.sources.extract import KEY, current_sales
+from streakwise.sources.layers import LayeredTables
 
-CUSTOMER = "customer_id"
-PART = "part"
-# Tasks that share the writing of one part.
-FILES_PER_PART = 4
+TOTAL_KEYS, DAY_KEYS = [CUSTOMER, "product"], [CUSTOMER, "day"]
+#: Columns of the kept aggregates, for reading them before the first batch.
+SCHEMAS = {
+    "totals": "customer_id bigint, product string, units_sum bigint, units_known bigint, sales bigint",
+    "days": "customer_id bigint, day date, sales bigint",
+    "summary": "customer_id bigint, favourite_product string, longest_streak bigint, moved bigint",
+}
 
 
 def signed_changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Signed canonical rows: +1 for each sale's new version, -1 for the version it replaces.
-
-    A batch row counts only when it is newer than the stored version of its
-    sale (an exact resend or an older version is ignored).
-    """
-    latest = current_sales(batch)
+    """Each sale's newest version with ``sign`` +1, and the version stored before the batch with -1."""
     if stored is None:
-        fresh = latest.withColumn("_sign", F.lit(1))
-        return _canonical(fresh)
-    old = stored.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in stored.columns if c != KEY])
-    paired = latest.join(old, KEY, "left")
-    newer = paired.where(F.col("_old_extracted_at").isNull() | (F.col(VERSION) > F.col("_old_extracted_at")))
-    added = newer.select(*latest.columns).withColumn("_sign", F.lit(1))
-    removed = newer.where(F.col("_old_extracted_at").isNotNull()).select(
-        KEY, *[F.col(f"_old_{c}").alias(c) for c in latest.columns if c != KEY]
-    ).withColumn("_sign", F.lit(-1))
-    return _canonical(added.unionByName(removed))
-
-
-def _canonical(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        F.col("cust_id").alias(CUSTOMER),
-        sale_day("trans_date").alias("transaction_date"),
-        F.col("product_sold").alias("product"),
-        F.col("units_sold").alias("units"),
-        "_sign",
-    )
+        return _signed(current_sales(batch), 1)
+    return _signed(current_sales(batch.unionByName(stored)), 1).union(_signed(stored, -1))
 
 
-def fold_totals(totals: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Totals per (customer, product) after the signed changes; emptied groups drop out."""
-    sign = F.col("_sign")
-    delta = changes.groupBy(CUSTOMER, "product").agg(
-        F.sum(sign * F.coalesce(F.col("units").cast("long"), F.lit(0))).alias("units_sum"),
-        F.sum(F.when(F.col("units").isNotNull(), sign).otherwise(0)).alias("units_known"),
-        F.sum(sign).alias("sales"),
-    )
-    both = delta if totals is None else totals.unionByName(delta)
-    return (
-        both.groupBy(CUSTOMER, "product")
-        .agg(F.sum("units_sum").alias("units_sum"), F.sum("units_known").alias("units_known"), F.sum("sales").alias("sales"))
-        .where(F.col("sales") != 0)
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    return versions.select(
+        F.col("cust_id").alias(CUSTOMER),
+        F.col("product_sold").alias("product"),
+        sale_day("trans_date").alias("day"),
+        (F.coalesce(F.col("units_sold").cast("long"), F.lit(0)) * sign).alias("units_sum"),
+        F.when(F.col("units_sold").isNotNull(), sign).otherwise(0).alias("units_known"),
+        F.lit(sign).alias("sales"),
     )
 
 
-def fold_days(days: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Sales per (customer, day) after the signed changes; emptied days drop out."""
-    delta = changes.groupBy(CUSTOMER, F.col("transaction_date").alias("day")).agg(F.sum("_sign").alias("sales"))
-    both = delta if days is None else days.unionByName(delta)
-    return both.groupBy(CUSTOMER, "day").agg(F.sum("sales").alias("sales")).where(F.col("sales") != 0)
-
-
 def totals_view(totals: DataFrame) -> DataFrame:
     """Kept totals in the shape of ``product_totals``."""
     total = F.when(F.col("units_known") > 0, F.col("units_sum"))
-    return totals.select(CUSTOMER, "product", total.alias("total_units"), "sales")
+    return totals.select(*TOTAL_KEYS, total.alias("total_units"), "sales")
 
 
-def _touching(state: DataFrame, customers: DataFrame) -> DataFrame:
+def _touching(rows: DataFrame, customers: DataFrame) -> DataFrame:
     keys = customers.select(F.col(CUSTOMER).alias("_c"))
-    return state.join(keys, state[CUSTOMER].eqNullSafe(keys["_c"]), "left_semi")
-
-
-def summarise_customers(
-    totals: DataFrame, days: DataFrame, customers: DataFrame, print_id: Callable[[Column], Column]
-) -> DataFrame:
-    """Summary rows of the given customers from kept totals and days, with the raw key."""
-    fav = favourite_products(totals_view(_touching(totals, customers)))
-    longest = longest_streaks(_touching(days, customers))
-    keyed = combine_summary(fav, longest)
-    return keyed.select(
-        F.col(CUSTOMER).alias("_key"),
-        print_id(F.col(CUSTOMER)).alias(CUSTOMER),
-        "favourite_product",
-        "longest_streak",
-    )
+    return rows.join(keys, rows[CUSTOMER].eqNullSafe(keys["_c"]), "left_semi")
 
 
 class SummaryState:
     """Kept state and summary under ``path``; apply extract batches in order.
 
-    ``parts`` is the number of parts by customer hash.  Choose it once, so that a
-    part of the totals is some gigabytes at most.
+    ``bucket_width`` is the number of sale ids that one folder of sale versions covers; a
+    batch reads only the folders of its own sales.
     """
 
     def __init__(
@@ -140,60 +85,71 @@ class SummaryState:
         path: str,
         print_id: Callable[[Column], Column] = pad_customer_number,
         bucket_width: int = 1_000_000,
-        parts: int = 8,
+        fan_in: int = 8,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.print_id = print_id
-        self.parts = parts
-        self.sales = SalesTable(spark, f"{self.path}/sales", bucket_width)
-        self.kept_totals = VersionedTable(spark, f"{self.path}/totals")
-        self.kept_days = VersionedTable(spark, f"{self.path}/days")
-        self.kept_summary = VersionedTable(spark, f"{self.path}/summary")
-
-    def summary(self) -> DataFrame:
-        """The current summary: customer_id, favourite_product, longest_streak."""
-        if not self.kept_summary.exists():
-            return self.spark.createDataFrame([], "customer_id string, favourite_product string, longest_streak bigint")
-        return self.kept_summary.read().drop("_key")
+        self.spark, self.print_id, self.bucket_width = spark, print_id, bucket_width
+        merges = {
+            "sales": current_sales,
+            "totals": signed_sums(TOTAL_KEYS),
+            "days": signed_sums(DAY_KEYS),
+            "summary": signed_sums(ROW),
+        }
+        self.state = LayeredTables(spark, path, merges, {"sales": BUCKET}, fan_in)
+
+    def _stored(self, name: str) -> DataFrame:
+        rows = self.state.read(name)
+        return self.spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows
+
+    def sales(self) -> DataFrame:
+        """The current version of every sale; there must have been a batch."""
+        rows = self.state.read("sales")
+        if rows is None:
+            raise FileNotFoundError(f"no batch was applied at {self.state.path}")
+        return current_sales(rows).drop(BUCKET)
 
     def totals(self) -> DataFrame:
-        return totals_view(self.kept_totals.read())
+        """Units and sales per customer and product."""
+        return totals_view(summed(self._stored("totals"), TOTAL_KEYS).where("sales != 0"))
 
     def days(self) -> DataFrame:
-        return self.kept_days.read()
+        """Sales per customer and day."""
+        return summed(self._stored("days"), DAY_KEYS).where("sales != 0")
 
-    def part_of(self, customer: str) -> Column:
-        return F.pmod(F.xxhash64(customer), F.lit(self.parts))
+    def summary(self) -> DataFrame:
+        """The current summary: customer_id, favourite_product, longest_streak."""
+        rows = summed(self._stored("summary"), ROW).where("moved > 0")
+        return rows.select(self.print_id(F.col(CUSTOMER)).alias(CUSTOMER), *ROW[1:])
 
-    def _write(self, table: VersionedTable, rows: DataFrame, key: str, touched: set[str], label: str) -> None:
-        share = F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_PART))
-        rows = rows.withColumn(PART, self.part_of(key)).repartition(PART, share)
-        table.write(rows, PART, emptied=tuple(touched), note={"label": label})
+    def _versions_before(self, batch: DataFrame) -> DataFrame | None:
+        """The stored versions of the batch's sales."""
+        stored = self.state.read("sales")
+        if stored is None:
+            return None
+        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+        return current_sales(stored.where(F.col(BUCKET).isin(touched)).join(batch.select(KEY), KEY, "left_semi"))
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Fold one batch of extract rows into the state; ``label``s must rise.
+    def _with_earlier(self, name: str, changes: DataFrame, customers: DataFrame) -> DataFrame:
+        stored = self.state.read(name)
+        return changes if stored is None else changes.unionByName(_touching(stored, customers))
 
-        A batch that was stopped must be applied again before the next one.
-        """
-        done = self.sales.table.label()
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Fold one batch of extract rows into the state; ``label``s must rise."""
+        done = self.state.label()
         if done is not None and label <= done:
             return
-        begun = self.kept_totals.label()
-        if begun not in (None, done, label):
-            raise ValueError(f"batch {begun} was stopped; apply it again before {label}")
         shared_folder(self.spark)
-        changes = signed_changes(batch, self.sales.read_keys(batch.select(KEY))).checkpoint(eager=True)
-        touched = {f"{PART}={r[0]}" for r in changes.select(self.part_of(CUSTOMER)).distinct().collect()}
-        for table, fold in ((self.kept_totals, fold_totals), (self.kept_days, fold_days)):
-            if table.label() != label:
-                before = table.read(touched) if table.exists() else None
-                self._write(table, fold(before, changes), CUSTOMER, touched, label)
-        customers = changes.select(CUSTOMER).distinct()
-        fresh = summarise_customers(self.kept_totals.read(touched), self.kept_days.read(touched), customers, self.print_id)
-        if self.kept_summary.exists():
-            previous = self.kept_summary.read(touched)
-            kept = previous.join(customers, previous["_key"].eqNullSafe(customers[CUSTOMER]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        self._write(self.kept_summary, fresh, "_key", touched, label)
-        self.sales.apply(batch, {"label": label})
+        batch = batch.withColumn(BUCKET, F.floor(F.col(KEY) / self.bucket_width).cast("long"))
+        changes = signed_changes(batch, self._versions_before(batch)).checkpoint()
+        totals = self.state.merges["totals"](changes.drop("day"))
+        days = self.state.merges["days"](changes.select(*DAY_KEYS, "sales"))
+        customers = totals.select(CUSTOMER).union(days.select(CUSTOMER)).distinct().checkpoint()
+
+        all_totals = summed(self._with_earlier("totals", totals, customers), TOTAL_KEYS).where("sales != 0")
+        all_days = summed(self._with_earlier("days", days, customers), DAY_KEYS).where("sales != 0")
+        rows = combine_summary(favourite_products(totals_view(all_totals)), longest_streaks(all_days))
+        moves = rows.select(*ROW, F.lit(1).cast("long").alias("moved"))
+        before = self.state.read("summary")
+        if before is not None:
+            moves = moves.unionByName(_touching(before, customers).withColumn("moved", -F.col("moved")))
+        added = {"sales": current_sales(batch), "totals": totals, "days": days, "summary": self.state.merges["summary"](moves)}
+        self.state.add(added, label)

@@ -11,6 +11,7 @@ from streakwise.plans.merge import SalesTable, apply_batches, extract_day_list,
 from streakwise.plans.refresh import summary_as_of
 from streakwise.queries import duckdb_statement, sales, state
 from streakwise.session import fresh_folder
+from streakwise.sources.layers import LayeredTables
 from streakwise.sources.versions import VersionedTable
 from tests.conftest import assert_same_rows, rows_of
 
@@ -58,13 +59,8 @@ def test_restart_after_stop_anywhere(spark, sf0001, monkeypatch):
     days = extract_day_list(extract)
     expected_summary = rows_of(summary_as_of(extract))
     expected_sales = rows_of(sales.extract_current_sales(spark, sf0001))
-    stops = [
-        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/totals")),
-        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/days")),
-        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/summary")),
-        (SalesTable, "apply", lambda *a: True),
-        (VersionedTable, "_publish", lambda table, state: table.path.endswith("/sales/data")),
-    ]
+    stops = [(LayeredTables, "_write", lambda tables, table, rows, n=name: table == n) for name in ("sales", "days", "summary")]
+    stops.append((LayeredTables, "_publish", lambda *a: True))
     for owner, name, when in stops:
         with monkeypatch.context() as m:
             st = SummaryState(spark, fresh_folder(spark, "state-restart"))
@@ -73,9 +69,10 @@ def test_restart_after_stop_anywhere(spark, sf0001, monkeypatch):
             batch = extract_days(extract, days[21], days[-1])
             with pytest.raises(RuntimeError):
                 st.apply(batch, str(days[-1]))
+            assert st.state.label() == str(days[20])
             st.apply(batch, str(days[-1]))
             assert rows_of(st.summary()) == expected_summary, name
-            assert rows_of(st.sales.read()) == expected_sales, name
+            assert rows_of(st.sales()) == expected_sales, name
 
 
 def test_batches_resume(spark, sf0001):
@@ -163,22 +160,33 @@ def test_sale_moved_from_a_closed_day_counts_once(spark):
     assert results[0] == results[1] == [("2024-01-01", "BBBB111", 1), ("2024-01-08", "AAAA111", 1), ("2024-01-09", "AAAA111", 2)]
 
 
-def test_batch_of_one_customer_leaves_other_parts_untouched(spark, sf0001):
+def test_batch_writes_only_what_it_changes(spark, sf0001):
     extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
     days = extract_day_list(extract)
     st = SummaryState(spark, fresh_folder(spark, "one-customer"))
-    st.apply(extract_days(extract, days[0], days[-2]), "1")
-    tables = (st.kept_totals, st.kept_days, st.kept_summary)
-    before = [t.state()["parts"] for t in tables]
+    most = extract_days(extract, days[0], days[-2])
+    st.apply(most, "1")
+    before = st.state.state()["tables"]
     customer = extract.agg({"cust_id": "min"}).first()[0]
-    late = extract_days(extract, days[0], days[-2]).where(f"cust_id = {customer}").limit(1)
+    late = most.where(f"cust_id = {customer}").limit(1)
     late = late.selectExpr(
         "trans_id + 1000000000 AS trans_id", "cust_id", "trans_date", "product_sold", "units_sold", "extracted_at"
     )
     st.apply(late, "2")
-    for table, old in zip(tables, before, strict=True):
-        new = table.state()["parts"]
-        assert new.keys() == old.keys() and len(old) > 1
-        assert len([p for p in new if new[p] != old[p]]) == 1
-    with_late = extract_days(extract, days[0], days[-2]).unionByName(late)
-    assert rows_of(st.summary()) == rows_of(summary_as_of(with_late))
+    after = st.state.state()["tables"]
+    for name, most_rows in {"sales": 1, "totals": 1, "days": 1, "summary": 2}.items():
+        assert after[name]["layers"][:-1] == before[name]["layers"]
+        assert spark.read.parquet(f"{st.state.path}/{after[name]['layers'][-1]['folder']}").count() <= most_rows
+    assert rows_of(st.summary()) == rows_of(summary_as_of(most.unionByName(late)))
+
+
+def test_resent_rows_change_nothing(spark, sf0001):
+    extract = spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet"))
+    st = SummaryState(spark, fresh_folder(spark, "resent"))
+    assert st.summary().isEmpty() and st.totals().isEmpty() and st.days().isEmpty()
+    st.apply(extract, "1")
+    st.apply(extract, "2")
+    for name in ("totals", "days", "summary"):
+        layer = st.state.state()["tables"][name]["layers"][-1]["folder"]
+        assert spark.read.schema("customer_id long").parquet(f"{st.state.path}/{layer}").count() == 0
+    assert rows_of(st.summary()) == rows_of(summary_as_of(extract))
