@@ -6,10 +6,12 @@ around an ``@``, long digit groups, long opaque strings.  Gradient-boosted trees
 judge each by its format and its surroundings, and a threshold per generator,
 set on held-out candidates for a wanted precision, decides what is added.
 
-The trees learn from the corpus itself.  Candidates confirmed by a checkable
-format (or, for secrets, by the name before them) are positive examples, and the
-rest negative.  What the trees add are spans that look like confirmed ones
-but fail the strict form, such as a card number with a typing error.
+The trees learn from all candidates of the corpus itself.  Those confirmed by a
+checkable format (or, for secrets, by the name before them) are positive examples,
+and the rest negative.  What the trees add are spans that look like confirmed ones
+but fail the strict form, such as a card number with a typing error.  Candidates
+with equal features are counted together, and each level of a tree is one pass over
+the counts.  Many counts stay distributed, and only sums over them are collected.
 
 Null and empty texts have no spans.  Offsets count code points, end exclusive.
 """
@@ -17,13 +19,19 @@ Null and empty texts have no spans.  Offsets count code points, end exclusive.
 from __future__ import annotations
 
 import hashlib
+import operator
 import re
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from streakwise.llm.text import column, with_results
@@ -44,11 +52,16 @@ GENERATORS = {
 CREDENTIAL = re.compile(r"(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\W{1,5}$", re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}$")
 
-#: Documents whose candidates the trees are fitted on, about; and candidates at most.
-TRAINING_DOCUMENTS = 20_000
-TRAINING_SPANS = 50_000
 PRECISION = 0.98
 TREES, DEPTH, RATE, BINS = 30, 3, 0.3, 32
+#: Derivatives are rounded to this fraction, so that their sums don't depend on the order of the rows.
+UNIT = 2.0**-20
+#: Thresholds are multiples of one in so many.
+STEPS = 2**14
+#: Up to so many patterns are few enough to go over them without a Spark job per pass.
+FEW_PATTERNS = 100_000
+#: How the counts of patterns are packed.
+COUNTS = {"held": np.bool_, "n": np.int64, "right": np.int64}
 
 Span = tuple[str, int, int]
 
@@ -135,89 +148,131 @@ class BoostedTrees:
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         total = np.full(len(x), self.start)
         for splits, leaves in zip(self.splits, self.leaves, strict=True):
-            total += leaves[_leaf(x, splits)]
+            total += leaves[_node(x, splits, DEPTH)]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _leaf(x: np.ndarray, splits: np.ndarray) -> np.ndarray:
+class Patterns(NamedTuple):
+    """Candidates with equal features, counted together: ``n`` of them, ``right`` of which are confirmed."""
+
+    x: np.ndarray
+    held: np.ndarray  # whether they set the thresholds rather than the trees
+    n: np.ndarray
+    right: np.ndarray
+
+    def part(self, held: bool) -> Patterns:
+        return Patterns(*(v[self.held == held] for v in self))
+
+
+#: Adds up what a function gives for the patterns of each part of the corpus.
+Sums = Callable[[Callable[[Patterns], np.ndarray]], np.ndarray]
+
+
+def _node(x: np.ndarray, splits: np.ndarray, level: int) -> np.ndarray:
+    """The node of a tree's ``level`` that each row falls into, from 0."""
     node = np.zeros(len(x), np.int64)
-    for _ in range(DEPTH):
+    for _ in range(level):
         feature, cut = splits[node].T
         node = 2 * node + 1 + (x[np.arange(len(x)), feature] > cut)
-    return node - (2**DEPTH - 1)
+    return node - (2**level - 1)
+
+
+def _histograms(patterns: Patterns, model: BoostedTrees, splits: np.ndarray, level: int) -> np.ndarray:
+    """The loss's first and second derivatives by node of the level, feature and bin."""
+    x, _, n, right = patterns.part(held=False)
+    p, width = model.probabilities(x), x.shape[1]
+    cell = (_node(x, splits, level)[:, None] * width + np.arange(width)) * BINS + x
+    sums = [
+        np.bincount(cell.ravel(), np.repeat(np.rint(v / UNIT), width), 2**level * width * BINS)
+        for v in (n * p - right, n * p * (1 - p))
+    ]
+    return np.stack(sums).reshape(2, 2**level, width, BINS)
 
 
-def _grow(x: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One tree for the loss's first and second derivatives, level by level from histograms."""
+def _grow(total: Sums, model: BoostedTrees) -> tuple[np.ndarray, np.ndarray]:
+    """One more tree for the model, level by level."""
     splits = np.tile([0, BINS], (2**DEPTH - 1, 1))
-    node, width = np.zeros(len(x), np.int64), x.shape[1]
     for level in range(DEPTH):
-        first, count = 2**level - 1, 2**level
-        cell = ((node - first)[:, None] * width + np.arange(width)) * BINS + x
-        sums = [
-            np.bincount(cell.ravel(), np.repeat(v, width), count * width * BINS).reshape(count, width, BINS).cumsum(2)
-            for v in (slope, bend)
-        ]
-        (g, h), (all_g, all_h) = sums, (s[:, :, -1:] for s in sums)
+        g, h = UNIT * total(partial(_histograms, model=model, splits=splits, level=level)).cumsum(3)
+        all_g, all_h = g[:, :, -1:], h[:, :, -1:]
         gain = g**2 / (h + 1) + (all_g - g) ** 2 / (all_h - h + 1) - all_g**2 / (all_h + 1)
-        best = gain.reshape(count, -1).argmax(axis=1)
-        splits[first : first + count] = np.stack([best // BINS, best % BINS], axis=1)
-        feature, cut = splits[node].T
-        node = 2 * node + 1 + (x[np.arange(len(x)), feature] > cut)
-    leaf = node - (2**DEPTH - 1)
-    g, h = (np.bincount(leaf, v, 2**DEPTH) for v in (slope, bend))
+        best = gain.reshape(2**level, -1).argmax(axis=1)
+        splits[2**level - 1 : 2 ** (level + 1) - 1] = np.stack([best // BINS, best % BINS], axis=1)
+    left = [v.reshape(len(best), -1)[np.arange(len(best)), best] for v in (g, h)]
+    g, h = (np.stack([v, every[:, 0, 0] - v], axis=1).ravel() for v, every in zip(left, (all_g, all_h), strict=True))
     return splits, -RATE * g / (h + 1)
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, precision: float = PRECISION) -> BoostedTrees:
-    """Boost on four fifths of the candidates and set the thresholds on the rest."""
+def _held_counts(patterns: Patterns, model: BoostedTrees) -> np.ndarray:
+    """Held-out candidates, and confirmed ones among them, by generator and step of probability."""
+    x, _, n, right = patterns.part(held=True)
+    cell = x[:, 0] * (STEPS + 1) + np.floor(model.probabilities(x) * STEPS).astype(np.int64)
     kinds = len(GENERATORS)
-    start = float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
+    return np.stack([np.bincount(cell, v, kinds * (STEPS + 1)) for v in (n, right)]).reshape(2, kinds, -1)
+
+
+def boost(total: Sums, precision: float = PRECISION) -> BoostedTrees:
+    """Grow the trees on the patterns that are not held out, and set the thresholds on the others."""
+    n, right = np.zeros(2) + total(lambda patterns: np.array([patterns.n.sum(), patterns.right.sum()], float))
+    start = float(np.log((right + 0.5) / (n - right + 0.5)))
     splits, leaves = np.zeros((0, 2**DEPTH - 1, 2), np.int64), np.zeros((0, 2**DEPTH))
-    if not len(y):
-        return BoostedTrees(splits, leaves, start, (2.0,) * kinds)
-    held = np.arange(len(y)) % 5 == 4
-    total, grown = np.full(int((~held).sum()), start), []
+    model = BoostedTrees(splits, leaves, start, (2.0,) * len(GENERATORS))
+    if not n:
+        return model
     for _ in range(TREES):
-        p = 1 / (1 + np.exp(-total))
-        grown.append(_grow(x[~held], p - y[~held], p * (1 - p)))
-        total += grown[-1][1][_leaf(x[~held], grown[-1][0])]
-    model = BoostedTrees(np.stack([s for s, _ in grown]), np.stack([v for _, v in grown]), start, ())
+        grown = _grow(total, model)
+        splits, leaves = (np.concatenate([v, [new]]) for v, new in zip((model.splits, model.leaves), grown, strict=True))
+        model = BoostedTrees(splits, leaves, start, model.thresholds)
     thresholds = []
-    for kind in range(kinds):
-        own = held & (x[:, 0] == kind)
-        p, right = model.probabilities(x[own]), y[own]
-        order = np.argsort(-p, kind="stable")
-        good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.arange(1, len(order) + 1))
-        thresholds.append(max(0.5, float(p[order][good[-1]])) if len(good) else 2.0)
+    for found, confirmed_ones in zip(*total(partial(_held_counts, model=model)), strict=True):
+        above, right_above = (v[::-1].cumsum()[::-1] for v in (found, confirmed_ones))
+        good = np.flatnonzero((found > 0) & (right_above >= precision * above))
+        thresholds.append(max(0.5, float(good[0]) / STEPS) if len(good) else 2.0)
     return BoostedTrees(model.splits, model.leaves, start, tuple(thresholds))
 
 
-def fit(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS
-) -> BoostedTrees:
-    """Fit on the candidates of about ``training_documents`` documents, chosen by a hash of id and text.
+def fit_trees(x: np.ndarray, y: np.ndarray, precision: float = PRECISION) -> BoostedTrees:
+    """Boost on four fifths of the given candidates and set the thresholds on the rest."""
+    patterns = Patterns(x, np.arange(len(y)) % 5 == 4, np.ones(len(y)), y)
+    return boost(lambda work: work(patterns), precision)
+
+
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> BoostedTrees:
+    """Fit on the candidates of all documents; one in five, chosen by document and place, sets the thresholds.
 
-    Of too many candidates some are chosen by document and place, so that each pattern keeps its share.
     Without any candidate the model adds no spans.
     """
-    total = max(1, docs.count())
-    doc = F.xxhash64(column(id_col), column(text_col))
-    order = F.shiftrightunsigned(doc, 2)  # 62 bits, so that the share of a huge corpus doesn't round to nothing
-    chosen = docs.where(order < 2**62 * min(training_documents, total) // total).select(doc.alias("doc"), column(text_col).alias("text"))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            seen: Counter = Counter()
             for doc, text in zip(batch["doc"], batch["text"], strict=True):
                 base = base_spans(text)
-                rows += [(doc, c[1], features(text, c), int(confirmed(text, c, base))) for c in candidates(text)]
-            yield pd.DataFrame(rows, columns=["doc", "start", "x", "y"])
+                for c in candidates(text):
+                    held = zlib.crc32(b"%d:%d" % (doc, c[1])) % 5 == 4
+                    seen[bytes(features(text, c)), held, confirmed(text, c, base)] += 1
+            yield pd.DataFrame([(x, h, n, n * y) for (x, h, y), n in seen.items()], columns=["x", "held", "n", "right"])
 
-    spans = chosen.mapInPandas(describe, "doc long, start long, x array<int>, y int")
-    rows = spans.orderBy(F.xxhash64("doc", "start"), "x", "y").limit(TRAINING_SPANS).select("x", "y").toPandas()
-    x = np.array(rows["x"].tolist(), np.int64).reshape(len(rows), -1 if len(rows) else 0)
-    return fit_trees(x, rows["y"].to_numpy(np.float64))
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            columns = [b"".join(batch["x"]), *(batch[c].to_numpy(t).tobytes() for c, t in COUNTS.items())]
+            yield pd.DataFrame([columns], columns=["x", *COUNTS])
+
+    def unpack(row: Row) -> Patterns:
+        held, n, right = (np.frombuffer(row[c], t) for c, t in COUNTS.items())
+        return Patterns(np.frombuffer(row["x"], np.uint8).reshape(len(n), -1).astype(np.int64), held, n, right)
+
+    texts = docs.select(F.xxhash64(column(id_col), column(text_col)).alias("doc"), column(text_col).alias("text"))
+    spans = texts.mapInPandas(describe, "x binary, held boolean, n long, right long")
+    counted = spans.groupBy("x", "held").agg(F.sum("n").alias("n"), F.sum("right").alias("right"))
+    packed = counted.mapInPandas(pack, "x binary, held binary, n binary, right binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if packed.map(lambda row: len(unpack(row).n)).sum() <= FEW_PATTERNS:
+            parts = [unpack(row) for row in packed.collect()]
+            return boost(lambda work: sum(map(work, parts)))
+        return boost(lambda work: packed.treeAggregate(0.0, lambda sums, row: sums + work(unpack(row)), operator.add))
+    finally:
+        packed.unpersist()
 
 
 def all_spans(texts: list[str | None], model: BoostedTrees) -> list[tuple[list[Span], list[Span]]]:

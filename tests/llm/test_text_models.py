@@ -83,13 +83,28 @@ def test_base_spans_equal_plain_patterns():
 
 def test_frequent_patterns_keep_their_share_of_the_training_rows(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(personal_data, "TRAINING_SPANS", 400)
-    monkeypatch.setattr(personal_data, "fit_trees", lambda x, y: seen.append(x))
+
+    def count(patterns):
+        numbers = (patterns.x[:, 0] == list(personal_data.GENERATORS).index("number")) & (patterns.x[:, 1] == 5)
+        return np.array([patterns.n.sum(), patterns.n[numbers].sum()])
+
+    monkeypatch.setattr(personal_data, "boost", lambda total: seen.append(total(count)))
     # the numbers and keys are made up for this test
     rows = [(i, f"at 12.50 or 12.50 or 12.50 with {'k3yPart' * 2}{i:06d}") for i in range(1000)]
     personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
-    numbers = (seen[0][:, 0] == list(personal_data.GENERATORS).index("number")) & (seen[0][:, 1] == 5)
-    assert len(numbers) == 400 and 0.5 < numbers.mean() < 0.7  # three of five candidates
+    assert seen[0].tolist() == [5000, 3000]  # every candidate, and three of five are such numbers
+
+
+def test_trees_learn_from_rare_candidates_however_the_corpus_is_split(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "TREES", 4)
+    # the addresses are made up for this test; one document in a hundred has one
+    rows = [(i, f"write to user{i}@mail.example.com" if i % 100 == 0 else f"costs {i} or 12.50") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = personal_data.fit(docs.repartition(1))
+    monkeypatch.setattr(personal_data, "FEW_PATTERNS", 0)
+    many = personal_data.fit(docs.repartition(7))
+    assert (one.splits == many.splits).all() and (one.leaves == many.leaves).all() and one.thresholds == many.thresholds
+    assert one.thresholds[0] < 1
 
 
 def test_long_secrets_are_redacted_whole():
