@@ -12,13 +12,12 @@ history once per day, the backfill works with validity intervals:
    itself away on the day it is replaced; cumulative sums over those signed
    changes give each total and each purchase day as a series of intervals;
 3. a customer's summary can only change on the days its own sales change
-   (its *change days*); each interval is exploded over the change days it
-   covers, which yields the customer's full state on every change day
-   without any range join;
-4. favourites are computed per (change day, customer) by the same
-   operators as the one-day summary; longest streaks come from an array of
-   each customer's purchase days and the times they hold; each result row is
-   repeated for the as-of days until the customer's next change day.
+   (its *change days*); each interval covers a range of them, found by
+   position in the customer's array of change days without any range join;
+4. favourites are the products whose interval reaches the greatest total of
+   a change day; longest streaks come from an array of each customer's
+   purchase days and the times they hold; each result row is repeated for
+   the as-of days until the customer's next change day.
 
 Work grows with the customers' change days times their products and
 purchase days, never with the number of days times the whole history.  A
@@ -34,7 +33,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions import pad_customer_number, sale_day
-from streakwise.operators import favourite_products
 from streakwise.operators.summary import combine_summary
 from streakwise.sources.extract import KEY, VERSION
 
@@ -45,7 +43,8 @@ _OPEN_END = dt.date(9999, 12, 31)
 
 def version_intervals(extract: DataFrame) -> DataFrame:
     """Sale versions with the as-of days they are current for: ``[valid_from, valid_to)``."""
-    versions = extract.dropDuplicates([KEY, VERSION])
+    # Shuffled once by sale, which serves both the resends and the order of its versions.
+    versions = extract.repartition(KEY).dropDuplicates([KEY, VERSION])
     w = Window.partitionBy(KEY).orderBy(VERSION)
     day = sale_day(VERSION)
     with_next = versions.withColumn("valid_from", day).withColumn("valid_to", F.lead(day).over(w))
@@ -104,19 +103,39 @@ def change_days(events: DataFrame) -> DataFrame:
     return events.groupBy(CUSTOMER).agg(F.array_sort(F.collect_set("at")).alias("ks"))
 
 
-def _over_change_days(series: DataFrame, ks: DataFrame) -> DataFrame:
-    """Explode each interval over the customer's change days it covers: adds ``k``, ``next_k``."""
+def _with_covered_days(series: DataFrame, ks: DataFrame) -> DataFrame:
+    """Each interval with ``covered``: the entries of its customer's ``ks`` on the change days it covers."""
     k = ks.select(F.col(CUSTOMER).alias("_c"), "ks")
     joined = series.join(k, series[CUSTOMER].eqNullSafe(k["_c"])).drop("_c")
-    start = F.array_position("ks", F.col("valid_from"))
-    stop = F.when(F.col("valid_to").isNull(), F.size("ks") + 1).otherwise(
-        F.array_position("ks", F.col("valid_to"))
-    )
+    start = F.array_position("ks.k", F.col("valid_from"))
+    stop = F.when(F.col("valid_to").isNull(), F.size("ks") + 1).otherwise(F.array_position("ks.k", F.col("valid_to")))
     covered = F.slice("ks", start.cast("int"), (stop - start).cast("int"))
-    exploded = joined.select("*", start.alias("_start"), F.posexplode(covered).alias("_i", "k"))
-    after = F.try_element_at("ks", (F.col("_start") + F.col("_i") + 1).cast("int"))
-    return exploded.withColumn("next_k", F.coalesce(after, F.lit(_OPEN_END))).drop(
-        "ks", "_i", "_start", "valid_from", "valid_to"
+    return joined.withColumn("covered", covered).drop("ks", "valid_from", "valid_to")
+
+
+def favourites_on_change_days(totals: DataFrame, ks: DataFrame) -> DataFrame:
+    """Each customer's favourite products on each of its change days: ``k``, ``next_k``, ``favourite_product``.
+
+    A customer's totals of all products on all its change days are many times the
+    result, so they are neither shuffled nor sorted: the greatest total of each change
+    day is found first, and then only the intervals that reach it are spread over days.
+    """
+    units = F.when(F.col("units_known") > 0, F.col("units_sum"))
+    totals = totals.select(CUSTOMER, "product", "valid_from", "valid_to", units.alias("total_units"))
+    days = ks.select(CUSTOMER, F.transform("ks", lambda k: F.struct(k.alias("k"))).alias("ks"))
+    held = _with_covered_days(totals, days).select(CUSTOMER, F.explode("covered.k").alias("k"), "total_units")
+    every = ks.select(CUSTOMER, F.explode("ks").alias("k"), F.lit(None).cast("long").alias("total_units"))
+    best = held.union(every).groupBy(CUSTOMER, "k").agg(F.max("total_units").alias("best"))
+    tops = best.groupBy(CUSTOMER).agg(F.sort_array(F.collect_list(F.struct("k", "best"))).alias("tops"))
+
+    def with_next(top: Column, i: Column) -> Column:
+        after = F.try_element_at("tops", (i + 2).cast("int"))["k"]
+        return F.struct(top["k"].alias("k"), F.coalesce(after, F.lit(_OPEN_END)).alias("next_k"), top["best"].alias("best"))
+
+    reached = F.filter("covered", lambda top: top["best"].eqNullSafe(F.col("total_units")))
+    rows = _with_covered_days(totals, tops.select(CUSTOMER, F.transform("tops", with_next).alias("ks")))
+    return rows.select(CUSTOMER, F.col("product").alias("favourite_product"), F.explode(reached).alias("_t")).select(
+        "_t.k", "_t.next_k", CUSTOMER, "favourite_product"
     )
 
 
@@ -140,10 +159,7 @@ def summaries_after_changes(total_changes: DataFrame, day_changes: DataFrame) ->
     days = _series(day_changes, [CUSTOMER, "day"]).where(F.col("sales") > 0)
     ks = change_days(total_changes)
     by = ["k", "next_k", CUSTOMER]
-    totals_at = _over_change_days(totals, ks).select(
-        *by, "product", F.when(F.col("units_known") > 0, F.col("units_sum")).alias("total_units")
-    )
-    return combine_summary(favourite_products(totals_at, by), streaks_on_change_days(days, ks), None, by)
+    return combine_summary(favourites_on_change_days(totals, ks), streaks_on_change_days(days, ks), None, by)
 
 
 def _longest_run(spans: Column, k: Column) -> Column:
