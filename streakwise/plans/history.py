@@ -2,7 +2,7 @@
 
 State, as layers of small additions (``streakwise.sources.layers``):
 
-* ``sales``   — sale versions, to know what a correction replaces;
+* ``sales``   — sale versions as they came, to know what a correction replaces;
 * ``totals``  — signed changes of units and sales per (customer, product);
 * ``days``    — signed changes of the number of sales per (customer, day);
 * ``history`` — summary rows with the night they came (+1) or went (-1).
@@ -98,7 +98,7 @@ class SummaryHistory:
             self._with_earlier(totals, "totals", last), self._with_earlier(days, "days", last)
         )
         added = {
-            "sales": current_sales(batch),
+            "sales": batch,
             "totals": self.state.merges["totals"](totals.drop("at")),
             "days": self.state.merges["days"](days.drop("at")),
             "history": self._moves(rows, last),

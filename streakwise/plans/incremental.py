@@ -2,7 +2,7 @@
 
 State, as layers of small additions (``streakwise.sources.layers``):
 
-* ``sales``   — sale versions, to know what a correction replaces;
+* ``sales``   — sale versions as they came, to know what a correction replaces;
 * ``totals``  — signed changes per (customer, product): summed units, number of
   non-NULL units and number of sales;
 * ``days``    — signed changes of the number of sales per (customer, day);
@@ -151,5 +151,5 @@ class SummaryState:
         before = self.state.read("summary")
         if before is not None:
             moves = moves.unionByName(_touching(before, customers).withColumn("moved", -F.col("moved")))
-        added = {"sales": current_sales(batch), "totals": totals, "days": days, "summary": self.state.merges["summary"](moves)}
+        added = {"sales": batch, "totals": totals, "days": days, "summary": self.state.merges["summary"](moves)}
         self.state.add(added, label)

@@ -190,3 +190,11 @@ def test_resent_rows_change_nothing(spark, sf0001):
         layer = st.state.state()["tables"][name]["layers"][-1]["folder"]
         assert spark.read.schema("customer_id long").parquet(f"{st.state.path}/{layer}").count() == 0
     assert rows_of(st.summary()) == rows_of(summary_as_of(extract))
+
+
+def test_sales_of_a_batch_are_kept_without_a_shuffle(spark, sf0001, monkeypatch):
+    kept = {}
+    state = SummaryState(spark, fresh_folder(spark, "kept-sales"))
+    monkeypatch.setattr(state.state, "add", lambda tables, label: kept.update(tables))
+    state.apply(spark.read.parquet(os.path.join(sf0001, "tx_extract.parquet")), "1")
+    assert "Exchange" not in kept["sales"]._jdf.queryExecution().executedPlan().toString()
