@@ -11,29 +11,27 @@ history once per day, the backfill works with validity intervals:
    (customer, day) purchase counts on the day it becomes current and takes
    itself away on the day it is replaced; cumulative sums over those signed
    changes give each total and each purchase day as a series of intervals;
-3. a customer's summary can only change on the days its own sales change
-   (its *change days*); each interval covers a range of them, found by
-   position in the customer's array of change days without any range join;
-4. favourites are the products whose interval reaches the greatest total of
-   a change day; longest streaks come from an array of each customer's
-   purchase days and the times they hold; each result row is repeated for
-   the as-of days until the customer's next change day.
-
-Work grows with the customers' change days times their products and
-purchase days, never with the number of days times the whole history.  A
-customer's change days are collected into one sorted array, bounded by the
-number of days in the extract history.
+3. the changes are summed per customer, product or purchase day, and day, and then
+   gathered by customer; its favourites and longest streak are worked out for
+   each day on which its own sales change (its *change days*);
+4. rows that stay the same from one change day to the next are kept as one, and
+   are repeated for the as-of days they hold only where snapshots are asked for.
+
+Work grows with the customers' change days times their purchase days, never with
+the number of days times the whole history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions import pad_customer_number, sale_day
-from streakwise.operators.summary import combine_summary
 from streakwise.sources.extract import KEY, VERSION
 
 CUSTOMER = "customer_id"
@@ -53,31 +51,30 @@ def version_intervals(extract: DataFrame) -> DataFrame:
 
 def signed_events(intervals: DataFrame) -> DataFrame:
     """+1 when a version becomes current, -1 when it is replaced, as canonical rows."""
-    cols = [
+    came = F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("sign"))
+    went = F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("sign"))
+    return intervals.select(
         F.col("cust_id").alias(CUSTOMER),
         F.col("product_sold").alias("product"),
         sale_day("trans_date").alias("day"),
         F.col("units_sold").alias("units"),
+        F.inline(F.array(came, went)),
+    ).where(F.col("at").isNotNull())
+
+
+def _amounts() -> list[Column]:
+    """What an event adds to a total; its ``sales`` also count for the purchase day."""
+    sign = F.col("sign").cast("long")
+    return [
+        (sign * F.coalesce(F.col("units").cast("long"), F.lit(0))).alias("units_sum"),
+        F.when(F.col("units").isNotNull(), sign).otherwise(0).alias("units_known"),
+        sign.alias("sales"),
     ]
-    plus = intervals.select(*cols, F.col("valid_from").alias("at"), F.lit(1).alias("sign"))
-    minus = intervals.where(F.col("valid_to").isNotNull()).select(
-        *cols, F.col("valid_to").alias("at"), F.lit(-1).alias("sign")
-    )
-    return plus.unionByName(minus)
 
 
 def state_changes(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What each event adds to its (customer, product) total and to its (customer, day) count."""
-    sign = F.col("sign")
-    totals = events.select(
-        CUSTOMER,
-        "product",
-        "at",
-        (sign * F.coalesce(F.col("units").cast("long"), F.lit(0))).alias("units_sum"),
-        F.when(F.col("units").isNotNull(), sign).otherwise(0).cast("long").alias("units_known"),
-        sign.cast("long").alias("sales"),
-    )
-    return totals, events.select(CUSTOMER, "day", "at", sign.cast("long").alias("sales"))
+    return events.select(CUSTOMER, "product", "at", *_amounts()), events.select(CUSTOMER, "day", "at", _amounts()[-1])
 
 
 def summed(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,24 +82,6 @@ def summed(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in keys])
 
 
-def _series(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Cumulative state per key after each change day, with the day it ends (exclusive)."""
-    step = summed(changes, [*keys, "at"])
-    w = Window.partitionBy(*keys).orderBy("at")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return step.select(
-        *keys,
-        F.col("at").alias("valid_from"),
-        F.lead("at").over(w).alias("valid_to"),
-        *[F.sum(n).over(running).alias(n) for n in step.columns if n not in (*keys, "at")],
-    )
-
-
-def change_days(events: DataFrame) -> DataFrame:
-    """Per customer, its sorted distinct change days."""
-    return events.groupBy(CUSTOMER).agg(F.array_sort(F.collect_set("at")).alias("ks"))
-
-
 def _with_covered_days(series: DataFrame, ks: DataFrame) -> DataFrame:
     """Each interval with ``covered``: the entries of its customer's ``ks`` on the change days it covers."""
     k = ks.select(F.col(CUSTOMER).alias("_c"), "ks")
@@ -140,26 +119,162 @@ def favourites_on_change_days(totals: DataFrame, ks: DataFrame) -> DataFrame:
 
 
 def change_day_summaries(extract: DataFrame, last_day: dt.date | None = None) -> DataFrame:
-    """Summary rows of every customer on each of its change days up to ``last_day``.
+    """Summary rows of every customer with the as-of days they held, by changes up to ``last_day``.
 
-    Columns: ``k`` (the change day), ``next_k`` (the customer's next change
-    day, 9999-12-31 when none), the raw ``customer_id``, ``favourite_product``
-    and ``longest_streak``.  A row holds from ``k`` until the day before
-    ``next_k``.
+    The columns are those of ``summaries_after_changes``.
     """
     events = signed_events(version_intervals(extract))
     if last_day is not None:
         events = events.where(F.col("at") <= F.lit(last_day))
-    return summaries_after_changes(*state_changes(events))
+    # One pass over the versions gives both kinds of changes.
+    both = events.withColumn("of_day", F.explode(F.array(F.lit(False), F.lit(True))))
+    totals = {"product": F.when(~F.col("of_day"), F.col("product")), "day": F.when(F.col("of_day"), F.col("day"))}
+    return summaries_after_changes(both.withColumns(totals).select(CUSTOMER, "at", "of_day", "product", "day", *_amounts()))
 
 
-def summaries_after_changes(total_changes: DataFrame, day_changes: DataFrame) -> DataFrame:
-    """Summary rows on every day (``at``) that changes a customer's totals or purchase days."""
-    totals = _series(total_changes, [CUSTOMER, "product"]).where(F.col("sales") > 0)
-    days = _series(day_changes, [CUSTOMER, "day"]).where(F.col("sales") > 0)
-    ks = change_days(total_changes)
-    by = ["k", "next_k", CUSTOMER]
-    return combine_summary(favourites_on_change_days(totals, ks), streaks_on_change_days(days, ks), None, by)
+def changes_of_both(totals: DataFrame, days: DataFrame) -> DataFrame:
+    """Changes of totals and of purchase days in one frame, told apart by ``of_day``."""
+    return totals.withColumn("of_day", F.lit(False)).unionByName(days.withColumn("of_day", F.lit(True)), True)
+
+
+def summaries_after_changes(changes: DataFrame) -> DataFrame:
+    """Summary rows with the time they held, from the changes of totals and purchase days.
+
+    Columns: the raw ``customer_id``, ``favourite_product``, ``longest_streak``, ``k`` and
+    ``next_k``.  A customer's rows hold together from ``k`` until the day before ``next_k``,
+    when any of them changes; ``next_k`` is 9999-12-31 for the current ones.
+
+    Changes are summed per product or purchase day first, so a customer's changes fit
+    arrays: a few per product and calendar day, however many sales it has.
+    """
+    steps = summed(changes, [CUSTOMER, "of_day", "product", "day", "at"])
+    at = F.unix_date("at").alias("at")
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("units_sum", "units_known", "sales")]
+    # A NULL day is a day of its own, next to no other.
+    day = F.coalesce(F.unix_date("day"), F.lit(-(10**8))).alias("day")
+    arrays = steps.groupBy(CUSTOMER).agg(
+        F.collect_list(F.when(~F.col("of_day"), F.struct("product", at, *known))).alias("t"),
+        F.collect_list(F.when(F.col("of_day"), F.struct(day, at, "sales"))).alias("d"),
+    )
+    fields = ["t.product", "t.at", "t.units_sum", "t.units_known", "t.sales", "d.day", "d.at", "d.sales"]
+    named = arrays.select(CUSTOMER, *[F.col(f).alias(f.replace(".", "_")) for f in fields])
+    rows = f"{CUSTOMER} bigint, favourite_product string, longest_streak bigint, k date, next_k date"
+    return named.mapInArrow(_summaries_over_time(), rows)
+
+
+def _summaries_over_time() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns customers with arrays of changes into their summary rows over time."""
+    still = (_OPEN_END - dt.date(1970, 1, 1)).days
+    unknown = np.iinfo(np.int64).min  # less than any total
+
+    def when(owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Customer and day as one number that sorts by both."""
+        return owner * 2**33 + at + 2**31
+
+    def running(owner: np.ndarray, key: np.ndarray, at: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
+        """Sums so far per customer and key, with the time from which and until which they hold."""
+        order = np.lexsort((at, key, owner))
+        owner, key, at = owner[order], key[order], at[order]
+        first = np.append(True, (owner[1:] != owner[:-1]) | (key[1:] != key[:-1]))
+        start = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+        until = np.where(np.append(first[1:], True), still, np.append(at[1:], still))
+        sums = [np.cumsum(a[order]) - (np.cumsum(a[order]) - a[order])[start] for a in amounts]
+        return [owner, key, when(owner, at), when(owner, until), *sums]
+
+    def longest_runs(day: np.ndarray, start: np.ndarray, end: np.ndarray, n: int) -> np.ndarray:
+        """The longest run of consecutive days at each of ``n`` times; a day is there from ``start`` to ``end``."""
+        longest = np.zeros(n, np.int64)
+        if not len(day):
+            return longest
+        new = np.flatnonzero(np.append(True, day[1:] != day[:-1]))
+        place = np.arange(len(new))
+        alone = np.append(True, np.diff(day[new]) != 1)
+        rows = max(1, 4_000_000 // len(day))
+        for low in range(0, n, rows):
+            time = np.arange(low, min(n, low + rows))[:, None]
+            there = np.logical_or.reduceat((start <= time) & (time < end), new, axis=1)
+            begun = np.maximum.accumulate(np.where(there, np.where(alone, place, 0), place + 1), axis=1)
+            longest[low : low + rows] = (place + 1 - begun).max(axis=1)
+        return longest
+
+    def summarise(batch: pa.RecordBatch) -> pa.RecordBatch:
+        customers = batch.column(0)
+
+        def flat(name: str) -> np.ndarray:
+            return batch.column(name).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+        def owners(name: str) -> np.ndarray:
+            return np.repeat(np.arange(len(batch)), batch.column(name).value_lengths().to_numpy(zero_copy_only=False))
+
+        products = batch.column("t_product").flatten().dictionary_encode(null_encoding="encode")
+        code = products.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        owner, at = owners("t_at"), flat("t_at")
+        times = np.unique(when(owner, at))
+        whose = times // 2**33
+        bounds = np.searchsorted(whose, np.arange(len(batch) + 1))
+
+        amounts = [flat(f"t_{n}") for n in ("units_sum", "units_known", "sales")]
+        _, code, start, end, units, known, sales = running(owner, code, at, *amounts)
+        total = np.where(known > 0, units, unknown)
+        held = np.flatnonzero(sales > 0)
+        held = held[np.argsort(total[held], kind="stable")]
+        start, end = np.searchsorted(times, start[held]), np.searchsorted(times, end[held])
+        spans = list(zip(start.tolist(), end.tolist(), total[held].tolist(), strict=True))
+        best = np.full(len(times), unknown)
+        for a, b, n in spans:  # from the least total to the greatest
+            best[a:b] = n
+        hits = [np.flatnonzero(best[a:b] == n) + a for a, b, n in spans]
+        place = np.concatenate([np.empty(0, np.int64), *hits])
+        winner = np.repeat(code[held], [len(h) for h in hits])
+
+        streak = np.zeros(len(times), np.int64)
+        owner, day, start, end, sales = running(owners("d_at"), flat("d_day"), flat("d_at"), flat("d_sales"))
+        there = sales > 0
+        owner, day = owner[there], day[there]
+        start, end = np.searchsorted(times, start[there]), np.searchsorted(times, end[there])
+        of = np.searchsorted(owner, np.arange(len(batch) + 1))
+        for i, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+            mine = slice(of[i], of[i + 1])
+            streak[low:high] = longest_runs(day[mine], start[mine] - low, end[mine] - low, high - low)
+
+        # Times at which a customer's rows differ from those before.
+        width = len(products.dictionary) + 1
+        row = place * width + winner
+        kept = np.bincount(place, np.isin(row - width, row), minlength=len(times))
+        count = np.bincount(place, minlength=len(times))
+        same = (kept == count) & (count == np.append(0, count[:-1])) & (streak == np.append(0, streak[:-1]))
+        opens = ~same
+        opens[bounds[:-1][bounds[:-1] < len(times)]] = True
+        new = np.flatnonzero(opens)
+        day_of = times % 2**33 - 2**31
+        after = np.append(new[1:], len(times))
+        inside = np.append(whose, -1)[after] == whose[new]
+        until = np.zeros(len(times), np.int64)
+        until[new] = np.where(inside, np.append(day_of, still)[after], still)
+
+        pick = opens[place]
+        place, winner = place[pick], winner[pick]
+        # Favourites and streaks are joined by plain equality, so those of the NULL customer stay apart.
+        nobody = customers.is_null().to_numpy(zero_copy_only=False)
+        apart = new[nobody[whose[new]] & (count[new] > 0)]
+        every = np.append(place, apart)
+        product = pa.array(np.append(winner, apart * 0), mask=np.arange(len(every)) >= len(place))
+        no_streak = nobody[whose[every]] & (np.arange(len(every)) < len(place))
+        columns = [
+            customers.take(pa.array(whose[every])),
+            products.dictionary.take(product).cast(pa.string()),
+            pa.array(streak[every], mask=no_streak),
+            pa.array(day_of[every].astype(np.int32)).cast(pa.date32()),
+            pa.array(until[every].astype(np.int32)).cast(pa.date32()),
+        ]
+        return pa.RecordBatch.from_arrays(columns, [CUSTOMER, "favourite_product", "longest_streak", "k", "next_k"])
+
+    def over_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield summarise(batch)
+
+    return over_time
 
 
 def _longest_run(spans: Column, k: Column) -> Column:
@@ -219,33 +334,17 @@ def snapshots(
 def summary_history(extract: DataFrame, print_id=pad_customer_number) -> DataFrame:
     """Each customer's summary rows with the days they held: ``valid_from`` to ``valid_to``.
 
-    ``valid_to`` is exclusive and NULL while the rows are current.  Change
-    days whose summary equals the previous one (a units change that moves
-    neither the favourite nor the streak) are merged into one interval, and
-    so are intervals that meet; a customer that drops out (all its sales
-    moved to other customers) starts a new interval when it returns.  Rows
-    per customer are bounded by its change days.
+    ``valid_to`` is exclusive and NULL while the rows are current.  Changes that
+    move neither a favourite nor the streak don't split an interval; a customer that
+    drops out (all its sales moved to other customers) starts a new one when it returns.
     """
-    rows = change_day_summaries(extract)
-    pairs = F.array_sort(F.collect_list(F.struct("favourite_product", "longest_streak")))
-    sig = rows.groupBy(CUSTOMER, "k", "next_k").agg(pairs.alias("rows"))
-    w = Window.partitionBy(CUSTOMER).orderBy("k")
-    same = F.lag("rows").over(w).eqNullSafe(F.col("rows")) & F.lag("next_k").over(w).eqNullSafe(F.col("k"))
-    marked = sig.withColumn("_opens", F.when(same, 0).otherwise(1))
-    island = marked.withColumn(
-        "_island", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    spans = island.groupBy(CUSTOMER, "_island").agg(
-        F.min("k").alias("valid_from"),
-        F.max("next_k").alias("_to"),
-        F.min_by("rows", "k").alias("rows"),
-    )
-    return spans.select(
+    return change_day_summaries(extract).select(
         print_id(F.col(CUSTOMER)).alias(CUSTOMER),
-        F.explode("rows").alias("_r"),
-        "valid_from",
-        F.when(F.col("_to") != F.lit(_OPEN_END), F.col("_to")).alias("valid_to"),
-    ).select(CUSTOMER, "_r.favourite_product", "_r.longest_streak", "valid_from", "valid_to")
+        "favourite_product",
+        "longest_streak",
+        F.col("k").alias("valid_from"),
+        F.when(F.col("next_k") != F.lit(_OPEN_END), F.col("next_k")).alias("valid_to"),
+    )
 
 
 def extract_day_bounds(extract: DataFrame) -> tuple[dt.date, dt.date]:

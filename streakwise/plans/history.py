@@ -27,7 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streakwise.functions import pad_customer_number
-from streakwise.plans.backfill import CUSTOMER, signed_events, state_changes, summaries_after_changes, summed, version_intervals
+from streakwise.plans.backfill import (
+    CUSTOMER,
+    changes_of_both,
+    signed_events,
+    state_changes,
+    summaries_after_changes,
+    summed,
+    version_intervals,
+)
 from streakwise.session import shared_folder
 from streakwise.sources.extract import KEY, VERSION, current_sales, extract_as_of
 from streakwise.sources.layers import LayeredTables
@@ -95,7 +103,7 @@ class SummaryHistory:
         events = self._events(batch, last).checkpoint()
         totals, days = state_changes(events)
         rows = summaries_after_changes(
-            self._with_earlier(totals, "totals", last), self._with_earlier(days, "days", last)
+            changes_of_both(self._with_earlier(totals, "totals", last), self._with_earlier(days, "days", last))
         )
         added = {
             "sales": batch,

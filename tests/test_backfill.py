@@ -48,6 +48,13 @@ def test_versions_of_a_sale_are_shuffled_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_history_is_worked_out_in_one_pass(spark, sf0001):
+    """One shuffle by sale, one by changed total or day and one by customer."""
+    plan = state.summary_history(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("FileScan") == 1
+
+
 def test_favourites_with_unknown_units_ties_and_a_gap(spark):
     day = [dt.date(2025, 1, d) for d in range(1, 6)]
     # Customer 1 has only unknown units first, then a known total, then nothing, then a tie; so has NULL.
