@@ -77,7 +77,7 @@ class SummaryHistory:
     ):
         self.spark, self.print_id, self.bucket_width = spark, print_id, bucket_width
         merges = {
-            "sales": current_sales,
+            "sales": lambda layers: layers,  # the latest version is picked when they are read
             "totals": signed_sums([CUSTOMER, "product"]),
             "days": signed_sums([CUSTOMER, "day"]),
             "history": lambda layers: layers.repartition(F.xxhash64(*ROW)),
