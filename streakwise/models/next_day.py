@@ -20,10 +20,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streakwise.operators import streak_runs
 from streakwise.session import shared_folder
 
 FEATURES = [
@@ -46,37 +45,35 @@ def _anchor_days(spark: SparkSession, cutoff: dt.date, anchors: int) -> DataFram
 def habit_features(days: DataFrame, anchors: DataFrame) -> DataFrame:
     """Features per (customer_id, t) from purchase days strictly before each anchor day ``t``.
 
-    ``days`` holds distinct non-NULL ``(customer_id, day)`` pairs.  The anchor
-    list is a few dozen dates, so it is broadcast; each purchase day meets
-    only the anchors after it.
+    ``label`` says whether the customer bought on ``t`` itself.  ``days`` holds distinct
+    non-NULL ``(customer_id, day)`` pairs.  They are shuffled by customer once; the anchor
+    list is a few dozen dates, so it is broadcast, and the many pairs of a purchase day
+    and a later anchor are summed up where they arise.
     """
-    before = days.join(F.broadcast(anchors), days["day"] < anchors["t"])
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    starts = F.when(F.coalesce(F.datediff("day", F.lag("day").over(by_day)) != 1, F.lit(True)), F.col("day"))
+    runs = days.select("customer_id", "day", starts.alias("_start")).withColumn(
+        "_run", F.datediff("day", F.max("_start").over(by_day)) + 1
+    )
+    met = runs.join(F.broadcast(anchors), runs["day"] <= anchors["t"])
     gap = F.datediff("t", "day")
+    before = gap > 0
 
     def within(n: int):
-        return F.count(F.when(gap <= n, F.lit(1)))
+        return F.count(F.when(before & (gap <= n), F.lit(1)))
 
-    agg = before.groupBy("customer_id", "t").agg(
-        F.min(gap).alias("recency"),
+    agg = met.groupBy("customer_id", "t").agg(
+        F.min(F.when(before, gap)).alias("recency"),
+        F.coalesce(F.max(F.when(gap == 1, F.col("_run"))), F.lit(0)).alias("streak"),
         within(7).alias("active_7"),
         within(28).alias("active_28"),
         within(91).alias("active_91"),
-        F.count(F.when((gap % 7 == 0) & (gap <= 91), F.lit(1))).alias("same_weekday_13w"),
-        F.count(F.lit(1)).alias("active_days"),
+        F.count(F.when(before & (gap % 7 == 0) & (gap <= 91), F.lit(1))).alias("same_weekday_13w"),
+        F.count(F.when(before, F.lit(1))).alias("active_days"),
         F.max(gap).alias("first_seen"),
+        F.max(F.when(before, 0.0).otherwise(1.0)).alias("label"),
     )
-    # Streak ending the day before t: the run holding t - 1, counted up to t - 1.
-    # Each anchor day lies in at most one run of a customer.
-    runs = streak_runs(days.select("customer_id", "day"))
-    eve = F.date_sub(anchors["t"], 1)
-    ending = runs.join(F.broadcast(anchors), (runs["run_start"] <= eve) & (runs["run_end"] >= eve)).select(
-        "customer_id", "t", (F.datediff(eve, runs["run_start"]) + 1).alias("streak")
-    )
-    return (
-        agg.join(ending, ["customer_id", "t"], "left")
-        .fillna({"streak": 0})
-        .withColumn("active_share", F.col("active_days") / (F.col("first_seen") + F.lit(1)))
-    )
+    return agg.where("active_days > 0").withColumn("active_share", F.col("active_days") / (F.col("first_seen") + F.lit(1)))
 
 
 def train_and_score(
@@ -91,16 +88,10 @@ def train_and_score(
     if isinstance(cutoff, str):
         cutoff = dt.date.fromisoformat(cutoff)
     shared_folder(spark)
-    # History and features are each used several times (training passes,
-    # labels, scoring), so both are checkpointed once to the shared folder.
-    history = days.where(F.col("day") < F.lit(cutoff)).select("customer_id", "day").checkpoint(eager=True)
+    history = days.where(F.col("day") < F.lit(cutoff)).select("customer_id", "day")
+    # Features are used several times (training passes, scoring), so they are checkpointed once.
     features = habit_features(history, _anchor_days(spark, cutoff, anchors)).checkpoint(eager=True)
-    bought = history.select("customer_id", F.col("day").alias("t"), F.lit(1.0).alias("label"))
-    train = (
-        features.where(F.col("t") < F.lit(cutoff))
-        .join(bought, ["customer_id", "t"], "left")
-        .fillna({"label": 0.0})
-    )
+    train = features.where(F.col("t") < F.lit(cutoff))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),

@@ -7,19 +7,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streakwise.functions import sale_day
 from streakwise.models.next_day import train_and_score
 from streakwise.models.recommend import recommend_products
 from streakwise.models.sequences import product_sequences as frequent_sequences
-from streakwise.operators import product_totals, purchase_days
+from streakwise.operators import product_totals
 from streakwise.queries.sales import _sales, _to_extract_names, _with_day
+from streakwise.sources.extract import KEY, VERSION, current_sales
+from streakwise.sources.tables import read_table
 
 
 def next_day_purchase_model(
     spark: SparkSession, tables_dir: str, cutoff: dt.date | str = "2025-10-01"
 ) -> DataFrame:
     """Probability that each customer seen before ``cutoff`` buys on ``cutoff``."""
-    days = purchase_days(_sales(spark, tables_dir)).where(
-        F.col("customer_id").isNotNull() & F.col("day").isNotNull()
+    # Without the columns that don't matter here, less is shuffled to find the current sales.
+    versions = read_table(spark, tables_dir, "tx_extract").select(KEY, VERSION, "cust_id", "trans_date")
+    days = (
+        current_sales(versions)
+        .select(F.col("cust_id").alias("customer_id"), sale_day("trans_date").alias("day"))
+        .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
+        .distinct()
     )
     return _to_extract_names(train_and_score(spark, days, cutoff))
 

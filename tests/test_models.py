@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from streakwise.models.next_day import habit_features
 from streakwise.queries import models, sales
 from tests.conftest import duckdb_rows, rows_of
 
@@ -59,3 +62,14 @@ def test_every_customer_gets_k_when_catalog_allows(spark, sf001):
     for cust, n in rows_of(bought):
         if cust in rated:
             assert got.get(cust, 0) == min(5, catalog - n), cust
+
+
+def test_habit_features_of_an_anchor_day(spark):
+    """Made-up purchase days: a run of three up to the eve, and a first purchase on the anchor day itself."""
+    day = dt.date(2025, 3, 10)
+    rows = [(1, day - dt.timedelta(days=n)) for n in (0, 1, 2, 3, 7, 40)] + [(2, day), (3, day - dt.timedelta(days=2))]
+    days, anchors = spark.createDataFrame(rows, "customer_id long, day date"), spark.createDataFrame([(day,)], "t date")
+    features = habit_features(days, anchors)
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    names = ["customer_id", "recency", "streak", "active_7", "active_28", "active_91", "same_weekday_13w", "first_seen", "label"]
+    assert rows_of(features.select(names)) == [(1, 1, 3, 4, 4, 5, 1, 40, 1.0), (3, 2, 0, 1, 1, 1, 0, 2, 0.0)]
