@@ -2,36 +2,29 @@
 
 A sale day counts if its row is extracted within ``lateness_days`` days; later rows
 change nothing.  So a streak is over for certain once the stream has passed the
-last moment at which the day after it could still have been reported.  Each customer's
-open streaks are kept as state with a timer for that moment, and the alert is raised
-then, with or without new rows of the customer.  Alerts go to a Parquet sink that
-takes each batch exactly once, so a restarted stream neither loses nor repeats any.
+last moment at which the day after it could still have been reported.  Only streaks
+that are still open are kept from batch to batch: those of the last few days.  The newest
+row of any customer moves the clock, and with it the alerts of customers without new
+rows fall due.  A batch's alerts and the open streaks are published in one step with the
+batch's label, so a restarted stream neither loses nor repeats any.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import datetime as dt
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streakwise.functions import sale_day
-from streakwise.streaming.extract_stream import ALLOWED_LATENESS_DAYS, extract_stream, is_on_time
+from streakwise.sources.versions import VersionedTable
+from streakwise.streaming.extract_stream import ALLOWED_LATENESS_DAYS, _label, _start, extract_stream, is_on_time
 
 ALERTS = "cust_id bigint, streak_start date, streak_end date, days bigint, alert_day date"
-OPEN_STREAKS = "starts array<int>, ends array<int>"
-DAY_MS = 86_400_000
-#: Rows as old as the watermark are dropped, so it stays behind the newest row by this much.
-BEHIND_MS = 1000
-
-
-def _distinct_days(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per customer and day, the newest, before rows are shuffled by customer."""
-    for batch in batches:
-        yield batch.sort_values("seen").drop_duplicates(["cust_id", "day"], keep="last")
+RUNS = "array<struct<streak_start: int, streak_end: int>>"
+PART, OPEN = "part", "open"
 
 
 def join_days(runs: list[tuple[int, int]], days: Iterable[int]) -> list[tuple[int, int]]:
@@ -45,55 +38,60 @@ def join_days(runs: list[tuple[int, int]], days: Iterable[int]) -> list[tuple[in
     return joined
 
 
-def streak_end_alerts(extract: DataFrame, least_days: int = 5, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
-    """Streaming alerts for streaks of at least ``least_days`` days; ``extract`` comes in ``extracted_at`` order."""
-    wait = lateness_days + 2  # the day after the streak, and the days its rows may take
+def follow_streaks(
+    streaks: VersionedTable, batch: DataFrame, label: str, least_days: int = 5, lateness_days: int = ALLOWED_LATENESS_DAYS
+) -> None:
+    """Add a batch to the open streaks, and keep those of at least ``least_days`` days that are over as alerts.
+
+    Batches come in ``extracted_at`` order with rising labels; a repeated one changes nothing.
+    """
+    note = (streaks.state() or {}).get("note")
+    newest = batch.agg(F.max(sale_day("extracted_at"))).first()[0]
+    if newest is None or (note and label <= note["label"]):
+        return
+    clock = max(newest, dt.date.fromisoformat(note["clock"])) if note else newest
+
+    day = F.unix_date(sale_day("trans_date")).alias("day")
+    none = F.lit(None).cast("struct<streak_start: int, streak_end: int>").alias("run")
+    marked = batch.where(F.col("cust_id").isNotNull() & is_on_time(lateness_days)).select("cust_id", day, none)
+    if note:
+        run = F.struct("streak_start", "streak_end").alias("run")
+        still = streaks.read({f"{PART}={OPEN}"}).select("cust_id", F.lit(None).cast("int").alias("day"), run)
+        marked = marked.union(still)
+    # A customer's days are a set before they are shuffled, however many sales it has.
+    sets = marked.groupBy("cust_id").agg(F.collect_set("run").alias("runs"), F.collect_set("day").alias("days"))
+    joined = F.udf(lambda runs, days: join_days(runs, days), RUNS)
+    runs = sets.select("cust_id", F.inline(joined("runs", "days")))
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs = list(zip(*state.get, strict=True)) if state.exists else []
-        if not state.hasTimedOut:
-            for batch in batches:
-                runs = join_days(runs, batch["day"])
-        seen = state.getCurrentWatermarkMs() + BEHIND_MS
-        still_open = [r for r in runs if (r[1] + wait) * DAY_MS > seen]
-        over = [r for r in runs if r not in still_open and r[1] - r[0] + 1 >= least_days]
-        if still_open:
-            state.update(tuple(list(side) for side in zip(*still_open, strict=True)))
-            state.setTimeoutTimestamp(min(end + wait for _, end in still_open) * DAY_MS - BEHIND_MS - 1)
-        elif state.exists:
-            state.remove()
-        dates = [[pd.Timestamp(d, unit="D").date() for d in (start, end, end + wait)] for start, end in over]
-        rows = [(key[0], a, b, end - start + 1, c) for (a, b, c), (start, end) in zip(dates, over, strict=True)]
-        yield pd.DataFrame(rows, columns=["cust_id", "streak_start", "streak_end", "days", "alert_day"])
-
-    # Wall-clock times as if in UTC, in whole seconds, so that days have the same bounds everywhere.
-    clock = F.col("extracted_at")
-    seconds = F.unix_date(clock.cast("date")).cast("long") * 86_400 + F.hour(clock) * 3600 + F.minute(clock) * 60
-    counts = F.col("cust_id").isNotNull() & is_on_time(lateness_days)
-    rows = extract.select(
-        F.when(counts, F.col("cust_id")).alias("cust_id"),
-        F.when(counts, F.unix_date(sale_day("trans_date"))).alias("day"),
-        (seconds + F.second(clock)).alias("seen"),
-    )
-    rows = rows.mapInPandas(_distinct_days, "cust_id bigint, day int, seen bigint")
-    timed = rows.withColumn("at", F.timestamp_seconds("seen")).withWatermark("at", f"{BEHIND_MS} milliseconds")
-    # Every row moves the clock.  A filter that didn't look at the time would be applied before the clock.
-    counted = timed.where(F.when(F.col("at").isNotNull(), F.col("cust_id").isNotNull()))
-    return counted.groupBy("cust_id").applyInPandasWithState(
-        follow, ALERTS, OPEN_STREAKS, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    wait = lateness_days + 2  # the day after the streak, and the days its rows may take
+    is_open = F.date_add(F.date_from_unix_date("streak_end"), wait) > F.lit(clock)
+    kept = runs.where(is_open | (F.col("streak_end") - F.col("streak_start") + 1 >= least_days))
+    parts = kept.withColumn(PART, F.when(is_open, OPEN).otherwise(f"over-{label}"))
+    streaks.write(parts, PART, emptied=(f"{PART}={OPEN}",), note={"label": label, "clock": clock.isoformat()})
 
 
 def alert_stream(
     spark: SparkSession, landing: str, alerts: str, checkpoint: str, max_files=None, available_now=True, least_days: int = 5
 ) -> StreamingQuery:
-    """Watch extract files in ``landing`` and add alerts to the folder ``alerts``."""
-    stream = streak_end_alerts(extract_stream(spark, landing, max_files), least_days)
-    writer = stream.writeStream.format("parquet").option("path", alerts).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-    return writer.start()
+    """Watch extract files in ``landing`` and add alerts to the table at ``alerts``."""
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        follow_streaks(VersionedTable(spark, alerts), batch, _label(batch_id), least_days)
 
+    return _start(extract_stream(spark, landing, max_files), fold, checkpoint, available_now)
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+
+def read_alerts(spark: SparkSession, alerts: str, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
     """All alerts raised so far."""
-    return spark.read.schema(ALERTS).parquet(alerts)
+    table = VersionedTable(spark, alerts)
+    state = table.state()
+    if state is None:
+        return spark.createDataFrame([], ALERTS)
+    start, end = F.date_from_unix_date("streak_start"), F.date_from_unix_date("streak_end")
+    return table.read({p for p in state["parts"] if p != f"{PART}={OPEN}"}).select(
+        "cust_id",
+        start.alias("streak_start"),
+        end.alias("streak_end"),
+        (F.datediff(end, start) + 1).cast("bigint").alias("days"),
+        F.date_add(end, lateness_days + 2).alias("alert_day"),
+    )

@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 
 from streakwise.session import fresh_folder
+from streakwise.sources.versions import VersionedTable
 from streakwise.streaming.extract_stream import EXTRACT_SCHEMA
-from streakwise.streaming.streak_alerts import alert_stream, join_days, read_alerts
+from streakwise.streaming.streak_alerts import alert_stream, follow_streaks, join_days, read_alerts
 
 
 def test_join_days():
@@ -38,3 +39,14 @@ def test_alerts_in_any_batches(spark, cuts):
         assert read_alerts(spark, f"{work}/alerts").count() == (number == len(cuts) - 1)
     day = [night(i).date() for i in range(7)]
     assert [tuple(r) for r in read_alerts(spark, f"{work}/alerts").collect()] == [(1, day[0], day[2], 3, day[6])]
+
+
+def test_only_open_streaks_are_kept_and_a_repeated_batch_changes_nothing(spark):
+    """Made-up sales: one streak of 3 days that is over, one day that is too short, and one that may go on."""
+    rows = [(i, 1, night(i), "AAAA111", 1, night(i + 1)) for i in range(3)]
+    rows += [(10, 2, night(1), "AAAA111", 1, night(2)), (11, 3, night(8), "AAAA111", 1, night(9))]
+    streaks = VersionedTable(spark, fresh_folder(spark, "streaks-test"))
+    for label in ("1", "1"):
+        follow_streaks(streaks, spark.createDataFrame(rows, EXTRACT_SCHEMA), label, least_days=3)
+        assert [r.cust_id for r in streaks.read({"part=open"}).collect()] == [3]
+        assert [r.cust_id for r in read_alerts(spark, streaks.path).collect()] == [1]
