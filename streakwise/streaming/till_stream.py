@@ -16,12 +16,28 @@ from pyspark.sql.streaming import StreamingQuery
 from streakwise.sources import till
 
 
+def _session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that looks new files up in few tasks.
+
+    Otherwise Spark starts a task for every file of a batch, whose report to the
+    driver is larger than what it found.  The stream's source asks its session for the
+    setting at each batch, so it has one of its own.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    tasks = spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+    return session
+
+
 def till_file_stream(
     spark: SparkSession, landing: str, glob: str = "*.psv", max_files: int | None = None
 ) -> DataFrame:
     """A streaming lines frame (with headers) over till files landing under ``landing``."""
     reader = (
-        spark.readStream.format("text")
+        _session_for_many_files(spark).readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
