@@ -37,7 +37,7 @@ from streakwise.plans.backfill import (
     version_intervals,
 )
 from streakwise.session import shared_folder
-from streakwise.sources.extract import KEY, VERSION, current_sales, extract_as_of
+from streakwise.sources.extract import KEY, VERSION, extract_as_of
 from streakwise.sources.layers import LayeredTables
 
 BUCKET = "bucket"
@@ -119,7 +119,7 @@ class SummaryHistory:
         if stored is None:
             return signed_events(version_intervals(batch))
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        earlier = current_sales(stored.where(F.col(BUCKET).isin(touched)).join(batch.select(KEY).distinct(), KEY, "left_semi"))
+        earlier = stored.where(F.col(BUCKET).isin(touched)).join(batch.select(KEY), KEY, "left_semi")
         return signed_events(version_intervals(batch.unionByName(earlier))).where(F.col("at") > F.lit(last))
 
     def _with_earlier(self, changes: DataFrame, name: str, last: dt.date | None) -> DataFrame:
