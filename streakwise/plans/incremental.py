@@ -31,7 +31,7 @@ from streakwise.operators.summary import combine_summary
 from streakwise.plans.backfill import CUSTOMER, summed
 from streakwise.plans.history import BUCKET, ROW, signed_sums
 from streakwise.session import shared_folder
-from streakwise.sources.extract import KEY, current_sales
+from streakwise.sources.extract import KEY, VERSION, current_sales
 from streakwise.sources.layers import LayeredTables
 
 TOTAL_KEYS, DAY_KEYS = [CUSTOMER, "product"], [CUSTOMER, "day"]
@@ -44,20 +44,29 @@ SCHEMAS = {
 
 
 def signed_changes(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Each sale's newest version with ``sign`` +1, and the version stored before the batch with -1."""
-    if stored is None:
-        return _signed(current_sales(batch), 1)
-    return _signed(current_sales(batch.unionByName(stored)), 1).union(_signed(stored, -1))
+    """Each changed sale's newest version with ``sign`` +1, and the newest one ``stored`` before the batch with -1.
 
-
-def _signed(versions: DataFrame, sign: int) -> DataFrame:
-    return versions.select(
+    Both are picked in one grouping by sale; sales that only came again are left out.
+    """
+    used = ["cust_id", "product_sold", "trans_date", "units_sold", VERSION]
+    rows = batch.select(KEY, *used, F.lit(False).alias("_kept"))
+    if stored is not None:
+        rows = rows.union(stored.select(KEY, *used, F.lit(True)))
+    row = F.struct(*used)
+    sales = rows.groupBy(KEY).agg(
+        F.max_by(row, VERSION).alias("_new"), F.max_by(row, F.when(F.col("_kept"), F.col(VERSION))).alias("_old")
+    )
+    changed = sales.where(F.col(f"_old.{VERSION}").isNull() | (F.col(f"_new.{VERSION}") > F.col(f"_old.{VERSION}")))
+    signs = F.array(*[F.struct(F.col(c).alias("_row"), F.lit(n).alias("sign")) for c, n in (("_new", 1), ("_old", -1))])
+    versions = changed.select(F.inline(signs)).where(F.col("_row").isNotNull())
+    sign = F.col("sign")
+    return versions.select("_row.*", "sign").select(
         F.col("cust_id").alias(CUSTOMER),
         F.col("product_sold").alias("product"),
         sale_day("trans_date").alias("day"),
         (F.coalesce(F.col("units_sold").cast("long"), F.lit(0)) * sign).alias("units_sum"),
         F.when(F.col("units_sold").isNotNull(), sign).otherwise(0).alias("units_known"),
-        F.lit(sign).alias("sales"),
+        sign.alias("sales"),
     )
 
 
@@ -89,7 +98,7 @@ class SummaryState:
     ):
         self.spark, self.print_id, self.bucket_width = spark, print_id, bucket_width
         merges = {
-            "sales": current_sales,
+            "sales": lambda layers: layers,  # the latest version is picked when they are read
             "totals": signed_sums(TOTAL_KEYS),
             "days": signed_sums(DAY_KEYS),
             "summary": signed_sums(ROW),
@@ -121,12 +130,12 @@ class SummaryState:
         return rows.select(self.print_id(F.col(CUSTOMER)).alias(CUSTOMER), *ROW[1:])
 
     def _versions_before(self, batch: DataFrame) -> DataFrame | None:
-        """The stored versions of the batch's sales."""
+        """All stored versions of the batch's sales."""
         stored = self.state.read("sales")
         if stored is None:
             return None
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        return current_sales(stored.where(F.col(BUCKET).isin(touched)).join(batch.select(KEY), KEY, "left_semi"))
+        return stored.where(F.col(BUCKET).isin(touched)).join(batch.select(KEY), KEY, "left_semi")
 
     def _with_earlier(self, name: str, changes: DataFrame, customers: DataFrame) -> DataFrame:
         stored = self.state.read(name)
