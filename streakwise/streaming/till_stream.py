@@ -17,16 +17,13 @@ from streakwise.sources import till
 
 
 def _session_for_many_files(spark: SparkSession) -> SparkSession:
-    """A session with the same settings that looks new files up in few tasks.
+    """A session that looks new files up itself, or else in few tasks.
 
-    Otherwise Spark starts a task for every file of a batch, whose report to the
-    driver is larger than what it found.  The stream's source asks its session for the
-    setting at each batch, so it has one of its own.
+    Otherwise Spark starts tasks for every batch, whose reports to the driver are larger
+    than what they found.  The stream's source asks its session for the settings at each
+    start and batch, so it has one of its own.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
+    session = till.session_for_many_files(spark)
     tasks = spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
     return session
