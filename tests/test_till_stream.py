@@ -1,4 +1,4 @@
-"""Till files in very many folders: how they are looked up."""
+"""Till files in very many folders: how they are looked up, as a stream and at once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from streakwise.session import fresh_folder
+from streakwise.sources.till import read_till_files
 from streakwise.streaming.till_stream import till_file_stream
 
 TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -45,6 +46,16 @@ def test_a_stream_finds_many_folders_without_a_job(spark):
     assert _jobs_of(spark, lambda: till_file_stream(spark, folder, glob="*.txt"))[1] == []
 
 
+def test_many_files_are_found_without_a_job_and_read_in_few_tasks(spark):
+    folder = _stores(spark, 400)
+    lines, jobs = _jobs_of(spark, lambda: read_till_files(spark, folder, glob="*.txt"))
+    assert jobs == []
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    lines.createOrReplaceTempView("lines_of_many_files")  # the frame belongs to the caller's session
+    assert spark.sql("SELECT count(DISTINCT file_name) FROM lines_of_many_files").first()[0] == 400
+    spark.catalog.dropTempView("lines_of_many_files")
+
+
 def test_a_given_way_of_listing_folders_stays(spark):
     name = "spark.sql.sources.parallelPartitionDiscovery.threshold"
     folder = _stores(spark, 4)
