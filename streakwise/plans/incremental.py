@@ -138,8 +138,10 @@ class SummaryState:
         return stored.where(F.col(BUCKET).isin(touched)).join(batch.select(KEY), KEY, "left_semi")
 
     def _with_earlier(self, name: str, changes: DataFrame, customers: DataFrame) -> DataFrame:
+        """Changes and what is stored of their customers, dealt by customer for all that follows."""
         stored = self.state.read(name)
-        return changes if stored is None else changes.unionByName(_touching(stored, customers))
+        rows = changes if stored is None else changes.unionByName(_touching(stored, customers))
+        return rows.repartition(CUSTOMER)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Fold one batch of extract rows into the state; ``label``s must rise."""
@@ -149,12 +151,12 @@ class SummaryState:
         shared_folder(self.spark)
         batch = batch.withColumn(BUCKET, F.floor(F.col(KEY) / self.bucket_width).cast("long"))
         changes = signed_changes(batch, self._versions_before(batch)).checkpoint()
-        totals = self.state.merges["totals"](changes.drop("day"))
-        days = self.state.merges["days"](changes.select(*DAY_KEYS, "sales"))
-        customers = totals.select(CUSTOMER).union(days.select(CUSTOMER)).distinct().checkpoint()
+        totals = self.state.write("totals", self.state.merges["totals"](changes.drop("day")))
+        days = self.state.write("days", self.state.merges["days"](changes.select(*DAY_KEYS, "sales")))
+        customers = totals.rows.select(CUSTOMER).union(days.rows.select(CUSTOMER)).distinct().checkpoint()
 
-        all_totals = summed(self._with_earlier("totals", totals, customers), TOTAL_KEYS).where("sales != 0")
-        all_days = summed(self._with_earlier("days", days, customers), DAY_KEYS).where("sales != 0")
+        all_totals = summed(self._with_earlier("totals", totals.rows, customers), TOTAL_KEYS).where("sales != 0")
+        all_days = summed(self._with_earlier("days", days.rows, customers), DAY_KEYS).where("sales != 0")
         rows = combine_summary(favourite_products(totals_view(all_totals)), longest_streaks(all_days))
         moves = rows.select(*ROW, F.lit(1).cast("long").alias("moved"))
         before = self.state.read("summary")

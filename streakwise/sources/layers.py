@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,13 @@ from pyspark.sql.types import StructType
 from streakwise.sources.versions import Published
 
 
+class Layer(NamedTuple):
+    """A written layer that is not published yet: its folder, and its rows as read from there."""
+
+    folder: str
+    rows: DataFrame
+
+
 class LayeredTables(Published):
     """Tables under ``path``; ``merges`` says for each how its layers become one.
 
@@ -56,14 +64,20 @@ class LayeredTables(Published):
         (rows.write.partitionBy(by) if by else rows.write).parquet(f"{self.path}/{folder}")
         return folder
 
-    def add(self, rows: dict[str, DataFrame], label: str) -> None:
+    def write(self, name: str, rows: DataFrame) -> Layer:
+        """Write a layer for a later ``add``, so that rows used before it are worked out once."""
+        folder = self._write(name, rows)
+        return Layer(folder, self._read(name, {"schema": rows.schema.jsonValue(), "layers": [{"folder": folder}]}))
+
+    def add(self, rows: dict[str, DataFrame | Layer], label: str) -> None:
         """Add a layer to each named table, and publish them all with the batch's label."""
         before = self._replaced() or {"number": 0, "tables": {}}
         tables = dict(before["tables"])
         for name, added in rows.items():
             layers = tables[name]["layers"] if name in tables else []
-            layer = {"folder": self._write(name, added), "level": 0}
-            tables[name] = {"layers": [*layers, layer], "schema": added.schema.jsonValue()}
+            written = added if isinstance(added, Layer) else Layer(self._write(name, added), added)
+            layer = {"folder": written.folder, "level": 0}
+            tables[name] = {"layers": [*layers, layer], "schema": written.rows.schema.jsonValue()}
         self._publish({"number": before["number"] + 1, "tables": tables, "note": {"label": label}})
         self._merge()
 

@@ -79,3 +79,12 @@ def test_second_writer_is_noticed(spark):
         first.write(rows.where("id > 0"), replace_all=True)
     first.write(spark.range(20, 21))
     assert sorted(r.id for r in second.read().collect()) == [0, 1, 2, 10, 11, 20]
+
+
+def test_a_layer_written_beforehand_is_worked_out_once(spark):
+    tables = LayeredTables(spark, fresh_folder(spark, "layers"), {"t": lambda rows: rows.distinct()})
+    layer = tables.write("t", spark.range(3).selectExpr("uuid() AS name"))  # every new evaluation gives other names
+    assert tables.read("t") is None
+    used = sorted(r[0] for r in layer.rows.collect())
+    tables.add({"t": layer}, "1")
+    assert sorted(r[0] for r in tables.read("t").collect()) == used
